@@ -39,14 +39,14 @@ def repr_field(text: Column, key: str) -> Column:
     quote. An empty or missing value gives NULL.
     """
     pattern = r"""['"]""" + key + r"""['"]\s*:\s*(['"])(.*?)\1"""
-    return F.nullif(F.regexp_extract(text, pattern, 2), F.lit(""))
+    return F.when(text.contains(key), F.nullif(F.regexp_extract(text, pattern, 2), F.lit("")))
 
 
 def badge_text(badges: Column, code: str) -> Column:
     """Text of the first badge with the given code, staying within that badge's braces."""
     pattern = (r"""['"]code['"]\s*:\s*['"]""" + code
                + r"""['"][^{}]*?['"]text['"]\s*:\s*(['"])(.*?)\1""")
-    return F.nullif(F.regexp_extract(badges, pattern, 2), F.lit(""))
+    return F.when(badges.contains(code), F.nullif(F.regexp_extract(badges, pattern, 2), F.lit("")))
 
 
 def recover_brand_name(name: Column, impression: Column, badges: Column) -> Column:
@@ -83,7 +83,7 @@ def resolve_brand_id(raw_brand_id: Column, brand_name: Column) -> Column:
 
 def parse_quantity_sold(text: Column) -> Column:
     """Cumulative counter: digits after the value key, else the whole text as int, else 0."""
-    digits = F.regexp_extract(text, r"""['"]value['"]:\s*(\d+)""", 1)
+    digits = F.when(text.contains("value"), F.regexp_extract(text, r"""['"]value['"]:\s*(\d+)""", 1))
     return F.coalesce(digits.try_cast("int"), text.try_cast("int"), F.lit(0))
 
 

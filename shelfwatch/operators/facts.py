@@ -128,8 +128,13 @@ def _exact_previous(lookback: int):
     return fn
 
 
+def has_off_date_rows(staged_by_run: DataFrame) -> bool:
+    """Whether any staged row is dated off the run date that loads it (one short scan)."""
+    return not staged_by_run.where(F.to_date("extracted_at") != F.col("run_date")).isEmpty()
+
+
 def fact_incremental_replay(staged_by_run: DataFrame, lookback_days: int = LOOKBACK_DAYS,
-                            load_hour: int = LOAD_HOUR) -> DataFrame:
+                            load_hour: int = LOAD_HOUR, exact_fallback: bool | None = None) -> DataFrame:
     """The stored fact after loading each run date's batch in date order with a bounded lookback.
 
     ``staged_by_run`` holds staged rows with a ``run_date`` column (the day
@@ -141,8 +146,11 @@ def fact_incremental_replay(staged_by_run: DataFrame, lookback_days: int = LOOKB
     "loaded earlier" is the same as "dated earlier", and the lookup is a
     range window over the product's days. Products with a row dated off its
     run date take an exact per-product pass instead; both paths share the
-    shuffle on ``product_id``.
+    shuffle on ``product_id``. ``exact_fallback=None`` plans that pass only
+    when such rows exist.
     """
+    if exact_fallback is None:
+        exact_fallback = has_off_date_rows(staged_by_run)
     rows = snapshot_rows(staged_by_run, load_time(F.col("run_date"), load_hour), carry=("run_date",))
     rows = one_row_per_snapshot(rows, by=("run_date", "snapshot_id"))
     day = F.datediff(F.to_date("extracted_at"), F.lit(EPOCH))
@@ -154,15 +162,20 @@ def fact_incremental_replay(staged_by_run: DataFrame, lookback_days: int = LOOKB
     candidate = F.when(F.col("date_id").isNotNull(), F.col("quantity_sold"))
     prev = F.when(F.col("date_id").isNotNull(), F.last(candidate, ignorenulls=True).over(w))
     regular = flagged.where(F.col("_odd") == 0).withColumn("_prev", prev)
+    if not exact_fallback:
+        return _with_increment(regular)
 
     odd = flagged.where(F.col("_odd") == 1)
     odd_prev = (odd.select("product_id", "run_date", "snapshot_id", "date_id", "_day", "quantity_sold")
                 .groupBy("product_id").applyInPandas(_exact_previous(lookback_days), _PREV_SCHEMA))
     irregular = odd.join(odd_prev, ["run_date", "snapshot_id"], "left")
 
-    out = regular.unionByName(irregular.select(*regular.columns))
-    return (out.withColumn("estimated_sold_increment",
-                           counter_delta(F.col("quantity_sold"), F.col("_prev")).cast("int"))
+    return _with_increment(regular.unionByName(irregular.select(*regular.columns)))
+
+
+def _with_increment(rows: DataFrame) -> DataFrame:
+    return (rows.withColumn("estimated_sold_increment",
+                            counter_delta(F.col("quantity_sold"), F.col("_prev")).cast("int"))
             .select(*FACT_COLUMNS))
 
 
@@ -247,6 +260,29 @@ def load_fact_day(store: TableStore, staged_day: DataFrame, run_date, idempotent
     return {"fact_rows": int(metrics["fact_rows"] or 0), "units": int(metrics["units"] or 0)}
 
 
+def load_fact_file(store: TableStore, staged: DataFrame, run_date, load_key: str, table: str = FACT_TABLE,
+                   lookback_days: int = LOOKBACK_DAYS, load_hour: int = LOAD_HOUR) -> DataFrame:
+    """Load one landed file's staged rows as ``run_date``'s batch; safe to repeat for the same file.
+
+    The table is partitioned by ``date_id`` and ``load_key`` (the file), so a
+    repeated load of the file replaces exactly its own rows, and the lookup
+    never sees them. History is read from the last ``lookback_days`` days only.
+    Returns the rows loaded.
+    """
+    day = as_date(run_date)
+    floor = day - dt.timedelta(days=lookback_days)
+    schema = T.StructType(FACT_SCHEMA.fields + [T.StructField("load_key", T.StringType())])
+    history = (store.read_partitioned(table, schema)
+               .where((F.col("date_id") >= int(floor.strftime("%Y%m%d")))
+                      & (F.to_date("extracted_at") >= F.lit(floor)) & (F.col("load_key") != load_key)))
+    batch = daily_batch(staged, day, load_hour)
+    out = (previous_counter_asof(batch, history)
+           .withColumn("estimated_sold_increment", counter_delta(F.col("quantity_sold"), F.col("_prev")).cast("int"))
+           .select(*FACT_COLUMNS, F.lit(load_key).alias("load_key")))
+    store.overwrite_partitions(table, out, ["date_id", "load_key"])
+    return store.read_partitioned(table, schema).where(F.col("load_key") == load_key)
+
+
 def read_fact(store: TableStore) -> DataFrame:
     """The stored fact table with its columns in order."""
     return store.read_partitioned(FACT_TABLE, FACT_SCHEMA).select(*FACT_COLUMNS)

@@ -27,7 +27,7 @@ from shelfwatch.plans.daily import (
 )
 from shelfwatch.plans.warehouse import (
     FIRST_RUN_DATE, LAST_RUN_DATE, replayed_fact, replayed_warehouse, report_warehouse,
-    staged_by_run_with_legacy,
+    stage_once, staged_by_run_with_legacy, staged_rows,
 )
 from shelfwatch.schemas import CATEGORY_EDGES_SCHEMA, LISTING_PAGES_SCHEMA
 from shelfwatch.session import fresh_dir
@@ -42,55 +42,65 @@ def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staged(spark, data_dir):
-    return stage_products(raw_listings(spark, data_dir))
+    """Staged rows of every raw row, stored once for the job's later steps."""
+    return stage_once(spark, raw_listings(spark, data_dir))
+
+
+def _staged_direct(spark, data_dir):
+    """Staged rows for a job with a single consumer of them: nothing is stored."""
+    return staged_rows(raw_listings(spark, data_dir))
 
 
 def _warehouse(spark, data_dir):
-    return report_warehouse(spark, raw_listings(spark, data_dir))
+    return report_warehouse(spark, _staged(spark, data_dir))
+
+
+def _fact(spark, data_dir):
+    return replayed_fact(_staged(spark, data_dir))
 
 
 # -- staging and dimensions (first build over all staged days) ----------------------------------
 
 def stage_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw listing row cleaned and typed into the 35-column staging layout."""
-    return _staged(spark, data_dir)
+    return stage_products(raw_listings(spark, data_dir))
 
 
 def dim_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product dimension over all staged days."""
-    return D.dim_product(_staged(spark, data_dir))
+    return D.dim_product(_staged_direct(spark, data_dir))
 
 
 def dim_seller_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seller dimension over all staged days."""
-    return D.dim_seller(_staged(spark, data_dir))
+    return D.dim_seller(_staged_direct(spark, data_dir))
 
 
 def dim_brand_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand dimension over all staged days."""
-    return D.dim_brand(_staged(spark, data_dir))
+    return D.dim_brand(_staged_direct(spark, data_dir))
 
 
 def dim_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category dimension over all staged days."""
-    return D.dim_category(_staged(spark, data_dir))
+    return D.dim_category(_staged_direct(spark, data_dir))
 
 
 def dim_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery junk dimension over all staged days."""
-    return D.dim_delivery(_staged(spark, data_dir))
+    return D.dim_delivery(_staged_direct(spark, data_dir))
 
 
 # -- facts ---------------------------------------------------------------------------------------
 
 def fact_snapshot_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """First build of the snapshot fact from every staged day."""
-    return fact_snapshot_full(_staged(spark, data_dir))
+    return fact_snapshot_full(_staged_direct(spark, data_dir))
 
 
 def fact_snapshot_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact as daily incremental loads over the run dates leave it (one-pass replay)."""
-    return replayed_fact(raw_listings(spark, data_dir))
+    return _fact(spark, data_dir)
 
 
 # -- reports over the fact the daily loads leave ------------------------------------------------
@@ -112,7 +122,7 @@ def sales_breakdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observed_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.observed_products(replayed_fact(raw_listings(spark, data_dir)))
+    return R.observed_products(_fact(spark, data_dir))
 
 
 def weighted_avg_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,11 +131,11 @@ def weighted_avg_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_on_day_job(spark: SparkSession, data_dir: str, day=LAST_RUN_DATE) -> DataFrame:
-    return R.revenue_on_day(replayed_fact(raw_listings(spark, data_dir)), day)
+    return R.revenue_on_day(_fact(spark, data_dir), day)
 
 
 def units_on_day_job(spark: SparkSession, data_dir: str, day=LAST_RUN_DATE) -> DataFrame:
-    return R.units_on_day(replayed_fact(raw_listings(spark, data_dir)), day)
+    return R.units_on_day(_fact(spark, data_dir), day)
 
 
 def top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,11 +159,11 @@ def top_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verified_revenue_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.verified_revenue_share(replayed_fact(raw_listings(spark, data_dir)))
+    return R.verified_revenue_share(_fact(spark, data_dir))
 
 
 def active_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.active_products(replayed_fact(raw_listings(spark, data_dir)))
+    return R.active_products(_fact(spark, data_dir))
 
 
 def weekday_sales_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +230,7 @@ def fact_append_rerun_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replayed fact stored, then the last run date appended once more with no key check."""
     raw = raw_listings(spark, data_dir)
     store = _store(spark, "fact-append")
-    store_fact(store, replayed_fact(raw))
+    store_fact(store, replayed_fact(stage_once(spark, raw)))
     return replay_fact_loads(store, _staged_for(raw), [LAST_RUN_DATE], idempotent=False)
 
 
@@ -240,16 +250,13 @@ def backfill_legacy_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy days loaded into the fact before the current days, in date order."""
     raw = raw_listings(spark, data_dir)
     legacy = read_legacy(spark, f"{data_dir.rstrip('/')}/legacy_listings.parquet")
-    return fact_incremental_replay(staged_by_run_with_legacy(raw, legacy))
+    return fact_incremental_replay(staged_by_run_with_legacy(stage_once(spark, raw), legacy))
 
 
 # -- quality checks on the warehouse the daily runs leave ----------------------------------------
 
 def _check_tables(spark, data_dir) -> dict:
-    w = replayed_warehouse(spark, raw_listings(spark, data_dir))
-    return {"staging": w.staging, "dim_product": w.dim_product, "dim_seller": w.dim_seller,
-            "dim_brand": w.dim_brand, "dim_category": w.dim_category, "dim_delivery": w.dim_delivery,
-            "dim_date": w.dim_date, "fact": w.fact}
+    return replayed_warehouse(spark, _staged(spark, data_dir)).tables()
 
 
 def check_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,36 +294,36 @@ def late_file_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_name_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.brand_name_conflicts(_staged(spark, data_dir))
+    return A.brand_name_conflicts(_staged_direct(spark, data_dir))
 
 
 def counter_drop_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.counter_drop_events(fact_snapshot_full(_staged(spark, data_dir)))
+    return A.counter_drop_events(fact_snapshot_full(_staged_direct(spark, data_dir)))
 
 
 def price_change_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.price_change_events(fact_snapshot_full(_staged(spark, data_dir)))
+    return A.price_change_events(fact_snapshot_full(_staged_direct(spark, data_dir)))
 
 
 def consecutive_day_delta_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.consecutive_day_delta(fact_snapshot_full(_staged(spark, data_dir)))
+    return A.consecutive_day_delta(fact_snapshot_full(_staged_direct(spark, data_dir)))
 
 
 def new_and_lost_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.new_and_lost_products(replayed_fact(raw_listings(spark, data_dir)))
+    return A.new_and_lost_products(_fact(spark, data_dir))
 
 
 def fact_product_daily_job(spark: SparkSession, data_dir: str, end_date=LAST_RUN_DATE) -> DataFrame:
-    return A.fact_product_daily(replayed_fact(raw_listings(spark, data_dir)), end_date)
+    return A.fact_product_daily(_fact(spark, data_dir), end_date)
 
 
 def coverage_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = replayed_warehouse(spark, raw_listings(spark, data_dir))
+    w = replayed_warehouse(spark, _staged(spark, data_dir))
     return A.coverage_rate(R.observed_products(w.fact), w.dim_product)
 
 
 def daily_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = replayed_warehouse(spark, raw_listings(spark, data_dir))
+    w = replayed_warehouse(spark, _staged(spark, data_dir))
     coverage = A.coverage_rate(R.observed_products(w.fact), w.dim_product)
     return A.daily_alerts(coverage, R.daily_sales(w.fact, w.dim_date))
 
@@ -328,19 +335,19 @@ def category_sales_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_observed_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.approx_observed_products(replayed_fact(raw_listings(spark, data_dir)))
+    return X.approx_observed_products(_fact(spark, data_dir))
 
 
 def approx_price_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.approx_price_quantiles(replayed_fact(raw_listings(spark, data_dir)))
+    return X.approx_price_quantiles(_fact(spark, data_dir))
 
 
 def approx_top_sellers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.approx_top_sellers(replayed_fact(raw_listings(spark, data_dir)))
+    return X.approx_top_sellers(_fact(spark, data_dir))
 
 
 def product_sales_forecast_job(spark: SparkSession, data_dir: str, end_date=LAST_RUN_DATE) -> DataFrame:
-    return product_sales_forecast(replayed_fact(raw_listings(spark, data_dir)), end_date)
+    return product_sales_forecast(_fact(spark, data_dir), end_date)
 
 
 # -- crawl ingest ----------------------------------------------------------------------------------

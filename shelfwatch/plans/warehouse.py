@@ -1,12 +1,17 @@
-"""The warehouse as daily jobs leave it, computed in one pass.
+"""Warehouse states computed in one pass from staged rows.
 
 Running the daily job for every run date in order leaves staging holding the
 last day, dimensions that the last batch holding each key wrote, the full
 calendar, and the fact of the incremental replay. ``replayed_warehouse``
-derives those tables directly from the raw files with a handful of
+derives those tables directly from staged rows with a handful of
 aggregations and one window, which is how reports and checks read "the
-warehouse after the daily runs" without running 45 jobs. The day-by-day job
-itself is ``shelfwatch.plans.daily.run_daily``; tests check both agree.
+warehouse after the daily runs" without running one job per day. The
+day-by-day job itself is ``shelfwatch.plans.daily.run_daily``; tests check that
+both agree.
+
+Staging is computed once per job and stored (``stage_once``), like the
+staging table every model reads, so dimensions and facts never re-run the
+cleaning expressions.
 """
 
 from __future__ import annotations
@@ -22,6 +27,7 @@ from shelfwatch.operators import dimensions as D
 from shelfwatch.operators.facts import fact_incremental_replay, fact_snapshot_full
 from shelfwatch.operators.staging import stage_products
 from shelfwatch.schemas import STAGING_COLUMNS
+from shelfwatch.session import fresh_dir
 from shelfwatch.sources.raw import file_date, on_time_files, unify_legacy
 
 FIRST_RUN_DATE = dt.date(2026, 3, 1)
@@ -29,16 +35,40 @@ LAST_RUN_DATE = dt.date(2026, 4, 14)
 LEGACY_FIRST_RUN_DATE = dt.date(2026, 2, 15)
 LEGACY_LAST_RUN_DATE = dt.date(2026, 2, 28)
 
+# Raw columns kept beside the staging columns so later steps can pick run dates.
+FILE_COLUMNS = ("source_file", "landed_at")
 
-def staged_by_run(raw: DataFrame, start=FIRST_RUN_DATE, end=LAST_RUN_DATE) -> DataFrame:
+
+def staged_rows(raw: DataFrame) -> DataFrame:
+    """Staged rows of every raw row, with the landed file name and landing time kept."""
+    return stage_products(raw, carry=FILE_COLUMNS)
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write a frame as Parquet and read it back: later steps read the stored rows, not its lineage."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def stage_once(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """Staged rows stored once under the checkpoint folder, for every later step of one job."""
+    return materialize(staged_rows(raw), fresh_dir(spark, "staging"))
+
+
+def by_run_date(staged: DataFrame, start=FIRST_RUN_DATE, end=LAST_RUN_DATE) -> DataFrame:
     """Staged rows of every daily run in [start, end], tagged with the run date that stages them.
 
     Late files (landed after their own date) are never staged, as in the daily job.
     """
-    return stage_products(on_time_files(raw, start, end), carry=("run_date", "source_file"))
+    return on_time_files(staged, start, end)
 
 
-def staged_by_run_with_legacy(raw: DataFrame, legacy: DataFrame, start=LEGACY_FIRST_RUN_DATE,
+def staged_by_run(raw: DataFrame, start=FIRST_RUN_DATE, end=LAST_RUN_DATE) -> DataFrame:
+    """``by_run_date`` straight from raw rows."""
+    return by_run_date(staged_rows(raw), start, end)
+
+
+def staged_by_run_with_legacy(staged: DataFrame, legacy: DataFrame, start=LEGACY_FIRST_RUN_DATE,
                               legacy_end=LEGACY_LAST_RUN_DATE, end=LAST_RUN_DATE) -> DataFrame:
     """Staged rows of a backfill: legacy files for the early run dates, current files after.
 
@@ -47,14 +77,9 @@ def staged_by_run_with_legacy(raw: DataFrame, legacy: DataFrame, start=LEGACY_FI
     """
     old = unify_legacy(legacy).withColumn("run_date", file_date(F.col("source_file")))
     old = old.where(F.col("run_date").between(F.lit(as_date(start)), F.lit(as_date(legacy_end))))
-    old_staged = stage_products(old, carry=("run_date", "source_file"))
+    old_staged = stage_products(old, carry=FILE_COLUMNS + ("run_date",))
     new_start = as_date(legacy_end) + dt.timedelta(days=1)
-    return old_staged.unionByName(staged_by_run(raw, new_start, end))
-
-
-def replayed_fact(raw: DataFrame, start=FIRST_RUN_DATE, end=LAST_RUN_DATE) -> DataFrame:
-    """The fact table after the daily incremental load of every run date in [start, end]."""
-    return fact_incremental_replay(staged_by_run(raw, start, end))
+    return old_staged.unionByName(by_run_date(staged, new_start, end))
 
 
 @dataclass
@@ -69,29 +94,39 @@ class Warehouse:
     dim_date: DataFrame
     fact: DataFrame
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The tables under the names the data-quality rules use."""
+        return {"staging": self.staging, "dim_product": self.dim_product, "dim_seller": self.dim_seller,
+                "dim_brand": self.dim_brand, "dim_category": self.dim_category,
+                "dim_delivery": self.dim_delivery, "dim_date": self.dim_date, "fact": self.fact}
+
 
-def replayed_warehouse(spark: SparkSession, raw: DataFrame, start=FIRST_RUN_DATE,
+def replayed_fact(staged: DataFrame, start=FIRST_RUN_DATE, end=LAST_RUN_DATE) -> DataFrame:
+    """The fact table after the daily incremental load of every run date in [start, end]."""
+    return fact_incremental_replay(by_run_date(staged, start, end))
+
+
+def replayed_warehouse(spark: SparkSession, staged: DataFrame, start=FIRST_RUN_DATE,
                        end=LAST_RUN_DATE) -> Warehouse:
     """All tables as running the daily job for every date in [start, end] from empty tables leaves them."""
-    staged = staged_by_run(raw, start, end)
-    last = staged.where(F.col("run_date") == F.lit(as_date(end))).select(*STAGING_COLUMNS)
+    runs = by_run_date(staged, start, end)
+    last = runs.where(F.col("run_date") == F.lit(as_date(end))).select(*STAGING_COLUMNS)
     return Warehouse(
         staging=last,
-        dim_product=D.replayed_dim_product(staged),
-        dim_seller=D.replayed_dim_seller(staged),
-        dim_brand=D.replayed_dim_brand(staged),
-        dim_category=D.replayed_dim_category(staged),
-        dim_delivery=D.replayed_dim_delivery(staged),
+        dim_product=D.replayed_dim_product(runs),
+        dim_seller=D.replayed_dim_seller(runs),
+        dim_brand=D.replayed_dim_brand(runs),
+        dim_category=D.replayed_dim_category(runs),
+        dim_delivery=D.replayed_dim_delivery(runs),
         dim_date=D.dim_date(spark),
-        fact=fact_incremental_replay(staged),
+        fact=fact_incremental_replay(runs),
     )
 
 
-def full_warehouse(spark: SparkSession, raw: DataFrame, run_ts=D.DEFAULT_RUN_TS) -> Warehouse:
-    """A first build over every raw row: dimensions from all staged days and the full fact."""
-    staged = stage_products(raw)
+def full_warehouse(spark: SparkSession, staged: DataFrame, run_ts=D.DEFAULT_RUN_TS) -> Warehouse:
+    """A first build over every staged row: dimensions from all staged days and the full fact."""
     return Warehouse(
-        staging=staged,
+        staging=staged.select(*STAGING_COLUMNS),
         dim_product=D.dim_product(staged, run_ts),
         dim_seller=D.dim_seller(staged, run_ts),
         dim_brand=D.dim_brand(staged, run_ts),
@@ -102,9 +137,22 @@ def full_warehouse(spark: SparkSession, raw: DataFrame, run_ts=D.DEFAULT_RUN_TS)
     )
 
 
-def report_warehouse(spark: SparkSession, raw: DataFrame, start=FIRST_RUN_DATE, end=LAST_RUN_DATE,
+def report_warehouse(spark: SparkSession, staged: DataFrame, start=FIRST_RUN_DATE, end=LAST_RUN_DATE,
                      run_ts=D.DEFAULT_RUN_TS) -> Warehouse:
     """What dashboard reports read: the fact the daily loads leave, and dimensions over every staged row."""
-    full = full_warehouse(spark, raw, run_ts)
-    full.fact = replayed_fact(raw, start, end)
+    full = full_warehouse(spark, staged, run_ts)
+    full.fact = replayed_fact(staged, start, end)
     return full
+
+
+def write_warehouse(w: Warehouse, out_dir: str) -> dict[str, str]:
+    """Store every table of a warehouse state as Parquet under ``out_dir``; the fact by date id."""
+    paths = {}
+    for name, df in w.tables().items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        writer = df.write.mode("errorifexists")
+        if name == "fact":
+            writer = writer.partitionBy("date_id")
+        writer.parquet(path)
+        paths[name] = path
+    return paths

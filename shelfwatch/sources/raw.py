@@ -14,13 +14,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer tasks than the cluster can run.
+
+    A Parquet file splits only at row-group boundaries, so one large row group
+    is one task, and the per-row cleaning after the scan would run on a single
+    core. A many-file input already has enough tasks and is left as it is, so
+    no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """Scan raw listing files under the fixed 51-column schema, matched by name.
 
     Columns a file lacks read as NULL. The path may be one file, a folder of
     daily files, or a folder partitioned by crawl date.
     """
-    return spark.read.schema(RAW_SCHEMA).parquet(path)
+    return spread(spark.read.schema(RAW_SCHEMA).parquet(path))
 
 
 def read_legacy(spark: SparkSession, path: str) -> DataFrame:
@@ -30,10 +44,7 @@ def read_legacy(spark: SparkSession, path: str) -> DataFrame:
 
 def file_date(source_file: Column) -> Column:
     """The date named by a landed file, from the first yyyyMMdd run of digits in its name."""
-    digits = F.regexp_extract(source_file, r"(\d{8})", 1)
-    return F.when(digits != "", F.to_date(F.concat_ws("-", F.substring(digits, 1, 4),
-                                                      F.substring(digits, 5, 2),
-                                                      F.substring(digits, 7, 2)).try_cast("date")))
+    return F.try_to_date(F.regexp_extract(source_file, r"(\d{8})", 1), "yyyyMMdd")
 
 
 def select_run_date_file(raw: DataFrame, run_date) -> DataFrame:
@@ -47,14 +58,25 @@ def select_run_date_file(raw: DataFrame, run_date) -> DataFrame:
                      & (F.to_date("landed_at") <= F.lit(day)))
 
 
+def with_file_date(df: DataFrame, name: str = "run_date") -> DataFrame:
+    """Add the date each row's file names, parsed once per distinct file rather than once per row.
+
+    The distinct file names are a per-task partial aggregate (one row per file
+    and task); joining them back lets AQE broadcast the small side at run time.
+    """
+    files = df.select("source_file").distinct().withColumn(name, file_date(F.col("source_file")))
+    return df.join(files, "source_file", "left")
+
+
 def on_time_files(raw: DataFrame, start=None, end=None) -> DataFrame:
     """Every row a daily job would see, tagged with the run date that sees it.
 
     This is the union of ``select_run_date_file`` over all run dates, computed
     in one scan: the run date is the date in the file name, and rows that
-    landed after it are left out.
+    landed after it are left out. Works on raw or staged rows that carry
+    ``source_file`` and ``landed_at``.
     """
-    tagged = raw.withColumn("run_date", file_date(F.col("source_file")))
+    tagged = with_file_date(raw)
     cond = F.col("run_date").isNotNull() & (F.to_date("landed_at") <= F.col("run_date"))
     if start is not None:
         cond = cond & (F.col("run_date") >= F.lit(as_date(start)))
