@@ -45,6 +45,8 @@ def pick_latest(staged: DataFrame, keys: Sequence[str], attrs: Sequence[str],
     snapshot, then lowest product id). ``extra`` adds more aggregates.
     """
     order = list(order) if order is not None else latest_first()
+    # rows still tied keep the greatest attribute values, so the pick never depends on task order
+    order = order + [F.col(a) for a in attrs]
     picked = F.max_by(F.struct(*[F.col(a) for a in attrs]), F.struct(*order)).alias("_row")
     grouped = staged.groupBy(*keys).agg(picked, *extra)
     return grouped.select(*keys, *[F.col(f"_row.{a}").alias(a) for a in attrs],

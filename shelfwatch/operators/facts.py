@@ -33,7 +33,7 @@ from shelfwatch.functions.calendar import as_date, as_timestamp, calendar_date_i
 from shelfwatch.functions.cleaning import counter_delta
 from shelfwatch.functions.keys import category_key, delivery_key, snapshot_key
 from shelfwatch.operators.dimensions import DEFAULT_RUN_TS
-from shelfwatch.schemas import FACT_COLUMNS, FACT_SCHEMA
+from shelfwatch.schemas import FACT_COLUMNS, FACT_SCHEMA, STAGING_COLUMNS
 from shelfwatch.sources.store import TableStore
 
 LOOKBACK_DAYS = 30
@@ -47,14 +47,37 @@ def load_time(run_date: Column, hour: int = LOAD_HOUR) -> Column:
                                 F.lit(hour), F.lit(0), F.lit(0))
 
 
+# Preference among repeated staged rows of one snapshot: the lowest price, then the lowest
+# counter, then the other staged columns in layout order, the derived brand id last.
+SNAPSHOT_PREFERENCE = ("price", "quantity_sold")
+SNAPSHOT_ORDER = (list(SNAPSHOT_PREFERENCE)
+                  + [c for c in STAGING_COLUMNS
+                     if c not in SNAPSHOT_PREFERENCE + ("product_id", "extracted_at", "brand_id")]
+                  + ["brand_id"])
+
+
+def one_row_per_snapshot(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Collapse staged rows of one product and time (one snapshot) to a single whole row.
+
+    The kept row is the smallest by ``SNAPSHOT_ORDER``, the same on every
+    rerun. An aggregation, not a window: repeated rows combine on the map
+    side before the shuffle, so a heavily repeated snapshot never lands whole
+    in one task. ``by`` adds grouping columns (such as the run date).
+    """
+    keys = list(by) + ["product_id", "extracted_at"]
+    return (staged.groupBy(*keys).agg(F.min(F.struct(*[F.col(c) for c in SNAPSHOT_ORDER])).alias("_r"))
+            .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in SNAPSHOT_ORDER]))
+
+
 def snapshot_rows(staged: DataFrame, loaded_at: Column, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Fact rows of priced staged rows, before the sales estimate.
+    """Fact rows of priced staged rows, one per snapshot, before the sales estimate.
 
     Keys are hashed, not looked up: the snapshot (product and time), the
     category path and the delivery combination. ``date_id`` is NULL for a date
     outside the calendar, as a left join to ``dim_date`` would give.
+    ``loaded_at`` may refer to the ``carry`` columns, which group the rows too.
     """
-    s = staged.where(F.col("price") > 0)
+    s = one_row_per_snapshot(staged.where(F.col("price") > 0), by=carry)
     return s.select(
         snapshot_key(F.col("product_id"), F.col("extracted_at")).alias("snapshot_id"),
         "product_id", "seller_id", "brand_id",
@@ -70,20 +93,9 @@ def snapshot_rows(staged: DataFrame, loaded_at: Column, carry: tuple[str, ...] =
     )
 
 
-def one_row_per_snapshot(rows: DataFrame, by: tuple[str, ...] = ("snapshot_id",)) -> DataFrame:
-    """Collapse rows sharing the key to one whole row (the smallest, so reruns pick the same one).
-
-    An aggregation, not a window: repeated rows combine on the map side before
-    the shuffle, so a heavily repeated snapshot never lands whole in one task.
-    """
-    cols = [c for c in rows.columns if c not in by]
-    return (rows.groupBy(*by).agg(F.min(F.struct(*[F.col(c) for c in cols])).alias("_r"))
-            .select(*by, *[F.col(f"_r.{c}").alias(c) for c in cols]))
-
-
 def fact_snapshot_full(staged: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """First build over all staged days: increment against the previous snapshot, however old."""
-    rows = one_row_per_snapshot(snapshot_rows(staged, F.lit(as_timestamp(run_ts))))
+    rows = snapshot_rows(staged, F.lit(as_timestamp(run_ts)))
     prev = F.lag("quantity_sold").over(Window.partitionBy("product_id").orderBy("extracted_at"))
     return (rows.withColumn("estimated_sold_increment", counter_delta(F.col("quantity_sold"), prev).cast("int"))
             .select(*FACT_COLUMNS))
@@ -120,7 +132,9 @@ def _exact_previous(lookback: int):
             # and is dated within the lookback of the loading run's date
             cand = ((run[None, :] < run[:, None]) & has_id[None, :] & has_id[:, None]
                     & (did[None, :] < did[:, None]) & (day[None, :] >= (run[:, None] - lookback)))
-            best = np.where(cand, did[None, :], -np.inf).argmax(axis=1)
+            # greatest date id first, then the higher counter
+            score = np.where(cand, np.nan_to_num(did).astype(np.int64)[None, :] * (1 << 31) + qty[None, :], -1)
+            best = score.argmax(axis=1)
             found = cand[np.arange(n), best]
             prev[found] = qty[best[found]]
         return pd.DataFrame({"run_date": pdf["run_date"].to_numpy(),
@@ -152,15 +166,15 @@ def fact_incremental_replay(staged_by_run: DataFrame, lookback_days: int = LOOKB
     if exact_fallback is None:
         exact_fallback = has_off_date_rows(staged_by_run)
     rows = snapshot_rows(staged_by_run, load_time(F.col("run_date"), load_hour), carry=("run_date",))
-    rows = one_row_per_snapshot(rows, by=("run_date", "snapshot_id"))
     day = F.datediff(F.to_date("extracted_at"), F.lit(EPOCH))
     flagged = rows.withColumn("_day", day).withColumn(
         "_odd", F.max((F.to_date("extracted_at") != F.col("run_date")).cast("int"))
         .over(Window.partitionBy("product_id")))
 
     w = Window.partitionBy("product_id").orderBy("_day").rangeBetween(-lookback_days, -1)
-    candidate = F.when(F.col("date_id").isNotNull(), F.col("quantity_sold"))
-    prev = F.when(F.col("date_id").isNotNull(), F.last(candidate, ignorenulls=True).over(w))
+    # the latest earlier day wins; two snapshots on that day resolve to the higher counter
+    rank = F.when(F.col("date_id").isNotNull(), F.struct("_day", "quantity_sold"))
+    prev = F.when(F.col("date_id").isNotNull(), F.max_by("quantity_sold", rank).over(w))
     regular = flagged.where(F.col("_odd") == 0).withColumn("_prev", prev)
     if not exact_fallback:
         return _with_increment(regular)
@@ -194,14 +208,16 @@ def previous_counter_asof(batch: DataFrame, history: DataFrame) -> DataFrame:
     cur = batch.select("*", F.lit(None).cast("int").alias("_hq"), F.lit(True).alias("_b"))
     both = cur.unionByName(hist, allowMissingColumns=True)
     w = Window.partitionBy("product_id").orderBy("date_id").rangeBetween(Window.unboundedPreceding, -1)
-    prev = F.when(F.col("date_id").isNotNull(), F.last("_hq", ignorenulls=True).over(w))
+    # the greatest earlier date id wins; two stored rows on it resolve to the higher counter
+    rank = F.when(~F.col("_b"), F.struct("date_id", "_hq"))
+    prev = F.when(F.col("date_id").isNotNull(), F.max_by("_hq", rank).over(w))
     return both.where(F.col("_b")).withColumn("_prev", prev).drop("_hq", "_b")
 
 
 def daily_batch(staged_day: DataFrame, run_date, load_hour: int = LOAD_HOUR) -> DataFrame:
     """One run date's fact rows before the sales estimate: priced, one row per snapshot."""
     loaded = F.lit(dt.datetime.combine(as_date(run_date), dt.time(load_hour)))
-    return one_row_per_snapshot(snapshot_rows(staged_day, loaded))
+    return snapshot_rows(staged_day, loaded)
 
 
 def load_fact_day(store: TableStore, staged_day: DataFrame, run_date, idempotent: bool = True,
