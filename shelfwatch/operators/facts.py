@@ -211,7 +211,7 @@ def previous_counter_asof(batch: DataFrame, history: DataFrame) -> DataFrame:
     # the greatest earlier date id wins; two stored rows on it resolve to the higher counter
     rank = F.when(~F.col("_b"), F.struct("date_id", "_hq"))
     prev = F.when(F.col("date_id").isNotNull(), F.max_by("_hq", rank).over(w))
-    return both.where(F.col("_b")).withColumn("_prev", prev).drop("_hq", "_b")
+    return both.withColumn("_prev", prev).where(F.col("_b")).drop("_hq", "_b")
 
 
 def daily_batch(staged_day: DataFrame, run_date, load_hour: int = LOAD_HOUR) -> DataFrame:
