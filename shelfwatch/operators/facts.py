@@ -221,7 +221,7 @@ def daily_batch(staged_day: DataFrame, run_date, load_hour: int = LOAD_HOUR) ->
 
 
 def load_fact_day(store: TableStore, staged_day: DataFrame, run_date, idempotent: bool = True,
-                  lookback_days: int = LOOKBACK_DAYS, load_hour: int = LOAD_HOUR) -> dict:
+                  lookback_days: int = LOOKBACK_DAYS, load_hour: int = LOAD_HOUR, regular: bool = False) -> dict:
     """Load one run date's staged rows into the stored fact table.
 
     History is read only from the partitions of the last ``lookback_days``
@@ -229,7 +229,9 @@ def load_fact_day(store: TableStore, staged_day: DataFrame, run_date, idempotent
     replaced, so a rerun or retry leaves each snapshot once and keeps the
     earlier choice among repeated staged rows; otherwise rows are appended
     with no key check, as a plain append load does. Returns the number of
-    rows loaded and their units, observed during the write.
+    rows loaded and their units, observed during the write. ``regular``
+    states that every staged row is dated on the run date, which skips the
+    check for rows landing in other days' partitions.
     """
     day = as_date(run_date)
     run_id = int(day.strftime("%Y%m%d"))
@@ -249,7 +251,7 @@ def load_fact_day(store: TableStore, staged_day: DataFrame, run_date, idempotent
            .observe(obs, F.count(F.lit(1)).alias("fact_rows"),
                     F.coalesce(F.sum("estimated_sold_increment"), F.lit(0)).cast("bigint").alias("units")))
     foreign = []
-    if idempotent:
+    if idempotent and not regular:
         foreign = [r[0] for r in batch.where(F.col("date_id").isNull() | (F.col("date_id") != run_id))
                    .select("date_id").distinct().collect()]
     if not idempotent:

@@ -2,13 +2,15 @@
 
 Each rule reports how many violations it found and whether it passed. All
 not-null rules of a table are answered by one aggregate over that table;
-uniqueness and foreign-key rules are one aggregation or anti join each. The
-rules are unioned into one result, so the whole set runs as a single job.
+uniqueness and foreign-key rules are one aggregation or anti join each.
+``run_checks`` unions the rules into one lazy result; ``evaluate_checks``
+runs them at once as concurrent small jobs, which is faster after each load.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,6 +88,29 @@ def run_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     return check_not_null(tables).unionByName(check_unique(tables)).unionByName(check_relationship(tables))
 
 
+def rule_frames(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Each of the 26 rules as its own one-row frame (not-null rules grouped per table)."""
+    frames = []
+    by_table: dict[str, list[tuple[str, str]]] = {}
+    for table, col in NOT_NULL_RULES:
+        by_table.setdefault(table, []).append((table, col))
+    frames += [check_not_null(tables, rules) for rules in by_table.values()]
+    frames += [check_unique(tables, [rule]) for rule in UNIQUE_RULES]
+    frames += [check_relationship(tables, [rule]) for rule in RELATIONSHIP_RULES]
+    return frames
+
+
+def evaluate_checks(tables: Mapping[str, DataFrame], parallelism: int = 8) -> list:
+    """Run every rule now and return its result rows (26 small rows).
+
+    The rules are independent small jobs, so they are submitted from a
+    thread pool and run side by side instead of as one long chain of stages.
+    """
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        parts = list(pool.map(lambda f: f.collect(), rule_frames(tables)))
+    return [row for part in parts for row in part]
+
+
 def failed_rules(results: DataFrame) -> list[str]:
     """Names of the rules that failed (a small list, one row per rule)."""
     return [r["rule"] for r in results.where(~F.col("passed")).select("rule").collect()]

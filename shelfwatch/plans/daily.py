@@ -17,12 +17,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwatch.functions.calendar import as_date, date_range
 from shelfwatch.operators import dimensions as D
 from shelfwatch.operators.facts import FACT_TABLE, LOAD_HOUR, load_fact_day, read_fact
-from shelfwatch.operators.quality import DataQualityError, failed_rules, run_checks
+from shelfwatch.operators.quality import DataQualityError, evaluate_checks
 from shelfwatch.operators.staging import stage_products
 from shelfwatch.schemas import DELIVERY_ATTRIBUTES, STAGING_COLUMNS, STAGING_SCHEMA
 from shelfwatch.sources.raw import select_run_date_file
@@ -51,8 +54,22 @@ def default_run_ts(run_date) -> dt.datetime:
 
 def stage_run_date(store: TableStore, raw: DataFrame, run_date) -> DataFrame:
     """Replace the staging table with the run date's file, cleaned; returns the table read back."""
-    staged = stage_products(select_run_date_file(raw, run_date))
-    return store.replace(STAGING_TABLE, staged.select(*STAGING_COLUMNS))
+    return stage_run_date_counted(store, raw, run_date)[0]
+
+
+def stage_run_date_counted(store: TableStore, raw: DataFrame, run_date) -> tuple[DataFrame, dict]:
+    """As ``stage_run_date``, also returning row counts observed during the write.
+
+    ``rows`` is the staged row count and ``off_date_rows`` the rows dated off
+    the run date, which tell the fact load whether it needs its slower path.
+    """
+    day = as_date(run_date)
+    obs = Observation(f"staging_{day:%Y%m%d}")
+    staged = (stage_products(select_run_date_file(raw, day)).select(*STAGING_COLUMNS)
+              .observe(obs, F.count(F.lit(1)).alias("rows"),
+                       F.count(F.when(F.to_date("extracted_at") != F.lit(day), 1)).alias("off_date_rows")))
+    table = store.replace(STAGING_TABLE, staged)
+    return table, {k: int(v or 0) for k, v in obs.get.items()}
 
 
 def upsert_dimension(store: TableStore, name: str, staging: DataFrame, run_ts) -> DataFrame:
@@ -61,6 +78,14 @@ def upsert_dimension(store: TableStore, name: str, staging: DataFrame, run_ts) -
     return store.upsert(name, batch, DIMENSION_KEYS[name])
 
 
+def upsert_dimensions(store: TableStore, staging: DataFrame, run_ts) -> None:
+    """Upsert the five dimensions concurrently: they are independent Spark jobs on small tables,
+    so running them side by side fills the cluster instead of queueing one after another."""
+    with ThreadPoolExecutor(max_workers=len(DIMENSION_KEYS)) as pool:
+        for f in [pool.submit(upsert_dimension, store, n, staging, run_ts) for n in DIMENSION_KEYS]:
+            f.result()
+
+
 def warehouse_tables(store: TableStore) -> dict[str, DataFrame]:
     """The stored tables under the names the data-quality rules use."""
     spark = store.spark
@@ -77,17 +102,17 @@ def run_daily(spark: SparkSession, store: TableStore, raw: DataFrame, run_date,
     """One daily run; returns the run date, fact rows loaded, their units and the failed-check count."""
     day = as_date(run_date)
     run_ts = run_ts or default_run_ts(day)
-    staging = stage_run_date(store, raw, day)
-    has_rows = not staging.isEmpty()
+    staging, counts = stage_run_date_counted(store, raw, day)
+    has_rows = counts["rows"] > 0
     if has_rows:
-        for name in DIMENSION_KEYS:
-            upsert_dimension(store, name, staging, run_ts)
+        upsert_dimensions(store, staging, run_ts)
     if store.current_path("dim_date") is None:
         store.replace("dim_date", D.dim_date(spark, run_ts=run_ts))
-    loaded = load_fact_day(store, staging, day) if has_rows else {"fact_rows": 0, "units": 0}
+    loaded = (load_fact_day(store, staging, day, regular=counts["off_date_rows"] == 0) if has_rows
+              else {"fact_rows": 0, "units": 0})
     failed = []
     if all(store.current_path(n) is not None for n in DIMENSION_KEYS):
-        failed = failed_rules(run_checks(warehouse_tables(store)))
+        failed = [r["rule"] for r in evaluate_checks(warehouse_tables(store)) if not r["passed"]]
     if failed and raise_on_failure:
         raise DataQualityError(f"run {day}: {len(failed)} check(s) failed: {', '.join(sorted(failed))}")
     return {"run_date": day, "fact_rows": loaded["fact_rows"], "units": loaded["units"],
@@ -102,24 +127,39 @@ def run_daily_range(spark: SparkSession, store: TableStore, raw: DataFrame, run_
 
 # -- replays that store tables -----------------------------------------------------------------
 
-def replay_dim_product(store: TableStore, raw: DataFrame, run_dates: Iterable) -> DataFrame:
-    """Maintain dim_product by one type-1 upsert per run date, in date order; returns the table."""
+def replay_dim_product(store: TableStore, staged_for, run_dates: Iterable) -> DataFrame:
+    """Maintain dim_product by one type-1 upsert per run date, in date order; returns the table.
+
+    ``staged_for(run_date)`` gives the staged rows of that run date.
+    """
     for d in run_dates:
-        staged = stage_products(select_run_date_file(raw, d))
-        store.upsert("dim_product", D.dim_product(staged, default_run_ts(d)), ["product_id"])
+        store.upsert("dim_product", D.dim_product(staged_for(d), default_run_ts(d)), ["product_id"])
     return store.read("dim_product")
 
 
-def replay_fact_loads(store: TableStore, staged_for, run_dates: Iterable, idempotent: bool = True) -> DataFrame:
+def replay_fact_loads(store: TableStore, staged_for, run_dates: Iterable, idempotent: bool = True,
+                      regular: bool = False) -> DataFrame:
     """Load the fact one run date at a time, in the given order (repeats allowed); returns the table.
 
-    ``staged_for(run_date)`` gives the staged rows of that run date.
+    ``staged_for(run_date)`` gives the staged rows of that run date; ``regular``
+    states that all of them are dated on their run date.
     """
     for d in run_dates:
-        load_fact_day(store, staged_for(d), d, idempotent=idempotent)
+        load_fact_day(store, staged_for(d), d, idempotent=idempotent, regular=regular)
     return read_fact(store)
 
 
+def stage_runs_once(staged_by_run: DataFrame, path: str) -> DataFrame:
+    """Store staged rows of many run dates partitioned by run date, so each day's load reads one partition."""
+    staged_by_run.write.mode("errorifexists").partitionBy("run_date").parquet(path)
+    return staged_by_run.sparkSession.read.parquet(path)
+
+
+def staged_reader(stored_runs: DataFrame):
+    """``staged_for(run_date)`` over rows stored by ``stage_runs_once``."""
+    return lambda d: stored_runs.where(F.col("run_date") == F.lit(as_date(d))).select(*STAGING_COLUMNS)
+
+
 def store_fact(store: TableStore, fact: DataFrame) -> None:
     """Write a whole fact (a backfill) into the stored table, partitioned by date id."""
     store.overwrite_partitions(FACT_TABLE, fact, ["date_id"])

@@ -19,21 +19,22 @@ from shelfwatch.operators import audits as A
 from shelfwatch.operators import dimensions as D
 from shelfwatch.operators import quality as Q
 from shelfwatch.operators import reports as R
-from shelfwatch.operators.facts import fact_incremental_replay, fact_snapshot_full
+from shelfwatch.operators.facts import fact_incremental_replay, fact_snapshot_full, has_off_date_rows
 from shelfwatch.operators.forecast import product_sales_forecast
 from shelfwatch.operators.staging import brand_resolution_audit, stage_products, staging_rejects
 from shelfwatch.plans.daily import (
-    replay_dim_product, replay_fact_loads, run_daily_range, stage_run_date, store_fact,
+    replay_dim_product, replay_fact_loads, run_daily_range, stage_run_date, stage_runs_once, staged_reader,
+    store_fact,
 )
 from shelfwatch.plans.warehouse import (
-    FIRST_RUN_DATE, LAST_RUN_DATE, replayed_fact, replayed_warehouse, report_warehouse,
+    FIRST_RUN_DATE, LAST_RUN_DATE, by_run_date, replayed_fact, replayed_warehouse, report_warehouse,
     stage_once, staged_by_run_with_legacy, staged_rows,
 )
 from shelfwatch.schemas import CATEGORY_EDGES_SCHEMA, LISTING_PAGES_SCHEMA
 from shelfwatch.session import fresh_dir
 from shelfwatch.sources import pages as P
 from shelfwatch.sources.categories import CRAWL_ROOT, category_closure, category_leaves
-from shelfwatch.sources.raw import read_legacy, read_raw, select_run_date_file, unified_raw
+from shelfwatch.sources.raw import partition_by_file_date, read_legacy, read_raw, unified_raw
 from shelfwatch.sources.store import TableStore
 
 
@@ -208,36 +209,44 @@ def staging_for_run_date_job(spark: SparkSession, data_dir: str, run_date=LAST_R
     return stage_run_date(_store(spark, "staging"), raw_listings(spark, data_dir), run_date)
 
 
+def _stored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows of every run date, stored once partitioned by run date."""
+    runs = by_run_date(stage_once(spark, raw_listings(spark, data_dir)))
+    return stage_runs_once(runs, fresh_dir(spark, "staged-runs"))
+
+
 def dim_product_upsert_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain dim_product by daily type-1 upserts over every run date, in order."""
-    return replay_dim_product(_store(spark, "dim-product-replay"), raw_listings(spark, data_dir),
+    stored = _stored_runs(spark, data_dir)
+    return replay_dim_product(_store(spark, "dim-product-replay"), staged_reader(stored),
                               date_range(FIRST_RUN_DATE, LAST_RUN_DATE))
 
 
-def _staged_for(raw: DataFrame):
-    return lambda d: stage_products(select_run_date_file(raw, d))
-
-
 def fact_load_idempotent_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run date loaded twice in a row, then one early date again: each snapshot stays once."""
-    raw = raw_listings(spark, data_dir)
+    stored = _stored_runs(spark, data_dir)
     dates = [d for day in date_range(FIRST_RUN_DATE, LAST_RUN_DATE) for d in (day, day)]
     dates.append(dt.date(2026, 3, 10))
-    return replay_fact_loads(_store(spark, "fact-idempotent"), _staged_for(raw), dates, idempotent=True)
+    return replay_fact_loads(_store(spark, "fact-idempotent"), staged_reader(stored), dates, idempotent=True,
+                             regular=not has_off_date_rows(stored))
 
 
 def fact_append_rerun_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replayed fact stored, then the last run date appended once more with no key check."""
-    raw = raw_listings(spark, data_dir)
+    stored = _stored_runs(spark, data_dir)
     store = _store(spark, "fact-append")
-    store_fact(store, replayed_fact(stage_once(spark, raw)))
-    return replay_fact_loads(store, _staged_for(raw), [LAST_RUN_DATE], idempotent=False)
+    store_fact(store, fact_incremental_replay(stored))
+    return replay_fact_loads(store, staged_reader(stored), [LAST_RUN_DATE], idempotent=False)
 
 
 def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily job for every run date in order, from empty tables; one result row per date."""
-    return run_daily_range(spark, _store(spark, "daily"), raw_listings(spark, data_dir),
-                           date_range(FIRST_RUN_DATE, LAST_RUN_DATE))
+    """The daily job for every run date in order, from empty tables; one result row per date.
+
+    Raw files are first laid out by the date they name, as a landing zone
+    keeps them, so each day's job reads its own file only.
+    """
+    raw = partition_by_file_date(raw_listings(spark, data_dir), fresh_dir(spark, "raw-by-date"))
+    return run_daily_range(spark, _store(spark, "daily"), raw, date_range(FIRST_RUN_DATE, LAST_RUN_DATE))
 
 
 def raw_listings_unified_job(spark: SparkSession, data_dir: str) -> DataFrame:

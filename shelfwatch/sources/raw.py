@@ -47,15 +47,32 @@ def file_date(source_file: Column) -> Column:
     return F.try_to_date(F.regexp_extract(source_file, r"(\d{8})", 1), "yyyyMMdd")
 
 
+FILE_DATE = "file_date"
+
+
 def select_run_date_file(raw: DataFrame, run_date) -> DataFrame:
     """Rows of the run date's file as it stood at run time.
 
     A row belongs to the run when its file name contains the date as yyyyMMdd
     and it landed on or before that date; a file that lands later is not seen.
+    On raw data laid out by ``partition_by_file_date`` only that date's
+    partition is read.
     """
     day = as_date(run_date)
-    return raw.where(F.col("source_file").contains(yyyymmdd(day))
-                     & (F.to_date("landed_at") <= F.lit(day)))
+    cond = F.col("source_file").contains(yyyymmdd(day)) & (F.to_date("landed_at") <= F.lit(day))
+    if FILE_DATE in raw.columns:
+        cond = (F.col(FILE_DATE) == F.lit(day)) & cond
+    return raw.where(cond)
+
+
+def partition_by_file_date(raw: DataFrame, path: str) -> DataFrame:
+    """Store raw rows partitioned by the date their file names, and read them back.
+
+    Landed files are named ``products_yyyyMMdd.parquet``, so a daily job then
+    reads one partition instead of scanning every day's rows.
+    """
+    (with_file_date(raw, FILE_DATE).write.mode("errorifexists").partitionBy(FILE_DATE).parquet(path))
+    return raw.sparkSession.read.parquet(path)
 
 
 def with_file_date(df: DataFrame, name: str = "run_date") -> DataFrame:
