@@ -10,6 +10,7 @@ stored rows read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +38,8 @@ from shelfwatch.sources.categories import CRAWL_ROOT, category_closure, category
 from shelfwatch.sources.raw import partition_by_file_date, read_legacy, read_raw, unified_raw
 from shelfwatch.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, f"{data_dir.rstrip('/')}/raw_listings.parquet")
@@ -388,8 +391,11 @@ def crawl_day_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_raw_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land listing pages as raw daily data partitioned by crawl date; returns it read back."""
     path = fresh_dir(spark, "raw-landing")
-    P.write_raw_snapshot(P.raw_snapshot_rows(_pages(spark, data_dir), _edges(spark, data_dir)), path)
-    return P.read_raw_snapshot(spark, path)
+    pages, edges = _pages(spark, data_dir), _edges(spark, data_dir)
+    P.write_raw_snapshot(P.raw_snapshot_rows(pages, edges), path)
+    landed = P.read_raw_snapshot(spark, path)
+    log.info("landed raw snapshot: %s", P.landing_counts(pages, edges, landed))
+    return landed
 
 
 def crawl_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
