@@ -15,6 +15,7 @@ from shelfwatch.functions.cleaning import (
     parse_snapshot_time, recover_brand_name, recover_origin, resolve_brand_id, trim_blank,
 )
 from shelfwatch.schemas import STAGING_COLUMNS
+from shelfwatch.sources.raw import spread
 
 # Texts that default to 'unknown' when missing after cleaning.
 TEXT_COLUMNS = ["sku", "name", "url_key", "url_path", "thumbnail_url", "origin", "seller_name",
@@ -51,7 +52,15 @@ def clean_listings(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
              "brand_name", "primary_category_path", "primary_category_name", "order_route",
              "freeship_campaign", "fastest_delivery_time", "extracted_at", "badges_new",
              "visible_impression_info", "quantity_sold"]
-    first = raw.select(
+    # Nested texts are read only to recover a missing brand or origin; blanking them
+    # elsewhere keeps them out of the shuffle that spreads a single-task scan.
+    needs_nested = F.col("brand_name").isNull() | F.col("origin").isNull() | F.col("brand_name").rlike(r"^\s*$") \
+        | F.col("origin").rlike(r"^\s*$")
+    narrowed = spread(raw.select(
+        *[F.col(c) for c in raw.columns if c not in ("badges_new", "visible_impression_info")],
+        *[F.when(needs_nested, F.col(c)).alias(c) for c in ("badges_new", "visible_impression_info")
+          if c in raw.columns]))
+    first = narrowed.select(
         *[trim_blank(F.col(c)).alias(c) for c in texts],
         F.col("id"), F.col("seller_id"), F.col("brand_id").alias("raw_brand_id"),
         *[F.col(c) for c in MEASURES],

@@ -28,7 +28,8 @@ from shelfwatch.plans.daily import (
     store_fact,
 )
 from shelfwatch.plans.warehouse import (
-    FIRST_RUN_DATE, LAST_RUN_DATE, by_run_date, replayed_fact, replayed_warehouse, report_warehouse,
+    FIRST_RUN_DATE, LAST_RUN_DATE, by_run_date, materialize, replayed_fact, replayed_warehouse,
+    report_warehouse,
     stage_once, staged_by_run_with_legacy, staged_rows,
 )
 from shelfwatch.schemas import CATEGORY_EDGES_SCHEMA, LISTING_PAGES_SCHEMA
@@ -268,7 +269,11 @@ def backfill_legacy_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- quality checks on the warehouse the daily runs leave ----------------------------------------
 
 def _check_tables(spark, data_dir) -> dict:
-    return replayed_warehouse(spark, _staged(spark, data_dir)).tables()
+    """The warehouse the daily runs leave, with the fact stored first: checks run on stored
+    tables, and several rules read the fact."""
+    tables = replayed_warehouse(spark, _staged(spark, data_dir)).tables()
+    tables["fact"] = materialize(tables["fact"], fresh_dir(spark, "fact"))
+    return tables
 
 
 def check_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:

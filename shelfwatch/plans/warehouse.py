@@ -17,6 +17,7 @@ cleaning expressions.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,14 +146,26 @@ def report_warehouse(spark: SparkSession, staged: DataFrame, start=FIRST_RUN_DAT
     return full
 
 
-def write_warehouse(w: Warehouse, out_dir: str) -> dict[str, str]:
-    """Store every table of a warehouse state as Parquet under ``out_dir``; the fact by date id."""
-    paths = {}
-    for name, df in w.tables().items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        writer = df.write.mode("errorifexists")
+def write_warehouse(w: Warehouse, out_dir: str, skip: tuple[str, ...] = (), parallelism: int = 4) -> dict[str, str]:
+    """Store the tables of a warehouse state as Parquet under ``out_dir``; the fact by date id.
+
+    The tables are independent jobs, so they are written concurrently from a
+    thread pool; each write commits on its own. ``skip`` names tables already
+    stored elsewhere (such as the staging table a job wrote first).
+    """
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in w.tables() if name not in skip}
+
+    def write(name: str) -> None:
+        df = w.tables()[name]
         if name == "fact":
-            writer = writer.partitionBy("date_id")
-        writer.parquet(path)
-        paths[name] = path
+            # one writer per date where possible; AQE still splits a date that is too large
+            writer = df.hint("rebalance", "date_id").write.mode("errorifexists").partitionBy("date_id")
+        else:
+            writer = df.write.mode("errorifexists")
+        writer.parquet(paths[name])
+
+    order = sorted(paths, key=lambda n: n != "fact")  # the largest table starts first
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for f in [pool.submit(write, n) for n in order]:
+            f.result()
     return paths

@@ -15,13 +15,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer tasks than the cluster can run.
+    """Spread rows over all cores when the plan yields fewer tasks than the cluster can run.
 
     A Parquet file splits only at row-group boundaries, so one large row group
     is one task, and the per-row cleaning after the scan would run on a single
     core. A many-file input already has enough tasks and is left as it is, so
     no shuffle is added at scale.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
@@ -34,7 +36,7 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     Columns a file lacks read as NULL. The path may be one file, a folder of
     daily files, or a folder partitioned by crawl date.
     """
-    return spread(spark.read.schema(RAW_SCHEMA).parquet(path))
+    return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
 def read_legacy(spark: SparkSession, path: str) -> DataFrame:
