@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # HyperLogLog++ relative standard deviation: 0.5% keeps a 2% bound at four sigma.
@@ -29,10 +29,11 @@ def approx_top_sellers(fact: DataFrame, share: float = 0.01) -> DataFrame:
     """Sellers holding at least ``share`` of all units, with their unit counts.
 
     Per-seller sums are combined map-side, so the state is one number per
-    seller and task; the counts are exact, which meets any error bound.
+    seller and task, and the total is a scalar subquery (no single-task
+    window over all sellers); the counts are exact, which meets any error bound.
     """
+    total = fact.select(F.sum(F.col("estimated_sold_increment").cast("bigint"))).scalar()
     per = (fact.where(F.col("seller_id").isNotNull()).groupBy("seller_id")
            .agg(F.sum(F.col("estimated_sold_increment").cast("bigint")).alias("est_units")))
-    total = F.sum("est_units").over(Window.partitionBy())
-    return per.select("seller_id", "est_units", total.alias("_u")).where(
-        F.col("est_units") >= F.lit(share) * F.col("_u")).select("seller_id", F.col("est_units").cast("bigint"))
+    return (per.where(F.col("est_units") >= F.lit(share) * total)
+            .select("seller_id", F.col("est_units").cast("bigint")))

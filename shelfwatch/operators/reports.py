@@ -117,6 +117,7 @@ def weekday_sales_profile(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 def verified_revenue_share(fact: DataFrame) -> DataFrame:
     """Revenue per value of the verified flag and its share of the total."""
     per_flag = fact.groupBy("is_verified").agg(revenue().alias("revenue"))
+    # at most three rows (true, false, NULL), so one window over all of them is cheap
     total = F.sum("revenue").over(Window.partitionBy())
     return per_flag.select("is_verified", "revenue",
                            F.when(total != 0, F.col("revenue") / total).alias("revenue_share"))
