@@ -97,22 +97,42 @@ def warehouse_tables(store: TableStore) -> dict[str, DataFrame]:
     return tables
 
 
+def _load_day(spark: SparkSession, store: TableStore, raw: DataFrame, day: dt.date, run_ts) -> dict:
+    """Stage the day, then upsert the dimensions and load the fact side by side (both read only staging)."""
+    staging, counts = stage_run_date_counted(store, raw, day)
+    if store.current_path("dim_date") is None:
+        store.replace("dim_date", D.dim_date(spark, run_ts=run_ts))
+    if counts["rows"] == 0:
+        return {"fact_rows": 0, "units": 0}
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        dims = pool.submit(upsert_dimensions, store, staging, run_ts)
+        fact = pool.submit(load_fact_day, store, staging, day, True, regular=counts["off_date_rows"] == 0)
+        dims.result()
+        return fact.result()
+
+
+def _failed_checks(tables: dict[str, DataFrame]) -> list[str]:
+    return [r["rule"] for r in evaluate_checks(tables) if not r["passed"]]
+
+
+def _tables_after_load(store: TableStore) -> dict[str, DataFrame] | None:
+    """The stored tables as the load left them, or None before every dimension exists.
+
+    The frames point at the committed versions (and the fact files listed now),
+    so later loads do not change what these checks read.
+    """
+    if not all(store.current_path(n) is not None for n in DIMENSION_KEYS):
+        return None
+    return warehouse_tables(store)
+
+
 def run_daily(spark: SparkSession, store: TableStore, raw: DataFrame, run_date, run_ts=None,
               raise_on_failure: bool = False) -> dict:
     """One daily run; returns the run date, fact rows loaded, their units and the failed-check count."""
     day = as_date(run_date)
-    run_ts = run_ts or default_run_ts(day)
-    staging, counts = stage_run_date_counted(store, raw, day)
-    has_rows = counts["rows"] > 0
-    if has_rows:
-        upsert_dimensions(store, staging, run_ts)
-    if store.current_path("dim_date") is None:
-        store.replace("dim_date", D.dim_date(spark, run_ts=run_ts))
-    loaded = (load_fact_day(store, staging, day, regular=counts["off_date_rows"] == 0) if has_rows
-              else {"fact_rows": 0, "units": 0})
-    failed = []
-    if all(store.current_path(n) is not None for n in DIMENSION_KEYS):
-        failed = [r["rule"] for r in evaluate_checks(warehouse_tables(store)) if not r["passed"]]
+    loaded = _load_day(spark, store, raw, day, run_ts or default_run_ts(day))
+    tables = _tables_after_load(store)
+    failed = _failed_checks(tables) if tables is not None else []
     if failed and raise_on_failure:
         raise DataQualityError(f"run {day}: {len(failed)} check(s) failed: {', '.join(sorted(failed))}")
     return {"run_date": day, "fact_rows": loaded["fact_rows"], "units": loaded["units"],
@@ -120,9 +140,23 @@ def run_daily(spark: SparkSession, store: TableStore, raw: DataFrame, run_date,
 
 
 def run_daily_range(spark: SparkSession, store: TableStore, raw: DataFrame, run_dates: Iterable) -> DataFrame:
-    """Run the daily job for each date in order; one result row per run date."""
-    results = [run_daily(spark, store, raw, d) for d in run_dates]
-    return spark.createDataFrame(results, "run_date date, fact_rows bigint, units bigint, checks_failed int")
+    """Run the daily job for each date in order; one result row per run date.
+
+    Each day's checks run in the background on the tables that day left while
+    the next day loads, so they never wait on each other.
+    """
+    results = []
+    with ThreadPoolExecutor(max_workers=2) as checks:
+        for d in run_dates:
+            day = as_date(d)
+            loaded = _load_day(spark, store, raw, day, default_run_ts(day))
+            tables = _tables_after_load(store)
+            pending = checks.submit(_failed_checks, tables) if tables is not None else None
+            results.append((day, loaded, pending))
+        rows = [{"run_date": day, "fact_rows": loaded["fact_rows"], "units": loaded["units"],
+                 "checks_failed": len(pending.result()) if pending is not None else 0}
+                for day, loaded, pending in results]
+    return spark.createDataFrame(rows, "run_date date, fact_rows bigint, units bigint, checks_failed int")
 
 
 # -- replays that store tables -----------------------------------------------------------------
