@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwatch.functions.calendar import as_date, as_timestamp, calendar_date_id, date_id_of
+from shelfwatch.functions.calendar import as_date, as_timestamp, calendar_date_id
 from shelfwatch.functions.cleaning import counter_delta
 from shelfwatch.functions.keys import category_key, delivery_key, snapshot_key
 from shelfwatch.operators.dimensions import DEFAULT_RUN_TS
@@ -308,7 +308,3 @@ def load_fact_file(store: TableStore, staged: DataFrame, run_date, load_key: str
 def read_fact(store: TableStore) -> DataFrame:
     """The stored fact table with its columns in order."""
     return store.read_partitioned(FACT_TABLE, FACT_SCHEMA).select(*FACT_COLUMNS)
-
-
-__all__ = ["fact_snapshot_full", "fact_incremental_replay", "load_fact_day", "previous_counter_asof",
-           "one_row_per_snapshot", "snapshot_rows", "with_previous_snapshot", "read_fact", "date_id_of"]

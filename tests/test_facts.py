@@ -13,7 +13,10 @@ from shelfwatch.operators.reports import daily_sales
 from shelfwatch.plans.daily import replay_fact_loads
 from shelfwatch.sources.store import TableStore
 
-D = lambda m, d: dt.date(2024, m, d)
+
+def D(month: int, day: int) -> dt.date:
+    return dt.date(2024, month, day)
+
 
 # (product, date, price, counter, increment with the 30-day rule, increment with no limit)
 GOLDEN = [

@@ -6,7 +6,9 @@ from shelfwatch.operators import quality as Q
 
 
 def _tables(spark, fact_keys=(1, 2), staging_ids=(1, 2)):
-    one = lambda name, rows, ddl: spark.createDataFrame(rows, ddl)
+    def one(name, rows, ddl):
+        return spark.createDataFrame(rows, ddl)
+
     return {
         "staging": one("s", [(i, 10, 1, None) for i in staging_ids],
                        "product_id long, price long, seller_id int, extracted_at timestamp_ntz"),
