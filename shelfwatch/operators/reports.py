@@ -144,6 +144,20 @@ def seller_daily_sales(fact: DataFrame, dim_seller: DataFrame) -> DataFrame:
                                                        "revenue", "products")
 
 
+def brand_daily_sales(fact: DataFrame, dim_brand: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Units, revenue and distinct selling products per brand name and date.
+
+    Ids sharing a name merge, as on the brand chart; the fact is reduced to
+    (date, brand id, product) first, so the label join sees far fewer rows.
+    """
+    per = fact.groupBy("date_id", "brand_id", "product_id").agg(units().alias("u"), revenue().alias("r"))
+    named = (per.join(dim_brand.select("brand_id", "brand_name"), "brand_id", "left")
+             .join(calendar_of(dim_date), "date_id", "left"))
+    return named.groupBy("full_date", "brand_name").agg(
+        F.sum("u").cast("bigint").alias("units"), F.sum("r").cast("bigint").alias("revenue"),
+        F.count_distinct(F.when(F.col("u") > 0, F.col("product_id"))).alias("selling_products"))
+
+
 # -- breakdowns --------------------------------------------------------------------------------
 
 def sales_breakdown(fact: DataFrame, dim_date: DataFrame, dim_category: DataFrame,

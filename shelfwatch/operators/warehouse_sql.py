@@ -243,6 +243,14 @@ SELLER_DAILY_SALES_SQL = _with(*_FULL) + (
     "count(DISTINCT f.product_id) AS products FROM fact f LEFT JOIN dim_seller s ON f.seller_id = s.seller_id "
     "GROUP BY f.date_id, f.seller_id, s.seller_name")
 
+BRAND_DAILY_SALES_SQL = _with(*_FULL) + (
+    f"SELECT d.full_date, b.brand_name, {_UNITS} AS units, {_REVENUE} AS revenue, "
+    "count(DISTINCT p.product_id) FILTER (WHERE p.u > 0) AS selling_products FROM fact f "
+    "LEFT JOIN dim_brand b ON f.brand_id = b.brand_id LEFT JOIN dim_date d ON f.date_id = d.date_id "
+    "LEFT JOIN (SELECT date_id, brand_id, product_id, sum(estimated_sold_increment) AS u FROM fact "
+    "GROUP BY ALL) p ON p.date_id IS NOT DISTINCT FROM f.date_id AND p.brand_id = f.brand_id "
+    "AND p.product_id = f.product_id GROUP BY d.full_date, b.brand_name")
+
 DIM_PRODUCT_SQL = _with(*_FULL) + (
     "SELECT *, TIMESTAMP '2026-04-15 06:00:00' AS updated_at FROM dim_product")
 

@@ -186,6 +186,12 @@ def seller_daily_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.seller_daily_sales(w.fact, w.dim_seller)
 
 
+def brand_daily_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, revenue and selling products per brand name and date."""
+    w = _warehouse(spark, data_dir)
+    return R.brand_daily_sales(w.fact, w.dim_brand, w.dim_date)
+
+
 def star_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     w = _warehouse(spark, data_dir)
     return R.star_join(w.fact, w.dim_product, w.dim_seller, w.dim_brand, w.dim_category, w.dim_delivery,
