@@ -5,8 +5,8 @@ move many times its size, so only a cover of positions is sorted: in
 every window the position whose next ``GRAM`` bytes hash lowest. The choice
 depends on the window's bytes alone, so equal windows choose equal places.
 
-Suffixes at cover positions fall into buckets by their first bytes. Buckets
-that hold one text are dropped. Within a bucket the suffixes are ranked, and so
+Suffixes at cover positions fall into buckets by their first bytes. A map of
+fixed size marks the buckets that may hold two texts; the others are dropped. Within a bucket the suffixes are ranked, and so
 is the text before them, read backwards. Two windows are equal when the cover
 positions they chose have equal ranks to the window's end and to its start; no
 longer comparison is needed. Buckets are read one after another, which bounds
@@ -23,28 +23,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.batches import chunk, longs, mix, span_hashes, text_slices, whole_groups
-from shelfwatch.session import checkpoint_root
 
 LENGTH = 50
-GRAM = 20
+GRAM = 16
 CHOICES = LENGTH - GRAM + 1
 PLACE_BITS = 24
 SEGMENT = 1 << 23
 PACKED = 6
-SLICE_BYTES = 4 << 20
-BROADCAST_ROWS = 5_000_000
+SLICE_BYTES = 2 << 20
+# Size of the map of repeated hashes that all tasks share (16 MB). Where it is crowded, more buckets are sorted in vain.
+MAP_BITS = 27
 
 _BASE = 0xD6E8FEB86659FD93
 _VALUES = np.random.default_rng(50).integers(1, 2**63, 256, dtype=np.uint64)
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the ``GRAM`` bytes from each position on (20 = 16 + 4)."""
-    h, four = _VALUES[data], None
+    """A hash of the ``GRAM`` bytes from each position on, doubling the length four times."""
+    h = _VALUES[data]
     for step in (1, 2, 4, 8):
         h = h[:-step] * np.uint64(pow(_BASE, step, 2**64)) + h[step:]
-        four = h if step == 2 else four
-    return mix(h[:len(data) - GRAM + 1] * np.uint64(pow(_BASE, 4, 2**64)) + four[16:])
+    return mix(h)
 
 
 def cover(data: np.ndarray, starts: np.ndarray):
@@ -62,7 +61,7 @@ def cover(data: np.ndarray, starts: np.ndarray):
         hashes = _gram_hashes(part)
         low = np.uint64((1 << PLACE_BITS) - 1)
         best = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
-        for step in (1, 2, 4, 8, CHOICES - 16):
+        for step in (1, 2, 4, 8, 16, CHOICES - 32):
             best = np.minimum(best[:-step], best[step:])
         place = (best & low).astype(np.int64)
         windows = np.flatnonzero(np.arange(a, a + len(place)) + LENGTH <= text_end[a:a + len(place)])
@@ -79,7 +78,12 @@ def cover(data: np.ndarray, starts: np.ndarray):
     return np.searchsorted(starts, first, "right") - 1, first, last, place, hashes
 
 
-def _bucket_hashes(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The first 48 bits of each hash."""
+    return (hashes >> np.uint64(64 - 8 * PACKED)).astype(np.int64)
+
+
+def _bucket_hashes(batches: Iterator[pa.RecordBatch], bucket_bits: int) -> Iterator[pa.RecordBatch]:
     """Distinct hashes of each slice of texts, packed by bucket; those of two texts come twice."""
     for batch in batches:
         for _, data, starts in text_slices(batch, max_bytes=SLICE_BYTES):
@@ -89,37 +93,43 @@ def _bucket_hashes(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[
             new = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
             again = np.flatnonzero(~new[1:] & (text[1:] != text[:-1])) + 1 if len(hashes) else np.zeros(0, int)
             hashes = np.sort(np.concatenate([hashes[new], np.unique(hashes[again])]))
-            bucket = hashes % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            found, at = np.unique(bucket[order], return_index=True)
-            raw = np.ascontiguousarray(hashes[order].view(np.uint8).reshape(-1, 8)[:, 8 - PACKED:]).tobytes()
+            found, at = np.unique(hashes >> np.uint64(64 - bucket_bits), return_index=True)
+            raw = np.ascontiguousarray(_short(hashes).view(np.uint8).reshape(-1, 8)[:, :PACKED]).tobytes()
             ends = [*at[1:].tolist(), len(hashes)]
             yield pa.RecordBatch.from_arrays(
                 [longs(found), pa.array([raw[PACKED * i:PACKED * j] for i, j in zip(at.tolist(), ends)], pa.binary())],
                 ["bucket", "hashes"])
 
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hashes that are in a bucket more than once."""
+def _map_repeated(batches: Iterator[pa.RecordBatch], bucket_bits: int) -> Iterator[pa.RecordBatch]:
+    """For each bucket, its part of the map: a bit for each hash that is in it more than once."""
+    size = 1 << MAP_BITS - bucket_bits
     for table, cuts in whole_groups(batches, ["bucket"]):
-        column = chunk(table, "hashes")
+        column, names = chunk(table, "hashes"), table["bucket"].to_numpy()
         for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
             packed = np.frombuffer(b"".join(column.slice(a, b - a).to_pylist()), np.uint8).reshape(-1, PACKED)
             hashes = np.zeros((len(packed), 8), np.uint8)
             hashes[:, :PACKED] = packed
             hashes = np.sort(hashes.view(np.int64).ravel())
-            yield pa.RecordBatch.from_arrays([longs(np.unique(hashes[1:][hashes[1:] == hashes[:-1]]))], ["cover"])
+            bits = np.zeros(size, bool)
+            bits[(hashes[1:][hashes[1:] == hashes[:-1]] >> 8 * PACKED - MAP_BITS) % size] = True
+            yield pa.RecordBatch.from_arrays([longs(names[a:a + 1]), pa.array([np.packbits(bits).tobytes()], pa.binary())],
+                                             ["bucket", "bits"])
 
 
-def _cover_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each cover position with the text of all windows that choose it.
+def _cover_texts(batches: Iterator[pa.RecordBatch], repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each cover position that may be repeated, with the text of all windows that choose it.
 
-    Where texts of one slice hold the same windows, those after the smallest
+    ``place`` packs the first window's start, the position after it and the
+    number of windows. Where texts of one slice hold the same windows, those after the smallest
     doc_id are known to be repeats; they carry no text.
     """
     for batch in batches:
-        for rows, data, starts in text_slices(batch, max_bytes=SLICE_BYTES // 4):
-            text, first, last, place, hashes = cover(data, starts)
+        for rows, data, starts in text_slices(batch, max_bytes=SLICE_BYTES):
+            found = cover(data, starts)
+            bit = _short(found[-1]) >> 8 * PACKED - MAP_BITS
+            maybe = repeated[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1 == 1
+            text, first, last, place, hashes = (x[maybe] for x in found)
             if not len(text):
                 continue
             ids = rows.column("doc_id").to_numpy()[text]
@@ -135,10 +145,9 @@ def _cover_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(at.astype(np.int32)),
                                                                   pa.py_buffer(picked)])
             yield pa.RecordBatch.from_arrays(
-                [longs(hashes.view(np.int64) >> 8 * (8 - PACKED) & (1 << 8 * PACKED) - 1), longs(ids),
-                 longs(first - starts[text]), pa.array((place - first).astype(np.int32)),
-                 pa.array((last - first + 1).astype(np.int32)), texts],
-                ["cover", "doc_id", "start", "ahead", "windows", "text"])
+                [longs(_short(hashes)), longs(ids),
+                 longs(first - starts[text] << 16 | place - first << 8 | last - first + 1), texts],
+                ["cover", "doc_id", "place", "text"])
 
 
 def _ranks(group: np.ndarray, sides: np.ndarray):
@@ -181,7 +190,8 @@ def _repeated_windows(group, ids, ahead, windows, text: np.ndarray, at: np.ndarr
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bytes that repeated windows cover: doc_id, start and end."""
     for table, cuts in whole_groups(batches, ["cover"]):
-        ids, start, ahead, windows = (table[c].to_numpy() for c in ("doc_id", "start", "ahead", "windows"))
+        ids, place = table["doc_id"].to_numpy(), table["place"].to_numpy()
+        start, ahead, windows = place >> 16, place >> 8 & 255, place & 255
         texts = chunk(table, "text")
         at = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
         raw = texts.buffers()[2]
@@ -232,15 +242,17 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     texts keep nothing; repeats within one document stay.
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    repeated = (texts.mapInArrow(lambda x: _bucket_hashes(x, buckets), "bucket long, hashes binary")
-                .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeated, "cover long").checkpoint())
-    if repeated.count() <= BROADCAST_ROWS:
-        repeated = F.broadcast(repeated)
-    spans = (texts.mapInArrow(_cover_texts, "cover long, doc_id long, start long, ahead int, windows int, text binary")
-             .join(repeated, "cover", "left_semi")
+    bucket_bits = min(20, max(10, 2 + int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length()))
+    parts = (texts.mapInArrow(lambda x: _bucket_hashes(x, bucket_bits), "bucket long, hashes binary")
+             .repartition("bucket").sortWithinPartitions("bucket")
+             .mapInArrow(lambda x: _map_repeated(x, bucket_bits), "bucket long, bits binary").collect())
+    repeated = np.zeros((1 << bucket_bits, 1 << MAP_BITS - bucket_bits - 3), np.uint8)
+    for part in parts:
+        repeated[part["bucket"]] = np.frombuffer(part["bits"], np.uint8)
+    shared = spark.sparkContext.broadcast(repeated.ravel())
+    spans = (texts.mapInArrow(lambda x: _cover_texts(x, shared.value),
+                              "cover long, doc_id long, place long, text binary")
              .repartition("cover").sortWithinPartitions("cover")
              .mapInArrow(_repeats, "doc_id long, start long, end long")
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
