@@ -29,7 +29,7 @@ GRAM = 16
 CHOICES = LENGTH - GRAM + 1
 PLACE_BITS = 24
 SEGMENT = 1 << 23
-PACKED = 6
+PACKED = 4
 SLICE_BYTES = 2 << 20
 # Size of the map of repeated hashes that all tasks share (16 MB). Where it is crowded, more buckets are sorted in vain.
 MAP_BITS = 27
@@ -78,23 +78,31 @@ def cover(data: np.ndarray, starts: np.ndarray):
     return np.searchsorted(starts, first, "right") - 1, first, last, place, hashes
 
 
-def _short(hashes: np.ndarray) -> np.ndarray:
-    """The first 48 bits of each hash."""
-    return (hashes >> np.uint64(64 - 8 * PACKED)).astype(np.int64)
+def _sides(data: np.ndarray, starts: np.ndarray, text: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Two hashes for each cover position: of the bytes from it on, and of the bytes around its end.
+
+    A window reaches at least ``half`` bytes beyond the position's gram on one
+    of its sides, so that equal windows have one of these hashes in common.
+    """
+    half = (LENGTH - GRAM) // 2
+    ahead = span_hashes(data, place, np.minimum(place + GRAM + half, starts[text + 1]))
+    back = span_hashes(data, np.maximum(place - half, starts[text]), place + GRAM)
+    return np.stack([ahead, mix(back + np.uint64(1))])
 
 
 def _bucket_hashes(batches: Iterator[pa.RecordBatch], bucket_bits: int) -> Iterator[pa.RecordBatch]:
     """Distinct hashes of each slice of texts, packed by bucket; those of two texts come twice."""
     for batch in batches:
         for _, data, starts in text_slices(batch, max_bytes=SLICE_BYTES):
-            text, _, _, _, hashes = cover(data, starts)
+            text, _, _, place, _ = cover(data, starts)
+            hashes, text = _sides(data, starts, text, place).ravel(), np.tile(text, 2)
             order = np.lexsort((text, hashes))
             text, hashes = text[order], hashes[order]
             new = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
             again = np.flatnonzero(~new[1:] & (text[1:] != text[:-1])) + 1 if len(hashes) else np.zeros(0, int)
             hashes = np.sort(np.concatenate([hashes[new], np.unique(hashes[again])]))
             found, at = np.unique(hashes >> np.uint64(64 - bucket_bits), return_index=True)
-            raw = np.ascontiguousarray(_short(hashes).view(np.uint8).reshape(-1, 8)[:, :PACKED]).tobytes()
+            raw = (hashes >> np.uint64(64 - bucket_bits - 8 * PACKED)).astype("<u4").tobytes()
             ends = [*at[1:].tolist(), len(hashes)]
             yield pa.RecordBatch.from_arrays(
                 [longs(found), pa.array([raw[PACKED * i:PACKED * j] for i, j in zip(at.tolist(), ends)], pa.binary())],
@@ -107,12 +115,9 @@ def _map_repeated(batches: Iterator[pa.RecordBatch], bucket_bits: int) -> Iterat
     for table, cuts in whole_groups(batches, ["bucket"]):
         column, names = chunk(table, "hashes"), table["bucket"].to_numpy()
         for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
-            packed = np.frombuffer(b"".join(column.slice(a, b - a).to_pylist()), np.uint8).reshape(-1, PACKED)
-            hashes = np.zeros((len(packed), 8), np.uint8)
-            hashes[:, :PACKED] = packed
-            hashes = np.sort(hashes.view(np.int64).ravel())
+            hashes = np.sort(np.frombuffer(b"".join(column.slice(a, b - a).to_pylist()), "<u4"))
             bits = np.zeros(size, bool)
-            bits[(hashes[1:][hashes[1:] == hashes[:-1]] >> 8 * PACKED - MAP_BITS) % size] = True
+            bits[hashes[1:][hashes[1:] == hashes[:-1]] >> 8 * PACKED + bucket_bits - MAP_BITS] = True
             yield pa.RecordBatch.from_arrays([longs(names[a:a + 1]), pa.array([np.packbits(bits).tobytes()], pa.binary())],
                                              ["bucket", "bits"])
 
@@ -127,8 +132,8 @@ def _cover_texts(batches: Iterator[pa.RecordBatch], repeated: np.ndarray) -> Ite
     for batch in batches:
         for rows, data, starts in text_slices(batch, max_bytes=SLICE_BYTES):
             found = cover(data, starts)
-            bit = _short(found[-1]) >> 8 * PACKED - MAP_BITS
-            maybe = repeated[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1 == 1
+            bit = (_sides(data, starts, found[0], found[3]) >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+            maybe = (repeated[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1 == 1).any(axis=0)
             text, first, last, place, hashes = (x[maybe] for x in found)
             if not len(text):
                 continue
@@ -145,7 +150,7 @@ def _cover_texts(batches: Iterator[pa.RecordBatch], repeated: np.ndarray) -> Ite
             texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(at.astype(np.int32)),
                                                                   pa.py_buffer(picked)])
             yield pa.RecordBatch.from_arrays(
-                [longs(_short(hashes)), longs(ids),
+                [longs(hashes.view(np.int64)), longs(ids),
                  longs(first - starts[text] << 16 | place - first << 8 | last - first + 1), texts],
                 ["cover", "doc_id", "place", "text"])
 
