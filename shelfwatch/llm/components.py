@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.session import checkpoint_root
+from shelfwatch.llm.storing import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,19 +17,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the checkpoint folder each round; only their count and digest reach the
     driver.
     """
-    checkpoint_root(edges.sparkSession)
 
     def least(pairs: DataFrame) -> DataFrame:
         return pairs.join(pairs.groupBy("a").agg(F.min("b").alias("m")), "a").withColumn("m", F.least("a", "m"))
 
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links, before = links.checkpoint(), None
+    links, before = stored(links), None
     while True:
         both = links.union(links.select("b", "a"))
         larger = least(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         down = least(larger)
-        links = (down.select("a", F.col("m").alias("b")).union(down.select("b", "m")).where("a <> b").distinct()
-                 .checkpoint())
+        links = stored(down.select("a", F.col("m").alias("b")).union(down.select("b", "m")).where("a <> b").distinct())
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))

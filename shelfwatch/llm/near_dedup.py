@@ -26,7 +26,7 @@ from shelfwatch.llm.batches import (
     LOWER, chunk, longs, ngram_hashes, span_hashes, text_slices, whole_groups, word_spans,
 )
 from shelfwatch.llm.components import connected_components
-from shelfwatch.session import checkpoint_root
+from shelfwatch.llm.storing import stored
 
 SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 80
@@ -155,11 +155,9 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     component_id (the smallest doc_id of the group) and kept (whether it is the
     document's own). Null, empty and blank texts are groups of their own.
     """
-    checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = texts.mapInArrow(
-        lambda batches: _sketches(batches, shingle_words),
-        "doc_id long, n_shingles long, set_key binary, sketch array<long>").checkpoint()
+    sketches = stored(texts.mapInArrow(lambda batches: _sketches(batches, shingle_words),
+                                       "doc_id long, n_shingles long, set_key binary, sketch array<long>"))
 
     classes = (sketches.where("n_shingles > 0").groupBy("set_key", "n_shingles")
                .agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")))
@@ -175,7 +173,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
               .select("list.key", F.ceil(F.col("list.n") / BLOCK).alias("blocks"), "doc_id", "sketch"))
     maybe = connected_components(_links_by_group(listed, "sketch", _sketch_links))
 
-    members = maybe.union(maybe.select("root", "root").distinct()).toDF("doc_id", "key").checkpoint()
+    members = stored(maybe.union(maybe.select("root", "root").distinct()).toDF("doc_id", "key"))
     sizes = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = members.join(sizes, "key")
     if members.count() <= BROADCAST_ROWS:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.batches import chunk, longs, mix, span_hashes, text_slices, whole_groups
+from shelfwatch.llm.storing import shuffles_removed, stored
 
 LENGTH = 50
 GRAM = 16
@@ -249,17 +250,17 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     bucket_bits = min(20, max(10, 2 + int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length()))
-    parts = (texts.mapInArrow(lambda x: _bucket_hashes(x, bucket_bits), "bucket long, hashes binary")
-             .repartition("bucket").sortWithinPartitions("bucket")
-             .mapInArrow(lambda x: _map_repeated(x, bucket_bits), "bucket long, bits binary").collect())
+    with shuffles_removed(spark):
+        parts = (texts.mapInArrow(lambda x: _bucket_hashes(x, bucket_bits), "bucket long, hashes binary")
+                 .repartition("bucket").sortWithinPartitions("bucket")
+                 .mapInArrow(lambda x: _map_repeated(x, bucket_bits), "bucket long, bits binary").collect())
     repeated = np.zeros((1 << bucket_bits, 1 << MAP_BITS - bucket_bits - 3), np.uint8)
     for part in parts:
         repeated[part["bucket"]] = np.frombuffer(part["bits"], np.uint8)
     shared = spark.sparkContext.broadcast(repeated.ravel())
-    spans = (texts.mapInArrow(lambda x: _cover_texts(x, shared.value),
-                              "cover long, doc_id long, place long, text binary")
+    spans = (texts.mapInArrow(lambda x: _cover_texts(x, shared.value), "cover long, doc_id long, place long, text binary")
              .repartition("cover").sortWithinPartitions("cover")
              .mapInArrow(_repeats, "doc_id long, start long, end long")
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    return (texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    return (texts.join(stored(spans), "doc_id", "left").select("doc_id", "text", "spans")
             .mapInArrow(_without_repeats, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.session import checkpoint_root
+from shelfwatch.llm.storing import stored
 
 KEY = "surrogates"
 BROADCAST_ROWS = 200_000
@@ -107,23 +107,22 @@ def replace_personal_data(docs: DataFrame, key: str = KEY) -> DataFrame:
     All other columns, their order and all rows stay, repeated ones too. A null
     text stays null. The same key gives the same surrogates for the same texts.
     """
-    checkpoint_root(docs.sparkSession)
     pattern = F.lit(_pattern())
     titles = r"(?:Mrs|Ms|г-жа)\.? $"
     mentions = docs.select("doc_id", "text").where(F.regexp_like("text", pattern)).select(
         "doc_id", F.regexp_extract_all("text", pattern, F.lit(0)).alias("found"),
         F.split("text", _pattern()).alias("gaps"))
-    mentions = mentions.select("doc_id", F.explode_outer(F.transform("found", lambda v, i: F.struct(
+    mentions = stored(mentions.select("doc_id", F.explode_outer(F.transform("found", lambda v, i: F.struct(
         v.alias("value"), F.get("gaps", i).rlike(titles).alias("female")))).alias("at")).select(
-        "doc_id", "at.value", "at.female").distinct().checkpoint()
+        "doc_id", "at.value", "at.female").distinct())
     entities = (mentions.groupBy("value").agg(F.max("female").alias("female"))
                 .withColumn("kind", _kind(F.col("value")))
                 .withColumn("gender", F.when(F.col("kind") == "name", F.when(F.col("female"), "f").otherwise("m"))))
 
     made = entities.withColumn("attempt", F.lit(0))
     while True:
-        made = made.withColumn("surrogate", _surrogate(F.col("value"), F.col("kind"), F.col("gender"),
-                                                       F.col("attempt"), key)).checkpoint()
+        made = stored(made.withColumn("surrogate", _surrogate(F.col("value"), F.col("kind"), F.col("gender"),
+                                                              F.col("attempt"), key)))
         owners = made.groupBy("surrogate").agg(F.min("value").alias("owner"))
         taken = made.select(F.col("value").alias("surrogate"), F.lit(True).alias("real"))
         clash = F.col("real").isNotNull() | (F.col("owner") != F.col("value"))
