@@ -243,12 +243,15 @@ def load_fact_day(store: TableStore, staged_day: DataFrame, run_date, idempotent
     if idempotent:
         # a rerun must not see its own earlier output
         history = history.where((F.col("date_id") != run_id) & (F.col("loaded_at") != F.lit(loaded_at)))
+    if regular:
+        history = history.where(F.col("date_id") <= run_id)
     batch = daily_batch(staged_day, day, load_hour)
     obs = Observation(f"fact_load_{run_id}")
     out = (previous_counter_asof(batch, history)
            .withColumn("estimated_sold_increment", counter_delta(F.col("quantity_sold"), F.col("_prev")).cast("int"))
            .select(*FACT_COLUMNS)
            .observe(obs, F.count(F.lit(1)).alias("fact_rows"),
+                    F.count(F.when(F.col("date_id") == run_id, 1)).alias("own_rows"),
                     F.coalesce(F.sum("estimated_sold_increment"), F.lit(0)).cast("bigint").alias("units")))
     foreign = []
     if idempotent and not regular:
@@ -270,7 +273,10 @@ def load_fact_day(store: TableStore, staged_day: DataFrame, run_date, idempotent
                 .where(F.col("loaded_at") != F.lit(loaded_at)).select(*FACT_COLUMNS))
         merged = keep.unionByName(out).checkpoint(eager=True)
         store.overwrite_partitions(FACT_TABLE, merged, ["date_id"])
-    metrics = obs.get if not foreign else {"fact_rows": None, "units": None}
+    metrics = obs.get
+    if idempotent and not metrics["own_rows"]:
+        # a write replaces only partitions it has rows for
+        store.empty_partition(FACT_TABLE, "date_id", run_id, FACT_SCHEMA)
     if foreign:
         written = read_fact(store).where(F.col("loaded_at") == F.lit(loaded_at))
         row = written.agg(F.count(F.lit(1)), F.coalesce(F.sum("estimated_sold_increment"), F.lit(0))).first()

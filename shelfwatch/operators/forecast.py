@@ -34,10 +34,10 @@ def product_sales_forecast(fact: DataFrame, end_date, horizon: int = HORIZON_DAY
     lo_long = F.lit(end - dt.timedelta(days=long_window - 1))
     in_short = F.col("full_date") >= lo_short
     in_long = F.col("full_date") >= lo_long
-    rates = dense.where(in_long).groupBy("product_id").agg(
+    rates = dense.groupBy("product_id").agg(
         F.sum(F.when(in_short, F.col("increment")).otherwise(0)).alias("_us"),
         F.count(F.when(in_short, 1)).alias("_ds"),
-        F.sum("increment").alias("_ul"), F.count(F.lit(1)).alias("_dl"),
+        F.coalesce(F.sum(F.when(in_long, F.col("increment"))), F.lit(0)).alias("_ul"), F.count(F.when(in_long, 1)).alias("_dl"),
         F.max(F.when(F.col("is_observed"), F.col("full_date"))).alias("last_seen_date"))
     short_rate = F.when(F.col("_ds") > 0, F.col("_us") / F.col("_ds")).otherwise(0.0)
     long_rate = F.when(F.col("_dl") > 0, F.col("_ul") / F.col("_dl")).otherwise(0.0)

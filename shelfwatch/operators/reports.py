@@ -33,8 +33,7 @@ def revenue() -> Column:
 
 def truncated_div(a: Column, b: Column) -> Column:
     """Integer division truncated toward zero, exact for bigint operands."""
-    q = (F.abs(a) - F.abs(a) % F.abs(b)) / F.abs(b)
-    return q.cast("bigint") * F.signum(a).cast("bigint") * F.signum(b).cast("bigint")
+    return F.call_function("div", a.cast("bigint"), b.cast("bigint"))
 
 
 def weighted_avg_price(revenue_col: Column, units_col: Column) -> Column:

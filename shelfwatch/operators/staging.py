@@ -15,7 +15,6 @@ from shelfwatch.functions.cleaning import (
     parse_snapshot_time, recover_brand_name, recover_origin, resolve_brand_id, trim_blank,
 )
 from shelfwatch.schemas import STAGING_COLUMNS
-from shelfwatch.sources.raw import spread
 
 # Texts that default to 'unknown' when missing after cleaning.
 TEXT_COLUMNS = ["sku", "name", "url_key", "url_path", "thumbnail_url", "origin", "seller_name",
@@ -43,10 +42,11 @@ def _dtype(df: DataFrame, name: str):
     return df.schema[name].dataType
 
 
-def clean_listings(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def clean_listings(raw: DataFrame, carry: tuple[str, ...] = (), tasks: int | None = None) -> DataFrame:
     """The staging projection without the row filter, plus the raw columns named in ``carry``.
 
-    Adds the helper column ``_brand_source`` (how the brand was resolved).
+    With ``tasks`` the rows are first spread over that many tasks, for input in too
+    few files; without it nothing is shuffled. Adds the helper column ``_brand_source`` (how the brand was resolved).
     """
     texts = ["sku", "name", "url_key", "url_path", "thumbnail_url", "origin", "seller_name",
              "brand_name", "primary_category_path", "primary_category_name", "order_route",
@@ -56,10 +56,12 @@ def clean_listings(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     # elsewhere keeps them out of the shuffle that spreads a single-task scan.
     needs_nested = F.col("brand_name").isNull() | F.col("origin").isNull() | F.col("brand_name").rlike(r"^\s*$") \
         | F.col("origin").rlike(r"^\s*$")
-    narrowed = spread(raw.select(
+    narrowed = raw.select(
         *[F.col(c) for c in raw.columns if c not in ("badges_new", "visible_impression_info")],
         *[F.when(needs_nested, F.col(c)).alias(c) for c in ("badges_new", "visible_impression_info")
-          if c in raw.columns]))
+          if c in raw.columns])
+    if tasks:
+        narrowed = narrowed.repartition(tasks)
     first = narrowed.select(
         *[trim_blank(F.col(c)).alias(c) for c in texts],
         F.col("id"), F.col("seller_id"), F.col("brand_id").alias("raw_brand_id"),
@@ -107,13 +109,13 @@ def valid_rows(df: DataFrame) -> DataFrame:
                     & F.col("extracted_at").isNotNull())
 
 
-def stage_products(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def stage_products(raw: DataFrame, carry: tuple[str, ...] = (), tasks: int | None = None) -> DataFrame:
     """Clean and type raw listing rows into the 35-column staging layout; no deduplication.
 
     ``carry`` keeps extra raw columns (such as ``source_file`` or ``run_date``)
-    after the 35 staging columns.
+    after the 35 staging columns. ``tasks`` spreads rows that come in too few files.
     """
-    cleaned = clean_listings(raw, carry)
+    cleaned = clean_listings(raw, carry, tasks)
     return valid_rows(cleaned).select(*STAGING_COLUMNS, *carry)
 
 

@@ -27,7 +27,7 @@ from shelfwatch.operators import dimensions as D
 from shelfwatch.operators.facts import FACT_TABLE, LOAD_HOUR, load_fact_day, read_fact
 from shelfwatch.operators.quality import DataQualityError, evaluate_checks
 from shelfwatch.operators.staging import stage_products
-from shelfwatch.schemas import DELIVERY_ATTRIBUTES, STAGING_COLUMNS, STAGING_SCHEMA
+from shelfwatch.schemas import DELIVERY_ATTRIBUTES, FACT_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
 from shelfwatch.sources.raw import select_run_date_file
 from shelfwatch.sources.store import TableStore
 
@@ -97,13 +97,20 @@ def warehouse_tables(store: TableStore) -> dict[str, DataFrame]:
     return tables
 
 
-def _load_day(spark: SparkSession, store: TableStore, raw: DataFrame, day: dt.date, run_ts) -> dict:
-    """Stage the day, then upsert the dimensions and load the fact side by side (both read only staging)."""
+def _load_day(spark: SparkSession, store: TableStore, raw: DataFrame, day: dt.date, run_ts,
+              before_rewrite=lambda: None) -> dict:
+    """Stage the day, then upsert the dimensions and load the fact side by side (both read only staging).
+
+    ``before_rewrite`` is called before fact partitions of other days are written.
+    """
     staging, counts = stage_run_date_counted(store, raw, day)
     if store.current_path("dim_date") is None:
         store.replace("dim_date", D.dim_date(spark, run_ts=run_ts))
     if counts["rows"] == 0:
+        store.empty_partition(FACT_TABLE, "date_id", int(day.strftime("%Y%m%d")), FACT_SCHEMA)
         return {"fact_rows": 0, "units": 0}
+    if counts["off_date_rows"]:
+        before_rewrite()
     with ThreadPoolExecutor(max_workers=2) as pool:
         dims = pool.submit(upsert_dimensions, store, staging, run_ts)
         fact = pool.submit(load_fact_day, store, staging, day, True, regular=counts["off_date_rows"] == 0)
@@ -127,8 +134,8 @@ def _tables_after_load(store: TableStore) -> dict[str, DataFrame] | None:
 
 
 def run_daily(spark: SparkSession, store: TableStore, raw: DataFrame, run_date, run_ts=None,
-              raise_on_failure: bool = False) -> dict:
-    """One daily run; returns the run date, fact rows loaded, their units and the failed-check count."""
+              raise_on_failure: bool = True) -> dict:
+    """One daily run, which fails after its load when a check fails; returns the run date, fact rows loaded, their units and the failed-check count."""
     day = as_date(run_date)
     loaded = _load_day(spark, store, raw, day, run_ts or default_run_ts(day))
     tables = _tables_after_load(store)
@@ -143,13 +150,22 @@ def run_daily_range(spark: SparkSession, store: TableStore, raw: DataFrame, run_
     """Run the daily job for each date in order; one result row per run date.
 
     Each day's checks run in the background on the tables that day left while
-    the next day loads, so they never wait on each other.
+    the next day loads. A load that writes fact partitions these checks read
+    (a date loaded again, or rows dated off their day) waits for them.
     """
     results = []
+
+    def finish_checks() -> None:
+        for _, _, pending in results:
+            if pending is not None:
+                pending.result()
+
     with ThreadPoolExecutor(max_workers=2) as checks:
         for d in run_dates:
             day = as_date(d)
-            loaded = _load_day(spark, store, raw, day, default_run_ts(day))
+            if any(day == earlier for earlier, _, _ in results):
+                finish_checks()
+            loaded = _load_day(spark, store, raw, day, default_run_ts(day), finish_checks)
             tables = _tables_after_load(store)
             pending = checks.submit(_failed_checks, tables) if tables is not None else None
             results.append((day, loaded, pending))
@@ -199,7 +215,3 @@ def store_fact(store: TableStore, fact: DataFrame) -> None:
     store.overwrite_partitions(FACT_TABLE, fact, ["date_id"])
 
 
-def daily_runs(start, end) -> list[dt.date]:
-    return date_range(start, end)
-
-

@@ -13,14 +13,15 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwatch.functions.calendar import date_range
+from shelfwatch.functions.calendar import as_date, date_range
 from shelfwatch.operators import approx as X
 from shelfwatch.operators import audits as A
 from shelfwatch.operators import dimensions as D
 from shelfwatch.operators import quality as Q
 from shelfwatch.operators import reports as R
-from shelfwatch.operators.facts import fact_incremental_replay, fact_snapshot_full, has_off_date_rows
+from shelfwatch.operators.facts import LOOKBACK_DAYS, fact_incremental_replay, fact_snapshot_full, has_off_date_rows
 from shelfwatch.operators.forecast import product_sales_forecast
 from shelfwatch.operators.staging import brand_resolution_audit, stage_products, staging_rejects
 from shelfwatch.plans.daily import (
@@ -28,7 +29,7 @@ from shelfwatch.plans.daily import (
     store_fact,
 )
 from shelfwatch.plans.warehouse import (
-    FIRST_RUN_DATE, LAST_RUN_DATE, by_run_date, materialize, replayed_fact, replayed_warehouse,
+    by_run_date, materialize, replayed_fact, replayed_warehouse, run_date_range,
     report_warehouse,
     stage_once, staged_by_run_with_legacy, staged_rows,
 )
@@ -36,7 +37,7 @@ from shelfwatch.schemas import CATEGORY_EDGES_SCHEMA, LISTING_PAGES_SCHEMA
 from shelfwatch.session import fresh_dir
 from shelfwatch.sources import pages as P
 from shelfwatch.sources.categories import CRAWL_ROOT, category_closure, category_leaves
-from shelfwatch.sources.raw import partition_by_file_date, read_legacy, read_raw, unified_raw
+from shelfwatch.sources.raw import file_date, partition_by_file_date, read_legacy, read_raw, unified_raw
 from shelfwatch.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -135,12 +136,23 @@ def weighted_avg_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.weighted_avg_price_by_category(w.fact, w.dim_date, w.dim_category)
 
 
-def revenue_on_day_job(spark: SparkSession, data_dir: str, day=LAST_RUN_DATE) -> DataFrame:
-    return R.revenue_on_day(_fact(spark, data_dir), day)
+def _fact_for_day(spark, data_dir, day):
+    """The fact from the day's lookback on, and the day (the last landed one if not given).
+
+    Earlier files can't change the day's increments, so they aren't staged.
+    """
+    raw = raw_listings(spark, data_dir)
+    day = as_date(day) if day is not None else run_date_range(raw)[1]
+    first = day - dt.timedelta(days=LOOKBACK_DAYS)
+    return replayed_fact(staged_rows(raw.where(file_date(F.col("source_file")) >= F.lit(first)))), day
 
 
-def units_on_day_job(spark: SparkSession, data_dir: str, day=LAST_RUN_DATE) -> DataFrame:
-    return R.units_on_day(_fact(spark, data_dir), day)
+def revenue_on_day_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    return R.revenue_on_day(*_fact_for_day(spark, data_dir, day))
+
+
+def units_on_day_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    return R.units_on_day(*_fact_for_day(spark, data_dir, day))
 
 
 def top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,9 +226,10 @@ def _store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, fresh_dir(spark, purpose))
 
 
-def staging_for_run_date_job(spark: SparkSession, data_dir: str, run_date=LAST_RUN_DATE) -> DataFrame:
+def staging_for_run_date_job(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
     """Replace the staging table with the run date's file as it stood at run time."""
-    return stage_run_date(_store(spark, "staging"), raw_listings(spark, data_dir), run_date)
+    raw = raw_listings(spark, data_dir)
+    return stage_run_date(_store(spark, "staging"), raw, run_date or run_date_range(raw)[1])
 
 
 def _stored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,13 +242,13 @@ def dim_product_upsert_replay_job(spark: SparkSession, data_dir: str) -> DataFra
     """Maintain dim_product by daily type-1 upserts over every run date, in order."""
     stored = _stored_runs(spark, data_dir)
     return replay_dim_product(_store(spark, "dim-product-replay"), staged_reader(stored),
-                              date_range(FIRST_RUN_DATE, LAST_RUN_DATE))
+                              date_range(*run_date_range(raw_listings(spark, data_dir))))
 
 
 def fact_load_idempotent_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run date loaded twice in a row, then one early date again: each snapshot stays once."""
     stored = _stored_runs(spark, data_dir)
-    dates = [d for day in date_range(FIRST_RUN_DATE, LAST_RUN_DATE) for d in (day, day)]
+    dates = [d for day in date_range(*run_date_range(raw_listings(spark, data_dir))) for d in (day, day)]
     dates.append(dt.date(2026, 3, 10))
     return replay_fact_loads(_store(spark, "fact-idempotent"), staged_reader(stored), dates, idempotent=True,
                              regular=not has_off_date_rows(stored))
@@ -246,7 +259,8 @@ def fact_append_rerun_job(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = _stored_runs(spark, data_dir)
     store = _store(spark, "fact-append")
     store_fact(store, fact_incremental_replay(stored))
-    return replay_fact_loads(store, staged_reader(stored), [LAST_RUN_DATE], idempotent=False)
+    return replay_fact_loads(store, staged_reader(stored),
+                             [run_date_range(raw_listings(spark, data_dir))[1]], idempotent=False)
 
 
 def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +270,7 @@ def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     keeps them, so each day's job reads its own file only.
     """
     raw = partition_by_file_date(raw_listings(spark, data_dir), fresh_dir(spark, "raw-by-date"))
-    return run_daily_range(spark, _store(spark, "daily"), raw, date_range(FIRST_RUN_DATE, LAST_RUN_DATE))
+    return run_daily_range(spark, _store(spark, "daily"), raw, date_range(*run_date_range(raw_listings(spark, data_dir))))
 
 
 def raw_listings_unified_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,8 +350,8 @@ def new_and_lost_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.new_and_lost_products(_fact(spark, data_dir))
 
 
-def fact_product_daily_job(spark: SparkSession, data_dir: str, end_date=LAST_RUN_DATE) -> DataFrame:
-    return A.fact_product_daily(_fact(spark, data_dir), end_date)
+def fact_product_daily_job(spark: SparkSession, data_dir: str, end_date=None) -> DataFrame:
+    return A.fact_product_daily(_fact(spark, data_dir), end_date or run_date_range(raw_listings(spark, data_dir))[1])
 
 
 def coverage_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,8 +383,8 @@ def approx_top_sellers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.approx_top_sellers(_fact(spark, data_dir))
 
 
-def product_sales_forecast_job(spark: SparkSession, data_dir: str, end_date=LAST_RUN_DATE) -> DataFrame:
-    return product_sales_forecast(_fact(spark, data_dir), end_date)
+def product_sales_forecast_job(spark: SparkSession, data_dir: str, end_date=None) -> DataFrame:
+    return product_sales_forecast(_fact(spark, data_dir), end_date or run_date_range(raw_listings(spark, data_dir))[1])
 
 
 # -- crawl ingest ----------------------------------------------------------------------------------

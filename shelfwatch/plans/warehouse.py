@@ -31,18 +31,18 @@ from shelfwatch.schemas import STAGING_COLUMNS
 from shelfwatch.session import fresh_dir
 from shelfwatch.sources.raw import file_date, on_time_files, unify_legacy
 
-FIRST_RUN_DATE = dt.date(2026, 3, 1)
-LAST_RUN_DATE = dt.date(2026, 4, 14)
-LEGACY_FIRST_RUN_DATE = dt.date(2026, 2, 15)
-LEGACY_LAST_RUN_DATE = dt.date(2026, 2, 28)
-
 # Raw columns kept beside the staging columns so later steps can pick run dates.
 FILE_COLUMNS = ("source_file", "landed_at")
 
 
-def staged_rows(raw: DataFrame) -> DataFrame:
+def run_date_range(rows: DataFrame) -> tuple[dt.date, dt.date]:
+    """The first and last date that the landed files of ``rows`` name."""
+    return tuple(rows.select(file_date(F.col("source_file")).alias("d")).agg(F.min("d"), F.max("d")).first())
+
+
+def staged_rows(raw: DataFrame, tasks: int | None = None) -> DataFrame:
     """Staged rows of every raw row, with the landed file name and landing time kept."""
-    return stage_products(raw, carry=FILE_COLUMNS)
+    return stage_products(raw, carry=FILE_COLUMNS, tasks=tasks)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
@@ -51,35 +51,39 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def stage_once(spark: SparkSession, raw: DataFrame) -> DataFrame:
+def stage_once(spark: SparkSession, raw: DataFrame, tasks: int | None = None) -> DataFrame:
     """Staged rows stored once under the checkpoint folder, for every later step of one job."""
-    return materialize(staged_rows(raw), fresh_dir(spark, "staging"))
+    return materialize(staged_rows(raw, tasks), fresh_dir(spark, "staging"))
 
 
-def by_run_date(staged: DataFrame, start=FIRST_RUN_DATE, end=LAST_RUN_DATE) -> DataFrame:
-    """Staged rows of every daily run in [start, end], tagged with the run date that stages them.
+def by_run_date(staged: DataFrame, start=None, end=None) -> DataFrame:
+    """Staged rows of every daily run in [start, end] (each bound optional), tagged with the run date that stages them.
 
     Late files (landed after their own date) are never staged, as in the daily job.
     """
     return on_time_files(staged, start, end)
 
 
-def staged_by_run(raw: DataFrame, start=FIRST_RUN_DATE, end=LAST_RUN_DATE) -> DataFrame:
+def staged_by_run(raw: DataFrame, start=None, end=None) -> DataFrame:
     """``by_run_date`` straight from raw rows."""
     return by_run_date(staged_rows(raw), start, end)
 
 
-def staged_by_run_with_legacy(staged: DataFrame, legacy: DataFrame, start=LEGACY_FIRST_RUN_DATE,
-                              legacy_end=LEGACY_LAST_RUN_DATE, end=LAST_RUN_DATE) -> DataFrame:
+def staged_by_run_with_legacy(staged: DataFrame, legacy: DataFrame, start=None,
+                              legacy_end=None, end=None) -> DataFrame:
     """Staged rows of a backfill: legacy files for the early run dates, current files after.
 
     Legacy rows are converted to the raw schema first, then cleaned by the
     same staging rules; a legacy file belongs to the run date its name gives.
     """
     old = unify_legacy(legacy).withColumn("run_date", file_date(F.col("source_file")))
-    old = old.where(F.col("run_date").between(F.lit(as_date(start)), F.lit(as_date(legacy_end))))
+    old = old.where(F.col("run_date").isNotNull())
+    if start is not None:
+        old = old.where(F.col("run_date") >= F.lit(as_date(start)))
+    if legacy_end is not None:
+        old = old.where(F.col("run_date") <= F.lit(as_date(legacy_end)))
     old_staged = stage_products(old, carry=FILE_COLUMNS + ("run_date",))
-    new_start = as_date(legacy_end) + dt.timedelta(days=1)
+    new_start = None if legacy_end is None else as_date(legacy_end) + dt.timedelta(days=1)
     return old_staged.unionByName(by_run_date(staged, new_start, end))
 
 
@@ -102,16 +106,16 @@ class Warehouse:
                 "dim_delivery": self.dim_delivery, "dim_date": self.dim_date, "fact": self.fact}
 
 
-def replayed_fact(staged: DataFrame, start=FIRST_RUN_DATE, end=LAST_RUN_DATE) -> DataFrame:
+def replayed_fact(staged: DataFrame, start=None, end=None) -> DataFrame:
     """The fact table after the daily incremental load of every run date in [start, end]."""
     return fact_incremental_replay(by_run_date(staged, start, end))
 
 
-def replayed_warehouse(spark: SparkSession, staged: DataFrame, start=FIRST_RUN_DATE,
-                       end=LAST_RUN_DATE) -> Warehouse:
+def replayed_warehouse(spark: SparkSession, staged: DataFrame, start=None,
+                       end=None) -> Warehouse:
     """All tables as running the daily job for every date in [start, end] from empty tables leaves them."""
     runs = by_run_date(staged, start, end)
-    last = runs.where(F.col("run_date") == F.lit(as_date(end))).select(*STAGING_COLUMNS)
+    last = runs.where(F.col("run_date") == F.lit(as_date(end) if end is not None else run_date_range(staged)[1])).select(*STAGING_COLUMNS)
     return Warehouse(
         staging=last,
         dim_product=D.replayed_dim_product(runs),
@@ -138,7 +142,7 @@ def full_warehouse(spark: SparkSession, staged: DataFrame, run_ts=D.DEFAULT_RUN_
     )
 
 
-def report_warehouse(spark: SparkSession, staged: DataFrame, start=FIRST_RUN_DATE, end=LAST_RUN_DATE,
+def report_warehouse(spark: SparkSession, staged: DataFrame, start=None, end=None,
                      run_ts=D.DEFAULT_RUN_TS) -> Warehouse:
     """What dashboard reports read: the fact the daily loads leave, and dimensions over every staged row."""
     full = full_warehouse(spark, staged, run_ts)

@@ -14,22 +14,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the plan yields fewer tasks than the cluster can run.
-
-    A Parquet file splits only at row-group boundaries, so one large row group
-    is one task, and the per-row cleaning after the scan would run on a single
-    core. A many-file input already has enough tasks and is left as it is, so
-    no shuffle is added at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """Scan raw listing files under the fixed 51-column schema, matched by name.
 
@@ -78,13 +62,8 @@ def partition_by_file_date(raw: DataFrame, path: str) -> DataFrame:
 
 
 def with_file_date(df: DataFrame, name: str = "run_date") -> DataFrame:
-    """Add the date each row's file names, parsed once per distinct file rather than once per row.
-
-    The distinct file names are a per-task partial aggregate (one row per file
-    and task); joining them back lets AQE broadcast the small side at run time.
-    """
-    files = df.select("source_file").distinct().withColumn(name, file_date(F.col("source_file")))
-    return df.join(files, "source_file", "left")
+    """Add the date each row's file names, as a plain projection."""
+    return df.withColumn(name, file_date(F.col("source_file")))
 
 
 def on_time_files(raw: DataFrame, start=None, end=None) -> DataFrame:

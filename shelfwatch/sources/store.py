@@ -99,6 +99,14 @@ class TableStore:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
 
+    def empty_partition(self, name: str, column: str, value, schema: T.StructType) -> None:
+        """Leave one partition without rows, if the table has it."""
+        folder = f"{self.path(name)}/{column}={value}"
+        if self._exists(folder):
+            rest = T.StructType([f for f in schema.fields if f.name != column])
+            (self.spark.createDataFrame([], rest).write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .parquet(folder))
+
     def read_partitioned(self, name: str, schema: T.StructType) -> DataFrame:
         """A partitioned table, or an empty frame of ``schema`` when nothing was written yet."""
         if not self._exists(self.path(name)):
