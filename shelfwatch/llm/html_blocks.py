@@ -125,9 +125,14 @@ def leaf_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     return blocks
 
 
+# Fixed vectors of signs that words hash to. A block's first words tell its kind; all of its text is kept.
+FIRST_WORDS = 12
+_WORD_SIGNS = np.random.default_rng(3).choice(np.array([-1.0, 1.0], np.float32), (4096, WORD_SIZE))
+
+
 @lru_cache(100_000)
 def _hashed(name: str, size: int) -> np.ndarray:
-    """A fixed vector of signs for a name."""
+    """A fixed vector of signs for a name on a tag path."""
     return np.random.default_rng(zlib.crc32(name.encode())).choice(np.array([-1.0, 1.0], np.float32), size)
 
 
@@ -140,9 +145,10 @@ def _path_vector(names: tuple[str, ...]) -> np.ndarray:
 def _vectors(blocks) -> np.ndarray:
     out = np.zeros((len(blocks), FEATURES), np.float32)
     for row, (names, text, linked) in zip(out, blocks):
-        words = text.split(" ", 12)[:12]
+        words = text[:200].lower().split(" ")[:FIRST_WORDS]
         row[:TAG_SIZE] = _path_vector(names)
-        row[TAG_SIZE:-4] = sum(_hashed(w.lower(), WORD_SIZE) for w in words) / (4 * np.sqrt(len(words)))
+        signs = _WORD_SIGNS[[zlib.crc32(w.encode()) % len(_WORD_SIGNS) for w in words]]
+        row[TAG_SIZE:-4] = signs.sum(axis=0) / (4 * np.sqrt(len(words)))
         row[-4:] = np.log1p(len(text)) / 5, linked / (len(text) + 1), text[-1] in ".!?", 1
     return out
 
