@@ -29,8 +29,9 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
               "!": "i", "|": "l", "+": "t"}
 
 # A look-alike before a letter within a word, a letter three times in a row, or letters set apart.
-DISGUISED = re.compile(r"[^\W\d_]*[0134579@$!|+8]+[^\W\d_][\w@$!|+]*"
-                       r"|[^\W\d_]*([^\W\d_])\1\1\w*"
+# The first two are tried only where a word begins, and letters once read are not given back.
+DISGUISED = re.compile(r"(?<![^\W_])[^\W\d_]*+[0134579@$!|+8]++[^\W\d_][\w@$!|+]*"
+                       r"|(?<![^\W_])(?=[^\W_])[^\W\d_]*?([^\W\d_])\1\1\w*"
                        r"|(?<!\w)[^\W_](?:[ .\-_*][^\W_](?!\w)){3,}")
 SEPARATORS = set(" .-_*")
 
