@@ -21,6 +21,8 @@ BITS = 18
 CHAR_RUNS = (3, 5)
 SAMPLE_ROWS = 3000
 PASSES = 60
+# Texts whose features are weighed at a time while fitting, which bounds the memory beside the features themselves.
+BLOCK_TEXTS = 300
 
 
 def _buckets(x: np.ndarray, salt: int) -> np.ndarray:
@@ -69,16 +71,19 @@ class NgramModel:
 
 
 def _sparse(texts: list[str], keep_case: bool):
-    """Row, feature and value of every distinct feature of each text."""
-    rows, ids, values = [], [], []
-    for i, text in enumerate(texts):
-        data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-        groups = [x for x, _ in _features(data, np.array([0, len(data)]), keep_case)]
-        found, n = np.unique(np.concatenate(groups), return_counts=True)
-        rows.append(np.full(len(found), i, np.int32))
-        ids.append(found)
-        values.append((n / np.sqrt(max(1, n.sum()))).astype(np.float32))
-    return np.concatenate(rows), np.concatenate(ids), np.concatenate(values)
+    """Distinct features of the texts, block by block: each text's number of features, their ids and values."""
+    blocks = []
+    for first in range(0, len(texts), BLOCK_TEXTS):
+        sizes, ids, values = [], [], []
+        for text in texts[first:first + BLOCK_TEXTS]:
+            data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+            groups = [x for x, _ in _features(data, np.array([0, len(data)]), keep_case)]
+            found, n = np.unique(np.concatenate(groups), return_counts=True)
+            sizes.append(len(found))
+            ids.append(found)
+            values.append((n / np.sqrt(max(1, n.sum()))).astype(np.float32))
+        blocks.append((np.array(sizes), np.concatenate(ids), np.concatenate(values)))
+    return blocks
 
 
 def fit(texts: list[str], labels: list[int], keep_case: bool = False, passes: int = PASSES) -> NgramModel:
@@ -93,17 +98,21 @@ def fit(texts: list[str], labels: list[int], keep_case: bool = False, passes: in
         rate = (y.sum() + 1) / (len(y) + 2)
         model.shift = float(np.log(rate / (1 - rate)))
         return model
-    rows, ids, values = _sparse(texts, keep_case)
+    blocks = _sparse(texts, keep_case)
     n, fitted = len(y), np.arange(len(y)) % 5 != 4
     weight = np.where(y == 1, 0.5 / max(1, y[fitted].sum()), 0.5 / max(1, (1 - y[fitted]).sum())) * fitted
     w, b, squares, b_squares = np.zeros(1 << BITS), 0.0, np.full(1 << BITS, 1e-12), 1e-12
 
     def scores():
-        return np.bincount(rows, w[ids] * values, n) + b
+        return b + np.concatenate([np.bincount(np.repeat(np.arange(len(sizes)), sizes), w[ids] * values, len(sizes))
+                                   for sizes, ids, values in blocks])
 
     for _ in range(passes):
         error = weight * (1 / (1 + np.exp(-np.clip(scores(), -30, 30))) - y)
-        slope = np.bincount(ids, error[rows] * values, 1 << BITS) + 1e-7 * w
+        slope = 1e-7 * w
+        for i, (sizes, ids, values) in enumerate(blocks):
+            part = error[i * BLOCK_TEXTS:i * BLOCK_TEXTS + len(sizes)]
+            slope += np.bincount(ids, np.repeat(part, sizes) * values, 1 << BITS)
         squares += slope**2
         w -= 0.1 * slope / np.sqrt(squares)
         b_squares += error.sum()**2
