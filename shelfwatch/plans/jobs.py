@@ -315,7 +315,8 @@ def run_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- audits ----------------------------------------------------------------------------------------
 
 def staging_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging_rejects(raw_listings(spark, data_dir))
+    """Rows that staging drops, written to a quarantine table with their reason; returns the table read back."""
+    return _store(spark, "quarantine").replace("staging_rejects", staging_rejects(raw_listings(spark, data_dir)))
 
 
 def brand_resolution_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,14 +80,17 @@ class TableStore:
         return self.spark.read.parquet(folder)
 
     def upsert(self, name: str, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Type-1 merge: keys in ``updates`` are overwritten, new keys inserted, absent keys kept."""
+        """Type-1 merge: keys in ``updates`` are overwritten, new keys inserted, absent keys kept.
+
+        The stored rows take the columns of ``updates`` first (see ``sync_columns``), so a changed model loads.
+        """
         keys = list(keys)
         if self.current_path(name) is None:
             return self.replace(name, updates)
-        current = self.read(name)
+        current = sync_columns(self.read(name), updates.schema)
         incoming = updates.select(*keys).distinct()
         kept = current.join(incoming, on=_null_safe(current, incoming, keys), how="left_anti")
-        return self.replace(name, kept.unionByName(updates, allowMissingColumns=True))
+        return self.replace(name, kept.unionByName(updates))
 
     # -- partitioned append-only tables --------------------------------------
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
