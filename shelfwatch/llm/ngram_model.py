@@ -9,9 +9,12 @@ kept or ignored.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -126,11 +129,13 @@ def fit(texts: list[str], labels: list[int], keep_case: bool = False, passes: in
     return NgramModel(w.astype(np.float32), float(b), float(max(a, 0.1)), float(c), keep_case)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int = SAMPLE_ROWS):
-    """At most ``rows`` labelled texts, half of each label where there are enough, as two lists.
+def learn_from_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Callable[[list[str], list[int]], object],
+                      rows: int = SAMPLE_ROWS):
+    """What ``learn`` makes of at most ``rows`` labelled texts, half of each label where there are enough.
 
     The ids are drawn from the labels by a fixed hash. That list has a known
     bound, so it is broadcast and one scan of the documents finds the texts.
+    One task learns from them, so only the model reaches the driver.
     """
     drawn = None
     for value in (0, 1):
@@ -138,9 +143,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int =
                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2))
         drawn = part if drawn is None else drawn.unionByName(part)
     found = (docs.select("doc_id", "text").where(F.col("text").isNotNull())
-             .join(F.broadcast(drawn), "doc_id").select("doc_id", "text", "_label").toPandas()
-             .sort_values(["_label", "doc_id"]))
-    return found["text"].tolist(), found["_label"].tolist()
+             .join(F.broadcast(drawn), "doc_id").select("doc_id", "text", "_label"))
+
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [b for b in batches if b.num_rows]
+        if parts:
+            sample = pa.Table.from_batches(parts).sort_by([("_label", "ascending"), ("doc_id", "ascending")])
+            model = learn(sample["text"].to_pylist(), sample["_label"].to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    models = found.repartition(1).mapInArrow(fit_all, "model binary").collect()
+    return pickle.loads(models[0]["model"]) if models else learn([], [])
 
 
 def fold(doc_id: Column, folds: int) -> Column:

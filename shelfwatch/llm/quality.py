@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfwatch.llm.batches import IS_SPACE, longs, mix, ngram_hashes, span_hashes, text_slices, word_spans
-from shelfwatch.llm.ngram_model import SAMPLE_ROWS, NgramModel, fit, labelled_sample
+from shelfwatch.llm.ngram_model import SAMPLE_ROWS, NgramModel, fit, learn_from_sample
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -73,7 +73,7 @@ def text_counts(data: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> NgramModel:
     """A model of ``labels.quality``, fitted on at most ``rows`` labelled texts."""
-    return fit(*labelled_sample(docs, labels, "quality", rows), keep_case=True)
+    return learn_from_sample(docs, labels, "quality", lambda texts, good: fit(texts, good, keep_case=True), rows)
 
 
 def _verdicts(data: np.ndarray, starts: np.ndarray, model: NgramModel, keep_probability: float):

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfwatch.llm.batches import text_slices
-from shelfwatch.llm.ngram_model import SAMPLE_ROWS, NgramModel, fit, labelled_sample
+from shelfwatch.llm.ngram_model import SAMPLE_ROWS, NgramModel, fit, learn_from_sample
 
 TOXIC_PROBABILITY = 0.7
 
@@ -113,9 +113,13 @@ class ToxicityModel:
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Learn plain writing and toxicity from at most ``rows`` texts with a ``toxic`` label."""
-    texts, toxic = labelled_sample(docs, labels, "toxic", rows)
-    restorer = Restorer.learn(texts)
-    return ToxicityModel(restorer, fit([restorer.restore(t) for t in texts], toxic))
+    def learn(texts: list[str], toxic: list[int]) -> ToxicityModel:
+        restorer = Restorer.learn(texts)
+        model = ToxicityModel(restorer, fit([restorer.restore(t) for t in texts], toxic))
+        restorer._cache.clear()
+        return model
+
+    return learn_from_sample(docs, labels, "toxic", learn, rows)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, toxic_probability: float = TOXIC_PROBABILITY) -> DataFrame:
