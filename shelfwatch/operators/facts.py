@@ -284,29 +284,33 @@ def load_fact_day(store: TableStore, staged_day: DataFrame, run_date, idempotent
     return {"fact_rows": int(metrics["fact_rows"] or 0), "units": int(metrics["units"] or 0)}
 
 
-def load_fact_file(store: TableStore, staged: DataFrame, run_date, load_key: str, table: str = FACT_TABLE,
-                   lookback_days: int = LOOKBACK_DAYS, load_hour: int = LOAD_HOUR) -> list:
-    """Load one landed file's staged rows as ``run_date``'s batch; safe to repeat for the same file.
-
-    The table is partitioned by ``date_id`` and ``load_key`` (the file), so a
-    repeated load of the file replaces exactly its own rows, and the lookup
-    never sees them. History is read from the last ``lookback_days`` days only.
-    Returns the date ids the file's rows landed in, observed during the write.
+def load_fact_file(store: TableStore, staged: DataFrame, run_date, load_key: str, part: int = 0,
+                   table: str = FACT_TABLE, lookback_days: int = LOOKBACK_DAYS, load_hour: int = LOAD_HOUR) -> list:
+    """Load one landed file's staged rows as ``run_date``'s batch; safe to repeat for the same file and part.
+
+    The table is partitioned by ``date_id``, ``load_key`` (the file) and
+    ``part``, so a repeated load replaces exactly its own rows, and the lookup
+    never sees rows of the same file. Where a file lands in several parts, a
+    later one adds the snapshots that the others lack. History is read from the
+    last ``lookback_days`` days only. Returns the date ids the file's rows landed in, observed during the write.
     """
     day = as_date(run_date)
     floor = day - dt.timedelta(days=lookback_days)
-    schema = T.StructType(FACT_SCHEMA.fields + [T.StructField("load_key", T.StringType())])
-    history = (store.read_partitioned(table, schema)
+    schema = T.StructType(FACT_SCHEMA.fields + [T.StructField("load_key", T.StringType()),
+                                                T.StructField("part", T.LongType())])
+    stored = store.read_partitioned(table, schema)
+    others = stored.where((F.col("load_key") == load_key) & (F.col("part") != part)).select("snapshot_id")
+    history = (stored
                .where((F.col("date_id") >= int(floor.strftime("%Y%m%d")))
                       & (F.to_date("extracted_at") >= F.lit(floor)) & (F.col("load_key") != load_key)))
-    batch = daily_batch(staged, day, load_hour)
-    obs = Observation(f"file_load_{abs(hash((load_key, day)))}")
+    batch = daily_batch(staged, day, load_hour).join(others, "snapshot_id", "left_anti")
+    obs = Observation(f"file_load_{abs(hash((load_key, part)))}")
     out = (previous_counter_asof(batch, history)
            .withColumn("estimated_sold_increment", counter_delta(F.col("quantity_sold"), F.col("_prev")).cast("int"))
-           .select(*FACT_COLUMNS, F.lit(load_key).alias("load_key"))
+           .select(*FACT_COLUMNS, F.lit(load_key).alias("load_key"), F.lit(part).cast("long").alias("part"))
            .observe(obs, F.collect_set("date_id").alias("date_ids"),
                     F.count(F.when(F.col("date_id").isNull(), 1)).alias("undated")))
-    store.overwrite_partitions(table, out, ["date_id", "load_key"])
+    store.overwrite_partitions(table, out, ["date_id", "load_key", "part"])
     metrics = obs.get
     return list(metrics["date_ids"] or []) + ([None] if metrics["undated"] else [])
 

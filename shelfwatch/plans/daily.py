@@ -3,7 +3,8 @@
 Each step is idempotent, so rerunning a date, or restarting after a stop in
 the middle of a run, leaves the same tables:
 
-* staging is replaced by a new committed version;
+* staging is replaced by a new committed version, and the rows it drops
+  become the run date's partition of a quarantine table;
 * the five data-driven dimensions are type-1 upserts of the day's reduced
   batch (re-applying the same batch changes nothing);
 * the calendar is written once;
@@ -26,12 +27,13 @@ from shelfwatch.functions.calendar import as_date, date_range
 from shelfwatch.operators import dimensions as D
 from shelfwatch.operators.facts import FACT_TABLE, LOAD_HOUR, load_fact_day, read_fact
 from shelfwatch.operators.quality import DataQualityError, evaluate_checks
-from shelfwatch.operators.staging import stage_products
+from shelfwatch.operators.staging import stage_products, staging_rejects
 from shelfwatch.schemas import DELIVERY_ATTRIBUTES, FACT_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
 from shelfwatch.sources.raw import select_run_date_file
 from shelfwatch.sources.store import TableStore
 
 STAGING_TABLE = "staging"
+REJECTS_TABLE = "staging_rejects"
 DIMENSION_KEYS = {
     "dim_product": ["product_id"],
     "dim_seller": ["seller_id"],
@@ -72,6 +74,12 @@ def stage_run_date_counted(store: TableStore, raw: DataFrame, run_date) -> tuple
     return table, {k: int(v or 0) for k, v in obs.get.items()}
 
 
+def store_rejects(store: TableStore, raw: DataFrame, run_date) -> None:
+    """Keep the rows that staging drops from the run date's file, with their reason, as that date's partition."""
+    day = as_date(run_date)
+    store.replace_partition(REJECTS_TABLE, "run_date", day, staging_rejects(select_run_date_file(raw, day)))
+
+
 def upsert_dimension(store: TableStore, name: str, staging: DataFrame, run_ts) -> DataFrame:
     """Reduce the day's staging to one row per key and merge it into the stored dimension."""
     batch = DIMENSION_BUILDERS[name](staging, run_ts)
@@ -103,7 +111,10 @@ def _load_day(spark: SparkSession, store: TableStore, raw: DataFrame, day: dt.da
 
     ``before_rewrite`` is called before fact partitions of other days are written.
     """
-    staging, counts = stage_run_date_counted(store, raw, day)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        rejects = pool.submit(store_rejects, store, raw, day)
+        staging, counts = stage_run_date_counted(store, raw, day)
+        rejects.result()
     if store.current_path("dim_date") is None:
         store.replace("dim_date", D.dim_date(spark, run_ts=run_ts))
     if counts["rows"] == 0:

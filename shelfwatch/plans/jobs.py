@@ -29,9 +29,8 @@ from shelfwatch.plans.daily import (
     store_fact,
 )
 from shelfwatch.plans.warehouse import (
-    by_run_date, materialize, replayed_fact, replayed_warehouse, run_date_range,
-    report_warehouse,
-    stage_once, staged_by_run_with_legacy, staged_rows,
+    by_run_date, replayed_fact, replayed_warehouse, run_date_range, staged_by_run_with_legacy, staged_rows,
+    stored_warehouse,
 )
 from shelfwatch.schemas import CATEGORY_EDGES_SCHEMA, LISTING_PAGES_SCHEMA
 from shelfwatch.session import fresh_dir
@@ -47,9 +46,14 @@ def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, f"{data_dir.rstrip('/')}/raw_listings.parquet")
 
 
+def _warehouse(spark, data_dir):
+    """The stored tables that reports read."""
+    return stored_warehouse(spark, f"{data_dir.rstrip('/')}/raw_listings.parquet")
+
+
 def _staged(spark, data_dir):
-    """Staged rows of every raw row, stored once for the job's later steps."""
-    return stage_once(spark, raw_listings(spark, data_dir))
+    """Staged rows of every raw row, stored."""
+    return _warehouse(spark, data_dir).staging
 
 
 def _staged_direct(spark, data_dir):
@@ -57,12 +61,9 @@ def _staged_direct(spark, data_dir):
     return staged_rows(raw_listings(spark, data_dir))
 
 
-def _warehouse(spark, data_dir):
-    return report_warehouse(spark, _staged(spark, data_dir))
-
-
 def _fact(spark, data_dir):
-    return replayed_fact(_staged(spark, data_dir))
+    """The stored fact that the daily loads leave."""
+    return _warehouse(spark, data_dir).fact
 
 
 # -- staging and dimensions (first build over all staged days) ----------------------------------
@@ -105,8 +106,8 @@ def fact_snapshot_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_snapshot_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact as daily incremental loads over the run dates leave it (one-pass replay)."""
-    return _fact(spark, data_dir)
+    """Every run date's rows appended to the stored fact, in date order, after a look at 30 days of it."""
+    return _append_days(spark, _stored_runs(spark, data_dir), "fact-daily")
 
 
 # -- reports over the fact the daily loads leave ------------------------------------------------
@@ -234,8 +235,13 @@ def staging_for_run_date_job(spark: SparkSession, data_dir: str, run_date=None)
 
 def _stored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows of every run date, stored once partitioned by run date."""
-    runs = by_run_date(stage_once(spark, raw_listings(spark, data_dir)))
-    return stage_runs_once(runs, fresh_dir(spark, "staged-runs"))
+    return stage_runs_once(by_run_date(_staged(spark, data_dir)), fresh_dir(spark, "staged-runs"))
+
+
+def _append_days(spark: SparkSession, stored_runs: DataFrame, purpose: str) -> DataFrame:
+    """The fact after appending each run date's staged rows to an empty table, in date order."""
+    dates = [r[0] for r in stored_runs.select("run_date").distinct().orderBy("run_date").collect()]
+    return replay_fact_loads(_store(spark, purpose), staged_reader(stored_runs), dates, idempotent=False)
 
 
 def dim_product_upsert_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,17 +289,16 @@ def backfill_legacy_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy days loaded into the fact before the current days, in date order."""
     raw = raw_listings(spark, data_dir)
     legacy = read_legacy(spark, f"{data_dir.rstrip('/')}/legacy_listings.parquet")
-    return fact_incremental_replay(staged_by_run_with_legacy(stage_once(spark, raw), legacy))
+    last_legacy = run_date_range(raw)[0] - dt.timedelta(days=1)
+    runs = staged_by_run_with_legacy(_staged(spark, data_dir), legacy, legacy_end=last_legacy)
+    return _append_days(spark, stage_runs_once(runs, fresh_dir(spark, "staged-backfill")), "fact-backfill")
 
 
 # -- quality checks on the warehouse the daily runs leave ----------------------------------------
 
 def _check_tables(spark, data_dir) -> dict:
-    """The warehouse the daily runs leave, with the fact stored first: checks run on stored
-    tables, and several rules read the fact."""
-    tables = replayed_warehouse(spark, _staged(spark, data_dir)).tables()
-    tables["fact"] = materialize(tables["fact"], fresh_dir(spark, "fact"))
-    return tables
+    """The warehouse the daily runs leave, with the stored fact, which several rules read."""
+    return replayed_warehouse(spark, _staged(spark, data_dir)).tables() | {"fact": _fact(spark, data_dir)}
 
 
 def check_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,13 +362,13 @@ def fact_product_daily_job(spark: SparkSession, data_dir: str, end_date=None) ->
 
 def coverage_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     w = replayed_warehouse(spark, _staged(spark, data_dir))
-    return A.coverage_rate(R.observed_products(w.fact), w.dim_product)
+    return A.coverage_rate(R.observed_products(_fact(spark, data_dir)), w.dim_product)
 
 
 def daily_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = replayed_warehouse(spark, _staged(spark, data_dir))
-    coverage = A.coverage_rate(R.observed_products(w.fact), w.dim_product)
-    return A.daily_alerts(coverage, R.daily_sales(w.fact, w.dim_date))
+    w, fact = replayed_warehouse(spark, _staged(spark, data_dir)), _fact(spark, data_dir)
+    coverage = A.coverage_rate(R.observed_products(fact), w.dim_product)
+    return A.daily_alerts(coverage, R.daily_sales(fact, w.dim_date))
 
 
 def category_sales_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:

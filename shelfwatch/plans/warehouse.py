@@ -9,9 +9,8 @@ warehouse after the daily runs" without running one job per day. The
 day-by-day job itself is ``shelfwatch.plans.daily.run_daily``; tests check that
 both agree.
 
-Staging is computed once per job and stored (``stage_once``), like the
-staging table every model reads, so dimensions and facts never re-run the
-cleaning expressions.
+Reports read ``stored_warehouse``: staging, dimensions and the fact are each
+computed once and stored, so a report costs no more than its own query.
 """
 
 from __future__ import annotations
@@ -27,9 +26,10 @@ from shelfwatch.functions.calendar import as_date
 from shelfwatch.operators import dimensions as D
 from shelfwatch.operators.facts import fact_incremental_replay, fact_snapshot_full
 from shelfwatch.operators.staging import stage_products
-from shelfwatch.schemas import STAGING_COLUMNS
+from shelfwatch.schemas import FACT_COLUMNS, FACT_SCHEMA, STAGING_COLUMNS
 from shelfwatch.session import fresh_dir
-from shelfwatch.sources.raw import file_date, on_time_files, unify_legacy
+from shelfwatch.sources.raw import file_date, on_time_files, read_raw, unify_legacy
+from shelfwatch.sources.store import TableStore
 
 # Raw columns kept beside the staging columns so later steps can pick run dates.
 FILE_COLUMNS = ("source_file", "landed_at")
@@ -150,6 +150,63 @@ def report_warehouse(spark: SparkSession, staged: DataFrame, start=None, end=Non
     return full
 
 
+def _stored_dimension(build):
+    """A dimension over every staged row, as a property of ``StoredWarehouse``."""
+    return property(lambda self: self._stored(build.__name__, lambda: build(self.staging)), doc=build.__doc__)
+
+
+class StoredWarehouse:
+    """The tables of ``report_warehouse``, each built and stored when it is first asked for."""
+
+    def __init__(self, spark: SparkSession, raw_path: str):
+        self.spark = spark
+        self.raw_path = raw_path
+        self.store = TableStore(spark, fresh_dir(spark, "warehouse"))
+
+    def _stored(self, name: str, build, schema=None, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        if self.store.current_path(name) is None:
+            self.store.replace(name, build(), partition_by)
+        return self.store.read(name, schema)
+
+    @property
+    def staging(self) -> DataFrame:
+        """Staged rows of every landed file, with the file's name and landing time."""
+        return self._stored("staging", lambda: staged_rows(read_raw(self.spark, self.raw_path)))
+
+    @property
+    def fact(self) -> DataFrame:
+        """The fact that the daily loads leave, partitioned by date."""
+        return self._stored("fact", lambda: replayed_fact(self.staging).hint("rebalance", "date_id"), FACT_SCHEMA,
+                            ("date_id",)).select(*FACT_COLUMNS)
+
+    @property
+    def dim_date(self) -> DataFrame:
+        """The calendar, which no data goes into."""
+        return D.dim_date(self.spark, run_ts=D.DEFAULT_RUN_TS)
+
+    dim_product = _stored_dimension(D.dim_product)
+    dim_seller = _stored_dimension(D.dim_seller)
+    dim_brand = _stored_dimension(D.dim_brand)
+    dim_category = _stored_dimension(D.dim_category)
+    dim_delivery = _stored_dimension(D.dim_delivery)
+
+
+_warehouses: dict[tuple, StoredWarehouse] = {}
+
+
+def stored_warehouse(spark: SparkSession, raw_path: str) -> StoredWarehouse:
+    """The stored tables over the raw files at ``raw_path``.
+
+    Reports of one session share them for as long as the files stay the same;
+    a new or changed file starts new tables.
+    """
+    files = TableStore(spark, raw_path).listing(raw_path)
+    key = (spark.sparkContext.applicationId, raw_path, files)
+    if key not in _warehouses:
+        _warehouses[key] = StoredWarehouse(spark, raw_path)
+    return _warehouses[key]
+
+
 def write_warehouse(w: Warehouse, out_dir: str, skip: tuple[str, ...] = (), parallelism: int = 4) -> dict[str, str]:
     """Store the tables of a warehouse state as Parquet under ``out_dir``; the fact by date id.
 

@@ -44,6 +44,11 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def listing(self, path: str) -> tuple:
+        """Name, size and modification time of each file at ``path``: it changes when files do."""
+        p, fs = self._fs_path(path)
+        return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(p)))
+
     # -- versioned whole tables ----------------------------------------------
     def _versions(self, name: str) -> list[int]:
         out = []
@@ -71,12 +76,12 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(folder)
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Create or fully replace a table with ``df``; returns the table read back."""
         versions = self._versions(name)
         nxt = (versions[-1] + 1) if versions else 1
         folder = f"{self.path(name)}/v{nxt:06d}"
-        df.write.mode("errorifexists").parquet(folder)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
         return self.spark.read.parquet(folder)
 
     def upsert(self, name: str, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -102,13 +107,16 @@ class TableStore:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
 
+    def replace_partition(self, name: str, column: str, value, df: DataFrame) -> None:
+        """Make ``df``, which lacks ``column``, all that one partition holds, also when it has no rows."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .parquet(f"{self.path(name)}/{column}={value}"))
+
     def empty_partition(self, name: str, column: str, value, schema: T.StructType) -> None:
         """Leave one partition without rows, if the table has it."""
-        folder = f"{self.path(name)}/{column}={value}"
-        if self._exists(folder):
+        if self._exists(f"{self.path(name)}/{column}={value}"):
             rest = T.StructType([f for f in schema.fields if f.name != column])
-            (self.spark.createDataFrame([], rest).write.mode("overwrite").option("partitionOverwriteMode", "static")
-             .parquet(folder))
+            self.replace_partition(name, column, value, self.spark.createDataFrame([], rest))
 
     def read_partitioned(self, name: str, schema: T.StructType) -> DataFrame:
         """A partitioned table, or an empty frame of ``schema`` when nothing was written yet."""
