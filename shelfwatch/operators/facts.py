@@ -243,9 +243,14 @@ def load_fact_day(store: TableStore, staged_day: DataFrame, run_date, idempotent
     if idempotent:
         # a rerun must not see its own earlier output
         history = history.where((F.col("date_id") != run_id) & (F.col("loaded_at") != F.lit(loaded_at)))
-    if regular:
-        history = history.where(F.col("date_id") <= run_id)
     batch = daily_batch(staged_day, day, load_hour)
+    foreign = []
+    if idempotent and not regular:
+        foreign = [r[0] for r in batch.where(F.col("date_id").isNull() | (F.col("date_id") != run_id))
+                   .select("date_id").distinct().collect()]
+    if idempotent or regular:
+        # reloading an old date reads nothing stored after its rows
+        history = history.where(F.col("date_id") <= max([run_id, *(f for f in foreign if f is not None)]))
     obs = Observation(f"fact_load_{run_id}")
     out = (previous_counter_asof(batch, history)
            .withColumn("estimated_sold_increment", counter_delta(F.col("quantity_sold"), F.col("_prev")).cast("int"))
@@ -253,10 +258,6 @@ def load_fact_day(store: TableStore, staged_day: DataFrame, run_date, idempotent
            .observe(obs, F.count(F.lit(1)).alias("fact_rows"),
                     F.count(F.when(F.col("date_id") == run_id, 1)).alias("own_rows"),
                     F.coalesce(F.sum("estimated_sold_increment"), F.lit(0)).cast("bigint").alias("units")))
-    foreign = []
-    if idempotent and not regular:
-        foreign = [r[0] for r in batch.where(F.col("date_id").isNull() | (F.col("date_id") != run_id))
-                   .select("date_id").distinct().collect()]
     if not idempotent:
         store.append(FACT_TABLE, out, ["date_id"])
     elif not foreign:

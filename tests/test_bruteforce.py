@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from shelfwatch.plans import jobs as J
+from shelfwatch.plans.warehouse import report_warehouse, stage_once, stored_warehouse
 from shelfwatch.schemas import RAW_COLUMNS, STAGING_COLUMNS
 
 
@@ -22,6 +23,12 @@ def fact(spark, sf001):
     return J.fact_snapshot_incremental_job(spark, sf001).toPandas()
 
 
+def test_daily_appends_equal_the_stored_fact(spark, sf001, fact):
+    stored = stored_warehouse(spark, f"{sf001}/raw_listings.parquet").fact.toPandas()
+    key = ["snapshot_id"]
+    pd.testing.assert_frame_equal(fact.sort_values(key, ignore_index=True), stored.sort_values(key, ignore_index=True))
+
+
 def test_approx_observed_within_two_percent(spark, sf001, fact):
     exact = fact.assign(d=fact.extracted_at.dt.date).groupby("d").product_id.nunique()
     for r in J.approx_observed_products_job(spark, sf001).collect():
@@ -95,7 +102,7 @@ def test_unified_raw_keeps_current_rows(spark, sf001):
 
 def test_category_rollup_brute_force(spark, sf001, data_root):
     closure = J.category_closure_job(spark, sf001).toPandas()
-    w = J.report_warehouse(spark, J.stage_once(spark, J.raw_listings(spark, sf001)))
+    w = report_warehouse(spark, stage_once(spark, J.raw_listings(spark, sf001)))
     rows = (w.fact.join(w.dim_category, "category_id").select("primary_category_path", "estimated_sold_increment",
                                                               "price").toPandas())
     rows["leaf"] = pd.to_numeric(rows.primary_category_path.str.split("/").str[-1], errors="coerce")

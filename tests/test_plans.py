@@ -8,8 +8,9 @@ def _plan(df) -> str:
 
 
 def test_fact_replay_plan_is_jvm_only(spark, sf001):
-    from shelfwatch.plans.jobs import fact_snapshot_incremental_job
-    plan = _plan(fact_snapshot_incremental_job(spark, sf001))
+    from shelfwatch.plans.jobs import raw_listings
+    from shelfwatch.plans.warehouse import replayed_fact, staged_rows
+    plan = _plan(replayed_fact(staged_rows(raw_listings(spark, sf001))))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct",
                  "BroadcastNestedLoopJoin"):
         assert node not in plan
@@ -29,13 +30,19 @@ def test_run_date_filter_reaches_scan(spark, sf001):
     assert read_raw  # the raw reader is the same scan with a fixed schema
 
 
-def test_history_read_is_pruned(spark, scratch):
+def test_reload_reads_only_its_lookback(spark, scratch):
     import datetime as dt
     from rows import staged_frame, staged_row
-    from shelfwatch.operators.facts import FACT_TABLE, load_fact_day
+    from shelfwatch.operators.facts import FACT_TABLE, load_fact_day, read_fact
     from shelfwatch.sources.store import TableStore
     store = TableStore(spark, scratch)
-    for day in (dt.date(2024, 1, 1), dt.date(2024, 3, 1)):
-        load_fact_day(store, staged_frame(spark, [staged_row(1, day, 10, 1)]), day)
-    fact = spark.read.parquet(store.path(FACT_TABLE)).where("date_id >= 20240201")
-    assert "PartitionFilters: [isnotnull(date_id" in _plan(fact) or "date_id#" in _plan(fact)
+    for month in (1, 3, 4, 6):
+        day = dt.date(2024, month, 1)
+        load_fact_day(store, staged_frame(spark, [staged_row(1, day, 10, month)]), day)
+    for date_id in (20240101, 20240601):  # files that fail when they are read
+        spark.createDataFrame([("made-up text",)], "value string").write.mode("append").option(
+            "compression", "none").text(f"{store.path(FACT_TABLE)}/date_id={date_id}")
+    day = dt.date(2024, 3, 31)
+    load_fact_day(store, staged_frame(spark, [staged_row(1, day, 10, 9)]), day)
+    found = read_fact(store).where("date_id = 20240331").collect()
+    assert [r["estimated_sold_increment"] for r in found] == [6]
