@@ -10,7 +10,8 @@ fixed size marks the buckets that may hold two texts; the others are dropped. Wi
 is the text before them, read backwards. Two windows are equal when the cover
 positions they chose have equal ranks to the window's end and to its start; no
 longer comparison is needed. Buckets are read one after another, which bounds
-memory.
+memory. Where very many texts share the bytes at a cover position, such as a
+separator line, each of its windows is dealt out by its own hash instead.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ PACKED = 4
 SLICE_BYTES = 2 << 20
 # Size of the map of repeated hashes that all tasks share (16 MB). Where it is crowded, more buckets are sorted in vain.
 MAP_BITS = 27
+# Cover positions with equal bytes that are ranked together at most, and hashes that are counted at a time.
+GROUP_ROWS = 10_000
+COUNTED = 1 << 22
 
 _BASE = 0xD6E8FEB86659FD93
 _VALUES = np.random.default_rng(50).integers(1, 2**63, 256, dtype=np.uint64)
@@ -123,21 +127,54 @@ def _map_repeated(batches: Iterator[pa.RecordBatch], bucket_bits: int) -> Iterat
                                              ["bucket", "bits"])
 
 
-def _cover_texts(batches: Iterator[pa.RecordBatch], repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _maybe_repeated(data: np.ndarray, starts: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The cover positions, as ``cover`` returns them, that the map doesn't rule out."""
+    found = cover(data, starts)
+    bit = (_sides(data, starts, found[0], found[3]) >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+    maybe = (repeated[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1 == 1).any(axis=0)
+    return tuple(x[maybe] for x in found)
+
+
+def _frequent_covers(batches: Iterator[pa.RecordBatch], repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How often cover hashes occur, without those that are rarer than one in 2**17 of the hashes counted with them."""
+    def counts(parts: list[np.ndarray]) -> pa.RecordBatch:
+        hashes, n = np.unique(np.concatenate(parts), return_counts=True)
+        often = n > n.sum() >> 17
+        return pa.RecordBatch.from_arrays([longs(hashes[often].view(np.int64)), longs(n[often])], ["cover", "n"])
+
+    parts = []
+    for batch in batches:
+        for _, data, starts in text_slices(batch, max_bytes=SLICE_BYTES):
+            parts.append(_maybe_repeated(data, starts, repeated)[4])
+            if sum(map(len, parts)) >= COUNTED:
+                yield counts(parts)
+                parts = []
+    if parts:
+        yield counts(parts)
+
+
+def _cover_texts(batches: Iterator[pa.RecordBatch], repeated: np.ndarray,
+                 crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Each cover position that may be repeated, with the text of all windows that choose it.
 
     ``place`` packs the first window's start, the position after it and the
     number of windows. Where texts of one slice hold the same windows, those after the smallest
-    doc_id are known to be repeats; they carry no text.
+    doc_id are known to be repeats; they carry no text and are dealt out by document. Windows of
+    ``crowded`` cover hashes come one by one under their own hash, without text and with 0 as their number.
     """
     for batch in batches:
         for rows, data, starts in text_slices(batch, max_bytes=SLICE_BYTES):
-            found = cover(data, starts)
-            bit = (_sides(data, starts, found[0], found[3]) >> np.uint64(64 - MAP_BITS)).astype(np.int64)
-            maybe = (repeated[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1 == 1).any(axis=0)
-            text, first, last, place, hashes = (x[maybe] for x in found)
+            text, first, last, place, hashes = _maybe_repeated(data, starts, repeated)
             if not len(text):
                 continue
+            single = np.isin(hashes, crowded)
+            if single.any():
+                count = np.where(single, last - first + 1, 1)
+                row = np.repeat(np.arange(len(count)), count)
+                first = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+                text, single = text[row], single[row]
+                last, place = np.where(single, first, last[row]), np.where(single, first, place[row])
+                hashes = np.where(single, span_hashes(data, first, first + LENGTH), hashes[row])
             ids = rows.column("doc_id").to_numpy()[text]
             ends = last + LENGTH
             same = span_hashes(data, first, ends) ^ mix((place - first).astype(np.uint64))
@@ -145,14 +182,16 @@ def _cover_texts(batches: Iterator[pa.RecordBatch], repeated: np.ndarray) -> Ite
             new = np.append(True, same[order][1:] != same[order][:-1])
             least = np.empty(len(ids), np.int64)
             least[order] = ids[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
-            sizes = np.where(ids == least, ends - first, 0)
+            known = ids != least
+            hashes = np.where(known, mix(ids.astype(np.uint64)), hashes)
+            sizes = np.where(known | single, 0, ends - first)
             at = np.append(0, np.cumsum(sizes))
             picked = data[np.repeat(first - at[:-1], sizes) + np.arange(at[-1])]
             texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(at.astype(np.int32)),
                                                                   pa.py_buffer(picked)])
             yield pa.RecordBatch.from_arrays(
                 [longs(hashes.view(np.int64)), longs(ids),
-                 longs(first - starts[text] << 16 | place - first << 8 | last - first + 1), texts],
+                 longs(first - starts[text] << 16 | place - first << 8 | np.where(single & ~known, 0, last - first + 1)), texts],
                 ["cover", "doc_id", "place", "text"])
 
 
@@ -193,9 +232,32 @@ def _repeated_windows(group, ids, ahead, windows, text: np.ndarray, at: np.ndarr
     return found
 
 
+def _single_repeats(batches: Iterator[pa.RecordBatch], spans: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass on the rows to rank; of windows that come one by one, add those that a smaller doc_id has to ``spans``.
+
+    The rows are sorted by hash and doc_id, so only the last hash and its first doc_id are remembered.
+    """
+    hash_before = owner = None
+    for batch in batches:
+        place = batch.column("place").to_numpy()
+        single = place & 255 == 0
+        if single.any():
+            hashes, ids = (batch.column(c).to_numpy()[single] for c in ("cover", "doc_id"))
+            new = np.append(hashes[0] != hash_before, hashes[1:] != hashes[:-1])
+            least = np.append(0 if owner is None else owner, ids[new])[np.cumsum(new)]
+            hash_before, owner = hashes[-1], least[-1]
+            later, start = ids > least, place[single] >> 16
+            spans.append(pa.RecordBatch.from_arrays([longs(ids[later]), longs(start[later]), longs(start[later] + LENGTH)],
+                                                    ["doc_id", "start", "end"]))
+        yield batch.filter(pa.array(~single))
+
+
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bytes that repeated windows cover: doc_id, start and end."""
-    for table, cuts in whole_groups(batches, ["cover"]):
+    spans = []
+    for table, cuts in whole_groups(_single_repeats(batches, spans), ["cover"]):
+        yield from spans
+        spans.clear()
         ids, place = table["doc_id"].to_numpy(), table["place"].to_numpy()
         start, ahead, windows = place >> 16, place >> 8 & 255, place & 255
         texts = chunk(table, "text")
@@ -216,6 +278,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, end = np.nonzero(turns == -1)
         yield pa.RecordBatch.from_arrays([longs(ids[row]), longs(start[row] + begin),
                                           longs(start[row] + end - 1 + LENGTH)], ["doc_id", "start", "end"])
+    yield from spans
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,13 +302,14 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Each whole text without the bytes of 50-byte strings that also start in a document with a smaller doc_id.
 
     ``doc_id`` must be a unique integer. Strings are judged on the given texts
     as UTF-8 bytes and never cross documents. Returns doc_id, n_bytes,
     n_removed, n_spans (runs removed) and kept (the bytes left). Null and empty
-    texts keep nothing; repeats within one document stay.
+    texts keep nothing; repeats within one document stay. ``group_rows`` bounds
+    how many cover positions are ranked together; it doesn't change the result.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -258,8 +322,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     for part in parts:
         repeated[part["bucket"]] = np.frombuffer(part["bits"], np.uint8)
     shared = spark.sparkContext.broadcast(repeated.ravel())
-    spans = (texts.mapInArrow(lambda x: _cover_texts(x, shared.value), "cover long, doc_id long, place long, text binary")
-             .repartition("cover").sortWithinPartitions("cover")
+    with shuffles_removed(spark):
+        frequent = (texts.mapInArrow(lambda x: _frequent_covers(x, shared.value), "cover long, n long")
+                    .groupBy("cover").agg(F.sum("n").alias("n")).where(F.col("n") > group_rows).select("cover").collect())
+    crowded = spark.sparkContext.broadcast(np.array([r["cover"] for r in frequent], np.int64).view(np.uint64))
+    spans = (texts.mapInArrow(lambda x: _cover_texts(x, shared.value, crowded.value),
+                              "cover long, doc_id long, place long, text binary")
+             .repartition("cover").sortWithinPartitions("cover", "doc_id")
              .mapInArrow(_repeats, "doc_id long, start long, end long")
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     return (texts.join(stored(spans), "doc_id", "left").select("doc_id", "text", "spans")

@@ -7,9 +7,12 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
+from shelfwatch.llm import substring_dedup
 from shelfwatch.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts, read_ranks, round_trip_digests
 from shelfwatch.llm.decontaminate import find_contamination
 from shelfwatch.llm.html_blocks import extract_main_text, fit_block_labeller
@@ -71,7 +74,8 @@ def test_near_duplicates_equal_brute_force(docs):
         i: (len(sets[i]), root[i], root[i] == i) for i in sets}
 
 
-def test_repeated_passages_equal_brute_force(docs):
+def without_repeats(docs):
+    """Size, removed bytes, runs and kept bytes of each document, window by window."""
     seen, want = set(), {}
     for i, r in sorted(rows(docs).items()):
         text = (r["text"] or "").encode()
@@ -82,8 +86,31 @@ def test_repeated_passages_equal_brute_force(docs):
         seen.update(own)
         want[i] = (len(text), sum(gone), len(re.findall(b"\1+", bytes(gone))),
                    bytes(c for c, g in zip(text, gone) if not g))
+    return want
+
+
+def test_repeated_passages_equal_brute_force(docs):
     found = rows(remove_repeated_passages(docs))
-    assert {i: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for i, r in found.items()} == want
+    assert {i: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for i, r in found.items()} == without_repeats(docs)
+
+
+def test_separator_lines_do_not_fill_one_group(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = [f"{prose(rng, 9)}\n{'-' * 80}\n{prose(rng, 9)}" for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    ranked = []
+    monkeypatch.setattr(substring_dedup, "_repeated_windows", lambda group, *rest: ranked.append(
+        np.bincount(group).max()) or np.zeros((len(group), substring_dedup.CHOICES), bool))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(300)), "text": texts})
+    every = np.full(1 << substring_dedup.MAP_BITS - 3, 255, np.uint8)
+    counts = pa.Table.from_batches(substring_dedup._frequent_covers(iter([batch]), every)).to_pandas()
+    crowded = counts[counts.n > 100].cover.to_numpy().view(np.uint64)
+    dealt = pa.Table.from_batches(substring_dedup._cover_texts(iter([batch]), every, crowded))
+    list(substring_dedup._repeats(iter(dealt.sort_by([("cover", "ascending"), ("doc_id", "ascending")]).to_batches())))
+    assert len(crowded) and max(ranked) <= 100
+    monkeypatch.undo()
+    found = rows(remove_repeated_passages(docs, group_rows=100))
+    assert {i: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for i, r in found.items()} == without_repeats(docs)
 
 
 def test_contamination_equals_brute_force(spark, docs):
