@@ -1,10 +1,10 @@
 """Personal data replaced by surrogates of the same kind.
 
-Each distinct e-mail address, phone number, IP address, card number, account
-key or titled name gets one surrogate made from a secret key, so that mentions
+Each distinct e-mail address, phone number, IP address, card or bank account number,
+account key or titled name gets one surrogate made from a secret key, so that mentions
 of one entity stay mentions of one entity, in all documents. A surrogate keeps
 the form: digits stay digits, cards keep their issuer digit and a valid check
-digit, names keep gender and script. Surrogates that two entities would share,
+digit, bank accounts their country and valid check digits, names keep gender and script. Surrogates that two entities would share,
 or that are themselves found in the texts, are made again. Everything is
 DataFrame code.
 """
@@ -19,16 +19,29 @@ from shelfwatch.llm.storing import stored
 KEY = "surrogates"
 BROADCAST_ROWS = 200_000
 
+# Titles before names in English, German, French, Spanish and Russian: of women, of men and of either.
+TITLES_F = r"Mrs\.?|Ms\.?|Miss|Frau|Mme\.?|Madame|Mlle\.?|Mademoiselle|Sra\.?|Srta\.?|[Ss]eñora|[Ss]eñorita|[Dd]oña|г-жа"
+TITLES_M = r"Mr\.?|Herrn?|M\.|Monsieur|Sr\.?|[Ss]eñor|don|г-н"
+TITLES = r"Dr\.?|Dra\.|Prof\.?|Professor"
+
 # What counts as personal data, tried in this order at each place of a text.
 PATTERNS = {
     "email": r"[\w.%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}",
     "access_key": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
     "secret": r"(?i:(?<=password=)|(?<=token = \")|(?<=token=)|(?<=secret=)|(?<=api_key=))[^\s\"']{8,}",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
+    "ipv6": r"(?<![\w:.])(?=[0-9A-Fa-f]{0,4}:)(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+            r"|(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?)(?![\w:])",
+    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "ssn": r"(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-])",
     "phone": r"(?<!\w)\+\d{1,3}[ .\-]?\(?\d{2,4}\)?(?:[ .\-]?\d{2,4}){2,3}(?!\d)",
+    # Three, three and four digits; a trunk zero; or nine digits from 6 to 9 on in the groups usual in Spain.
+    "national_phone": r"(?<![\w+\-.]|\d )(?=[(\d])(?:(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .\-])\d{3}[ .\-]\d{4}"
+                      r"|\(0\d{1,4}\) ?\d{2,4}(?:[ \-]?\d{2,4}){1,3}|0[1-9]\d{8,9}|0[1-9](?:[ .\-]\d{2}){4}"
+                      r"|0[1-9]\d{1,3}(?: ?/ ?|[ \-])(?:\d{3,4}(?:[ \-]\d{2,5}){1,2}|\d{4,8})|0\d(?: \d{4}){2}"
+                      r"|[6-9]\d{2}(?:[ \-]\d{3}){2}|[6-9]\d{2}(?:[ \-]\d{2}){3})(?![\w\-]|\.\d)",
     "card": r"(?<!\w)\d{4}(?:[ \-]?\d{4}){2}[ \-]?\d{1,7}(?!\w)",
-    "name": r"(?:(?<=\bMr )|(?<=\bMr\. )|(?<=\bMrs )|(?<=\bMrs\. )|(?<=\bMs\. )|(?<=г-н )|(?<=г-жа ))"
+    "name": rf"(?=\p{{Lu}}\p{{Ll}})(?<=(?<![\p{{L}}\d])(?:{TITLES_F}|{TITLES_M}|{TITLES}) )(?!(?:{TITLES})(?!\p{{L}}))"
             r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
 
@@ -51,7 +64,10 @@ def _kind(value: Column) -> Column:
     """The kind of an entity, told from the value alone."""
     kind = F.when(value.rlike("^[^@]+@[^@]+$"), "email").when(value.rlike("^(AKIA|ASIA)[0-9A-Z]{16}$"), "access_key")
     kind = kind.when(value.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), "ip").when(value.rlike(r"^\+"), "phone")
-    kind = kind.when(value.rlike(r"^\d{3}-\d{2}-\d{4}$"), "ssn").when(value.rlike(r"^\d[\d \-]{11,}$"), "card")
+    kind = kind.when(value.rlike(f"^(?:{PATTERNS['ipv6']})$"), "ipv6").when(value.rlike(f"^(?:{PATTERNS['iban']})$"), "iban")
+    kind = kind.when(value.rlike(r"^\d{3}-\d{2}-\d{4}$"), "ssn")
+    kind = kind.when(value.rlike(f"^(?:{PATTERNS['national_phone']})$"), "national_phone")
+    kind = kind.when(value.rlike(r"^\d[\d \-]{11,}$"), "card")
     return kind.when(value.rlike(r"^\p{Lu}\p{Ll}+( \p{Lu}\p{Ll}+)?$"), "name").otherwise("secret")
 
 
@@ -74,10 +90,12 @@ def _surrogate(value: Column, kind: Column, gender: Column, attempt: Column, key
     signs = _signs(value)
     kept = F.when(kind == "email", F.length(value) - F.instr(F.reverse(value), ".")).otherwise(F.length(value))
     skipped = F.when(kind == "phone", F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=[ .\-(])", 0))).when(
-        kind == "card", 1).when(kind == "access_key", 4).otherwise(0)
+        kind == "national_phone", F.length(F.regexp_extract(value, r"^\(?\d", 0))).when(
+        kind == "card", 1).when(kind == "access_key", 4).when(kind == "iban", 2).otherwise(0)
     same_form = F.array_join(F.transform(signs, lambda c, i: F.when((i < skipped) | (i >= kept), c)
                              .when(c.rlike("[0-9]"), letters("0", 10, i)).when(c.rlike("[a-f]"), letters("a", 6, i))
-                             .when(c.rlike("[g-z]"), letters("g", 20, i)).when(c.rlike("[A-Z]"), letters("A", 26, i))
+                             .when(c.rlike("[g-z]"), letters("g", 20, i)).when((kind == "ipv6") & c.rlike("[A-F]"), letters("A", 6, i))
+                             .when(c.rlike("[A-Z]"), letters("A", 26, i))
                              .otherwise(c)), "")
     ip = F.concat_ws(".", *(1 + number(F.lit(i)) % 254 for i in range(4)))
 
@@ -88,6 +106,12 @@ def _surrogate(value: Column, kind: Column, gender: Column, attempt: Column, key
                           F.lit(0), lambda a, x: a + x)
     card = F.concat(F.substr(same_form, F.lit(1), F.length(same_form) - 1), ((10 - doubled % 10) % 10).cast("string"))
 
+    account = F.regexp_replace(F.concat(F.substr(same_form, F.lit(5)), F.substr(same_form, F.lit(1), F.lit(2))), " ", "")
+    rest = F.aggregate(_signs(account), F.lit(0), lambda a, c: F.when(c.rlike("[0-9]"), (a * 10 + c.cast("int")) % 97)
+                       .otherwise((a * 100 + F.ascii(c) - 55) % 97))
+    iban = F.concat(F.substr(same_form, F.lit(1), F.lit(2)), F.lpad((98 - rest * 100 % 97).cast("string"), 2, "0"),
+                    F.substr(same_form, F.lit(5)))
+
     script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     sex = F.coalesce(gender, F.when(number(F.lit(9)) % 2 == 0, "f").otherwise("m"))
 
@@ -97,7 +121,7 @@ def _surrogate(value: Column, kind: Column, gender: Column, attempt: Column, key
 
     surname = F.concat(F.initcap(pick(SYLLABLES, script, 1)), *(pick(SYLLABLES, script, i) for i in (2, 3, 4, 5)))
     person = F.when(value.contains(" "), F.concat_ws(" ", pick(FIRST_NAMES, F.concat_ws("_", script, sex), 0), surname))
-    return (F.when(kind == "ip", ip).when(kind == "card", card).when(kind == "name", F.coalesce(person, surname))
+    return (F.when(kind == "ip", ip).when(kind == "card", card).when(kind == "iban", iban).when(kind == "name", F.coalesce(person, surname))
             .otherwise(same_form))
 
 
@@ -108,16 +132,21 @@ def replace_personal_data(docs: DataFrame, key: str = KEY) -> DataFrame:
     text stays null. The same key gives the same surrogates for the same texts.
     """
     pattern = F.lit(_pattern())
-    titles = r"(?:Mrs|Ms|г-жа)\.? $"
+
+    def female(before: Column) -> Column:
+        """Whether the title that ends ``before`` is a woman's; null where it can't be told."""
+        return F.when(before.rlike(rf"(?<!\p{{L}})(?:{TITLES_F}) $"), True).when(
+            before.rlike(rf"(?<!\p{{L}})(?:{TITLES_M}) $"), False)
+
     mentions = docs.select("doc_id", "text").where(F.regexp_like("text", pattern)).select(
         "doc_id", F.regexp_extract_all("text", pattern, F.lit(0)).alias("found"),
         F.split("text", _pattern()).alias("gaps"))
     mentions = stored(mentions.select("doc_id", F.explode_outer(F.transform("found", lambda v, i: F.struct(
-        v.alias("value"), F.get("gaps", i).rlike(titles).alias("female")))).alias("at")).select(
+        v.alias("value"), female(F.get("gaps", i)).alias("female")))).alias("at")).select(
         "doc_id", "at.value", "at.female").distinct())
     entities = (mentions.groupBy("value").agg(F.max("female").alias("female"))
                 .withColumn("kind", _kind(F.col("value")))
-                .withColumn("gender", F.when(F.col("kind") == "name", F.when(F.col("female"), "f").otherwise("m"))))
+                .withColumn("gender", F.when(F.col("kind") == "name", F.when(F.col("female"), "f").when(~F.col("female"), "m"))))
 
     made = entities.withColumn("attempt", F.lit(0))
     while True:

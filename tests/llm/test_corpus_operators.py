@@ -179,6 +179,31 @@ def test_surrogates_keep_form_and_coreference(spark):
     assert not {"Anna Jones", "Carl Stone"} & set(re.findall(r"[A-Z]\w+ [A-Z]\w+", found[2]["text"]))
 
 
+@pytest.mark.parametrize("value", [
+    "212-555-0123", "(212) 555-0123", "030 1234567", "0171/2345678", "01 23 45 67 89", "0612345678", "612 345 678",
+    "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "2001:db8::ff00:42:8329", "fe80::1",
+    "2001:0DB8:0000:0000:0000:FF00:0042:8329"])
+def test_numbers_of_many_countries_are_replaced(spark, value):
+    """The numbers are made up or examples from standards."""
+    text = rows(replace_personal_data(spark.createDataFrame([(1, f"Write {value}, please.")], "doc_id long, text string")))[1]["text"]
+    made = text[6:-9]
+    assert made != value and re.sub(r"\w", "x", made) == re.sub(r"\w", "x", value)
+    if value.startswith("DE"):
+        plain = made.replace(" ", "")
+        assert made[:2] == "DE" and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def test_names_after_titles_of_many_languages_are_replaced(spark):
+    """The names are made up."""
+    titled = ["Ms Lee", "Dr. Lee", "Herr Braun", "Frau Dr. Braun", "Mme Dupont", "M. Dupont", "Sra. Lopez", "Prof. Lopez"]
+    kept = ["at 12:30:45, std::vector", "in 2024-2025 or 1 000 000", "Version 1.2.3 of 10", "Herr und Frau"]
+    found = rows(replace_personal_data(spark.createDataFrame(list(enumerate(titled + kept)), "doc_id long, text string")))
+    for i, text in enumerate(titled):
+        title, name = text.rsplit(" ", 1)
+        assert found[i]["text"].startswith(title + " ") and name not in found[i]["text"]
+    assert [found[i + len(titled)]["text"] for i in range(len(kept))] == kept
+
+
 def test_licenses(spark, docs):
     texts = ["Some prose.\nReleased under the  MIT license\nmore", "Licensed under the Apache License, Version 2.0.", "MIT", None, ""]
     found = rows(scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
