@@ -57,8 +57,8 @@ def language_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The near-duplicate group of each document."""
-    return group_near_duplicates(read_table(spark, data_dir, "documents"))
+    """The near-duplicate group of each document, by four-word shingles."""
+    return group_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4)
 
 
 def surrogates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents by bottom-k sketches.
 
-A document is its set of four-word shingles, hashed by one function; its sketch
+A document is its set of five-word shingles, hashed by one function; its sketch
 is the k smallest hashes. Documents with equal sets form one class. Between
 classes, inverted lists of sketch values bring together documents that
 may overlap, the sketch of their union estimates how much they do, and the full
@@ -28,7 +28,7 @@ from shelfwatch.llm.batches import (
 from shelfwatch.llm.components import connected_components
 from shelfwatch.llm.storing import stored
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 SKETCH = 64
 # Values that the sketches of two similar sets share at least; fewer has a chance below one in a million.

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from shelfwatch.llm import substring_dedup
 from shelfwatch.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts, read_ranks, round_trip_digests
 from shelfwatch.llm.decontaminate import find_contamination
@@ -55,11 +56,12 @@ def lower(text):
     return "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
 
 
-def test_near_duplicates_equal_brute_force(docs):
+@pytest.mark.parametrize("size, given", [(4, {"shingle_words": 4}), (5, {})])
+def test_near_duplicates_equal_brute_force(docs, size, given):
     sets = {}
     for i, r in rows(docs).items():
         w = [x for x in re.split("[\x20\x09-\x0d]+", lower(r["text"])) if x]
-        sets[i] = {tuple(w[k:k + 4]) for k in range(max(1, len(w) - 3))} if w else set()
+        sets[i] = {tuple(w[k:k + size]) for k in range(max(1, len(w) - size + 1))} if w else set()
     root = {i: i for i in sets}
     for _ in sets:
         for a in sets:
@@ -69,11 +71,19 @@ def test_near_duplicates_equal_brute_force(docs):
                     root[a] = root[b] = min(root[a], root[b])
         if all(root[root[i]] == root[i] for i in root):
             break
-    found = rows(group_near_duplicates(docs))
+    found = rows(group_near_duplicates(docs, **given))
     assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in found.items()} == {
         i: (len(sets[i]), root[i], root[i] == i) for i in sets}
 
 
+def test_corpus_keeps_texts_that_only_short_shingles_link(spark):
+    words = [f"w{i}" for i in range(130)]
+    edited = [f"new{i}" if i in (30, 60, 90) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert set(rows(corpus_pipeline.keep_one_of_each_group(spark, docs, ""))) == {1, 2}
+    assert not rows(group_near_duplicates(docs, shingle_words=4))[2]["kept"]
+
+
 def without_repeats(docs):
     """Size, removed bytes, runs and kept bytes of each document, window by window."""
     seen, want = set(), {}
@@ -250,7 +260,6 @@ def test_empty_tables(spark, docs):
 
 
 def test_pipeline_keeps_document_columns(spark):
-    import corpus_pipeline
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:1]:
