@@ -4,22 +4,23 @@ Writers hide words by digits and signs that look like letters, by spaces
 between letters and by repeated letters. Each such place is read as a noisy
 copy of plain writing: its characters span a lattice of possible letters, and
 the likeliest path under a character model (Viterbi) replaces it. The restored
-text is then scored by a classifier fitted on restored labelled texts.
+text is then scored by a classifier fitted on restored labelled texts. The
+character model counts all documents, the classifier learns from a sample.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfwatch.llm.batches import text_slices
+from shelfwatch.llm.batches import longs, text_slices
 from shelfwatch.llm.ngram_model import SAMPLE_ROWS, NgramModel, fit, learn_from_sample
 
 TOXIC_PROBABILITY = 0.7
@@ -43,6 +44,30 @@ COST_DROP_SEPARATOR = 0.1
 CACHED_PLACES = 100_000
 
 
+# Characters below this number are counted in a square table.
+TABLE = 1 << 10
+
+
+def _letter_pairs(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbouring characters of the words of a text in lower case, packed into one number, and their counts."""
+    low = " " + re.sub(r"[\W\d_]+", " ", text.lower()) + " "
+    codes = np.frombuffer(low.encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
+    codes = codes[np.append(True, (codes[1:] != 32) | (codes[:-1] != 32))]
+    first, second = codes[:-1], codes[1:]
+    small = (first < TABLE) & (second < TABLE)
+    table = np.bincount(first[small] * TABLE + second[small], minlength=TABLE * TABLE)
+    found = np.flatnonzero(table)
+    others, n = np.unique(first[~small] << 32 | second[~small], return_counts=True)
+    return np.append(found // TABLE << 32 | found % TABLE, others), np.append(table[found], n)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, _, _ in text_slices(batch):
+            pairs, n = _letter_pairs(" ".join(x or "" for x in rows.column("text").to_pylist()))
+            yield pa.RecordBatch.from_arrays([longs(pairs), longs(n)], ["pair", "n"])
+
+
 @dataclass
 class Restorer:
     """A character model of plain writing: costs of each letter after another."""
@@ -53,14 +78,24 @@ class Restorer:
     @classmethod
     def learn(cls, texts: list[str]) -> Restorer:
         """Count neighbouring characters of the words of ``texts``, in lower case."""
-        pairs: Counter = Counter()
-        for text in texts:
-            low = " " + re.sub(r"[\W\d_]+", " ", text.lower()) + " "
-            pairs.update(zip(low, low[1:]))
-        totals: Counter = Counter()
-        for (a, _), n in pairs.items():
-            totals[a] += n
-        return cls({(a, b): -math.log(n / totals[a]) for (a, b), n in pairs.items()})
+        pairs, n = _letter_pairs(" ".join(texts))
+        return cls.from_counts(dict(zip(pairs.tolist(), n.tolist())))
+
+    @classmethod
+    def learn_all(cls, docs: DataFrame) -> Restorer:
+        """Count neighbouring characters over every document."""
+        counts = (docs.select("text").mapInArrow(_count_pairs, "pair long, n long")
+                  .groupBy("pair").agg(F.sum("n").alias("n")).collect())
+        return cls.from_counts({r["pair"]: r["n"] for r in counts})
+
+    @classmethod
+    def from_counts(cls, pairs: dict[int, int]) -> Restorer:
+        """Costs from packed pairs and their counts; a pair never seen costs more than any other."""
+        totals: dict[int, int] = {}
+        for pair, n in pairs.items():
+            totals[pair >> 32] = totals.get(pair >> 32, 0) + n
+        costs = {(chr(p >> 32), chr(p & 0xFFFFFFFF)): -math.log(n / totals[p >> 32]) for p, n in pairs.items()}
+        return cls(costs, max(cls.unseen, 1 + max(costs.values(), default=0.0)))
 
     def _decode(self, place: str) -> str:
         """The cheapest plain reading of one disguised place."""
@@ -112,9 +147,10 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Learn plain writing and toxicity from at most ``rows`` texts with a ``toxic`` label."""
+    """Learn plain writing from all texts, and toxicity from at most ``rows`` texts with a ``toxic`` label."""
+    restorer = Restorer.learn_all(docs)
+
     def learn(texts: list[str], toxic: list[int]) -> ToxicityModel:
-        restorer = Restorer.learn(texts)
         model = ToxicityModel(restorer, fit([restorer.restore(t) for t in texts], toxic))
         restorer._cache.clear()
         return model

@@ -24,7 +24,7 @@ from shelfwatch.llm.ngram_model import fit
 from shelfwatch.llm.quality import judge_quality, keep_good_texts
 from shelfwatch.llm.substring_dedup import remove_repeated_passages
 from shelfwatch.llm.surrogates import replace_personal_data
-from shelfwatch.llm.toxicity import Restorer, ToxicityModel, score_toxicity
+from shelfwatch.llm.toxicity import Restorer, ToxicityModel, fit_toxicity_model, score_toxicity
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ODD = [None, "", " ", "\n\n", "a", "é", "'s", "x" * 3000, "a b " * 2000, "tab\tand space　 end  "]
@@ -229,6 +229,12 @@ def test_disguised_words_are_restored():
     assert restorer.restore("The plain text, 2026!") == "The plain text, 2026!"
 
 
+def test_letter_pairs_are_counted_in_all_documents(spark):
+    docs = spark.createDataFrame([(1, "good day"), (2, "ты дурак"), (3, None)], "doc_id long, text string").repartition(2)
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
+    assert ("у", "р") in fit_toxicity_model(docs, labels).restorer.costs
+
+
 def test_toxicity_and_language_on_odd_rows(spark, docs):
     model = ToxicityModel(Restorer.learn(["a b"]), fit(["you idiot"] * 10 + ["good day"] * 10, [1] * 10 + [0] * 10))
     assert all(0 <= r["score"] <= 1 for r in rows(score_toxicity(docs, model)).values())
