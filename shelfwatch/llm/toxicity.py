@@ -29,17 +29,18 @@ TOXIC_PROBABILITY = 0.7
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
               "!": "i", "|": "l", "+": "t"}
 
-# A look-alike before a letter within a word, a letter three times in a row, or letters set apart.
-# The first two are tried only where a word begins, and letters once read are not given back.
-DISGUISED = re.compile(r"(?<![^\W_])[^\W\d_]*+[0134579@$!|+8]++[^\W\d_][\w@$!|+]*"
-                       r"|(?<![^\W_])(?=[^\W_])[^\W\d_]*?([^\W\d_])\1\1\w*"
-                       r"|(?<!\w)[^\W_](?:[ .\-_*][^\W_](?!\w)){3,}")
+# What may be disguised: a word of letters with a look-alike anywhere or a doubled letter, or three letters set apart.
+# The character model decides whether such a place is changed.
+DISGUISED = re.compile(r"(?<![^\W_])(?=[\d@$!|+]*[^\W\d_])[^\W_]*?[0134579@$!|+8][\w@$!|+]*"
+                       r"|(?<![^\W_])(?=[^\W_])[^\W\d_]*?([^\W\d_])\1\w*"
+                       r"|(?<!\w)[^\W_](?:[ .\-_*][^\W_](?!\w)){2,}")
 SEPARATORS = set(" .-_*")
 
 # Costs (negative log probabilities) of the ways a letter is disguised.
 COST_LOOKALIKE = 0.5
 COST_LITERAL_SIGN = 4.0
 COST_DROP_REPEAT = 1.0
+COST_DROP_DOUBLE = 5.0  # many plain words have a doubled letter
 COST_DROP_SEPARATOR = 0.1
 CACHED_PLACES = 100_000
 
@@ -100,32 +101,40 @@ class Restorer:
     def _decode(self, place: str) -> str:
         """The cheapest plain reading of one disguised place."""
         paths = {" ": (0.0, None)}  # last letter: cost, (letter, earlier path)
-        before = ""
-        for sign in place.lower():
+        before, low = "", place.lower()
+        stretched = {m[1] for m in re.finditer(r"(.)\1\1", low)}
+
+        def follows(last, letter):
+            return 0.0 if last == letter == " " else self.costs.get((last, letter), self.unseen)
+
+        for sign in low:
             new: dict = {}
 
             def offer(last, cost, path):
                 if last not in new or cost < new[last][0]:
                     new[last] = (cost, path)
 
-            letters = [(sign, 0.0 if sign.isalpha() else COST_LITERAL_SIGN)]
-            letters += [(x, COST_LOOKALIKE) for x in LOOKALIKES.get(sign, "")]
+            letters = [(sign, 0.0)] if sign.isalpha() else [(x, COST_LOOKALIKE) for x in LOOKALIKES.get(sign, "")]
             for last, (cost, path) in paths.items():
                 if sign in SEPARATORS:
                     offer(last, cost + COST_DROP_SEPARATOR, path)
+                    offer(" ", cost + follows(last, " "), (sign, path))
                     continue
                 if sign == before:
-                    offer(last, cost + COST_DROP_REPEAT, path)
+                    offer(last, cost + (COST_DROP_REPEAT if sign in stretched else COST_DROP_DOUBLE), path)
+                if not sign.isalpha():  # a sign that stands for itself ends a word
+                    offer(" ", cost + COST_LITERAL_SIGN + follows(last, " "), (sign, path))
                 for letter, extra in letters:
-                    offer(letter, cost + extra + self.costs.get((last, letter), self.unseen), (letter, path))
+                    offer(letter, cost + extra + follows(last, letter), (letter, path))
             paths, before = new, sign if sign not in SEPARATORS else before
-        _, path = min(((cost + self.costs.get((last, " "), self.unseen), path) for last, (cost, path) in paths.items()),
+        _, path = min(((cost + follows(last, " "), path) for last, (cost, path) in paths.items()),
                       key=lambda x: x[0])
         out = []
         while path:
             out.append(path[0])
             path = path[1]
-        return "".join(reversed(out))
+        plain = "".join(reversed(out))
+        return place if plain == low else plain
 
     def restore(self, text: str) -> str:
         """The text with every disguised place read as plain writing; other characters stay."""

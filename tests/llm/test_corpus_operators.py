@@ -229,6 +229,14 @@ def test_disguised_words_are_restored():
     assert restorer.restore("The plain text, 2026!") == "The plain text, 2026!"
 
 
+def test_disguises_at_the_end_doubled_or_short_are_restored():
+    """The disguised words are made up for the test."""
+    restorer = Restorer.learn(["you idiot", "what an ass", "a stupid loser", "the good book is good", "hello all"] * 20)
+    for disguised, plain in [("idio7", "idiot"), ("a$$", "ass"), ("a55", "ass"), ("stuupid", "stupid"), ("a s s", "ass")]:
+        assert restorer.restore(f"you {disguised}") == f"you {plain}"
+    assert restorer.restore("Hello! The Good book, 2026") == "Hello! The Good book, 2026"
+
+
 def test_letter_pairs_are_counted_in_all_documents(spark):
     docs = spark.createDataFrame([(1, "good day"), (2, "ты дурак"), (3, None)], "doc_id long, text string").repartition(2)
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
