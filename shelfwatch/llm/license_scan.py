@@ -1,7 +1,9 @@
 """Licence notices in texts, by the Dice coefficient over word bigrams.
 
-A text is compared line by line, paragraph by paragraph and as a whole. Only
-notices whose number of bigrams is near enough to reach the limit are compared.
+A text is compared by lines, sentences, paragraphs and as a whole, and by windows
+of each notice's length. Only notices of which the text holds enough bigrams to
+reach the limit are compared. Of licences that match overlapping words, the one
+with the highest coefficient counts.
 Everything is DataFrame code.
 """
 
@@ -17,17 +19,21 @@ from shelfwatch.llm.license_templates import NOTICES
 MIN_DICE = 0.85
 
 
+def _words_of(notice: str) -> list[str]:
+    return re.sub(r"[^a-z0-9]+", " ", notice.lower()).split()
+
+
 def _bigrams_of(notice: str) -> list[str]:
-    words = re.sub(r"[^a-z0-9]+", " ", notice.lower()).split()
+    words = _words_of(notice)
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
 def _templates(notices: dict[str, list[str]]) -> Column:
-    """Notices and their paragraphs as an array of licence, bigrams."""
-    parts = {(name, tuple(_bigrams_of(part))) for name, texts in notices.items() for text in texts
+    """Notices and their paragraphs as an array of licence, number of words, bigrams."""
+    parts = {(name, len(_words_of(part)), tuple(_bigrams_of(part))) for name, texts in notices.items() for text in texts
              for part in [text, *text.split("\n\n")]}
-    return F.array(*(F.struct(F.lit(name).alias("license"), F.lit(list(grams)).alias("grams"))
-                     for name, grams in sorted(parts)))
+    return F.array(*(F.struct(F.lit(name).alias("license"), F.lit(n).alias("n_words"), F.lit(list(grams)).alias("grams"))
+                     for name, n, grams in sorted(parts)))
 
 
 def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
@@ -39,25 +45,50 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
     empty one or null has no licences, null and 0. Rows with equal ids count as
     one document.
     """
-    notices = NOTICES if notices is None else notices
-    shortest = min(len(_bigrams_of(p)) for x in notices.values() for t in x for p in [t, *t.split("\n\n")])
-    low, high = min_dice / (2 - min_dice), (2 - min_dice) / min_dice
-    text = F.coalesce("text", F.lit(""))
-    units = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, "\n[ \t\r]*\n"), F.array(text)))
-    size = F.size("grams")
-
-    def dice(t: Column) -> Column:
-        return 2 * F.size(F.array_intersect("grams", t["grams"])) / (size + F.size(t["grams"]))
-
-    found = (docs.select("doc_id", F.explode_outer(units).alias("unit"))
-             .withColumn("words", F.split(F.btrim(F.regexp_replace(F.lower("unit"), "[^a-z0-9]+", " ")), " "))
-             .withColumn("grams", F.when(F.size("words") > low * shortest, F.array_distinct(F.transform(
-                 F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - 1)),
-                 lambda i: F.array_join(F.slice("words", i, 2), " ")))))
-             .withColumn("near", F.filter(_templates(notices), lambda t: (size >= low * F.size(t["grams"])) & (
-                 size <= high * F.size(t["grams"]))))
-             .withColumn("found", F.filter(F.transform("near", lambda t: F.struct(
-                 dice(t).alias("dice"), t["license"].alias("license"))), lambda m: m["dice"] >= min_dice))
+    templates = _templates(NOTICES if notices is None else notices)
+    low = min_dice / (2 - min_dice)
+    words = F.filter(F.split(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), "[^a-z0-9]+", " "), " "),
+                     lambda w: w != "")
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
+    every = F.array_distinct(F.flatten(F.transform(templates, lambda t: t["grams"])))
+
+    def spans(ends: str) -> Column:
+        """First word and number of words of each part of the text between matches of ``ends``."""
+        counts = F.transform(F.split(F.lower("text"), ends), lambda part: F.regexp_count(part, F.lit("[a-z0-9]+")))
+        none = F.array().cast("array<struct<start:int,n:int>>")
+        return F.aggregate(counts, F.struct(F.lit(0).alias("at"), none.alias("out")), lambda s, n: F.struct(
+            (s["at"] + n).alias("at"), F.when(n > 1, F.array_append(s["out"], F.struct(s["at"].alias("start"), n.alias("n"))))
+            .otherwise(s["out"]).alias("out")), lambda s: s["out"])
+
+    def matches(t: Column) -> Column:
+        """The spans of the text that are like enough to a notice."""
+        begins = F.filter(F.transform("grams", lambda g, i: F.when(F.array_contains(t["grams"], g), i)),
+                          lambda i: i.isNotNull())
+        windows = F.transform(begins, lambda i: F.struct(i.alias("start"), t["n_words"].alias("n")))
+        near = F.filter(F.concat("parts", windows), lambda s: s["n"] - 1 >= low * F.size(t["grams"]))
+
+        def match(s: Column) -> Column:
+            part = F.slice("grams", s["start"] + 1, s["n"] - 1)
+            dice = 2 * F.size(F.array_intersect(part, t["grams"])) / (F.size(F.array_distinct(part)) + F.size(t["grams"]))
+            return F.struct(dice.alias("dice"), t["license"].alias("license"), s["start"].alias("start"),
+                            (s["start"] + s["n"]).alias("end"))
+
+        return F.filter(F.transform(near, match), lambda m: m["dice"] >= min_dice)
+
+    def beaten(m: Column) -> Column:
+        return F.exists("matches", lambda o: (o["dice"] > m["dice"]) & (o["license"] != m["license"])
+                        & (o["start"] < m["end"]) & (m["start"] < o["end"]))
+
+    found = (docs.select("doc_id", "text", words.alias("words"))
+             .withColumn("grams", F.filter(pairs, lambda g: g.isNotNull())).drop("words")
+             .withColumn("known", F.array_intersect("grams", every))
+             .withColumn("near", F.when(F.size("known") > 0, F.filter(templates, lambda t: F.size(
+                 F.array_intersect("known", t["grams"])) >= low * F.size(t["grams"]))))
+             .withColumn("parts", F.when(F.size("near") > 0, F.array_distinct(F.concat(
+                 *(spans(ends) for ends in ("\n", "\n[ \t\r]*\n", r"[.!?;]\s", "$^"))))))
+             .withColumn("matches", F.when(F.size("near") > 0, F.array_distinct(F.flatten(F.transform("near", matches)))))
+             .withColumn("found", F.transform(F.filter("matches", lambda m: ~beaten(m)),
+                                              lambda m: F.struct(m["dice"].alias("dice"), m["license"].alias("license"))))
              .groupBy("doc_id").agg(F.flatten(F.collect_set(F.when(F.size("found") > 0, F.col("found"))))
                                     .alias("found")))
     best = F.array_min(F.transform("found", lambda m: F.struct((-m["dice"]).alias("less"), m["license"].alias("name"))))

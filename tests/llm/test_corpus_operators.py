@@ -221,6 +221,13 @@ def test_licenses(spark, docs):
     assert not any(r["licenses"] for r in rows(scan_licenses(docs)).values())
 
 
+def test_license_within_a_longer_line(spark):
+    text = "Copyright 2020 Example Authors. Released under the MIT License. See LICENSE for details."
+    within = "see our page where all is released under the MIT license and more is said on other things"
+    found = rows(scan_licenses(spark.createDataFrame([(1, text), (2, within)], "doc_id long, text string")))
+    assert found[1]["licenses"] == found[2]["licenses"] == ["MIT"]
+
+
 def test_disguised_words_are_restored():
     restorer = Restorer.learn(["you idiot", "what an idiot", "a stupid loser", "the plain text is good"] * 20)
     assert restorer.restore("you 1d1ot") == "you idiot"
