@@ -228,6 +228,16 @@ def test_license_within_a_longer_line(spark):
     assert found[1]["licenses"] == found[2]["licenses"] == ["MIT"]
 
 
+def test_only_the_best_license_of_a_passage_counts(spark):
+    gnu = "This work is licensed under the GNU {} Public License, version {}."
+    cases = [(gnu.format("General", 2), "GPL-2.0"), (gnu.format("General", 3), "GPL-3.0"),
+             (gnu.format("Lesser General", 3), "LGPL-3.0"), (gnu.format("Affero General", 3), "AGPL-3.0"),
+             ("Licensed under the Mozilla Public License, version 2.0.", "MPL-2.0"),
+             ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0")]
+    found = rows(scan_licenses(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")))
+    assert [found[i]["licenses"] for i in range(len(cases))] == [[name] for _, name in cases]
+
+
 def test_disguised_words_are_restored():
     restorer = Restorer.learn(["you idiot", "what an idiot", "a stupid loser", "the plain text is good"] * 20)
     assert restorer.restore("you 1d1ot") == "you idiot"
