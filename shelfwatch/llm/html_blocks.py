@@ -125,8 +125,7 @@ def leaf_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     return blocks
 
 
-# Fixed vectors of signs that words hash to. A block's first words tell its kind; all of its text is kept.
-FIRST_WORDS = 12
+# Fixed vectors of signs that words hash to.
 _WORD_SIGNS = np.random.default_rng(3).choice(np.array([-1.0, 1.0], np.float32), (4096, WORD_SIZE))
 
 
@@ -144,11 +143,14 @@ def _path_vector(names: tuple[str, ...]) -> np.ndarray:
 
 def _vectors(blocks) -> np.ndarray:
     out = np.zeros((len(blocks), FEATURES), np.float32)
+    if not blocks:
+        return out
+    words = [text.lower().encode("utf-8", "replace").split(b" ") for _, text, _ in blocks]
+    sizes = np.array([len(w) for w in words])
+    signs = _WORD_SIGNS[[zlib.crc32(w) % len(_WORD_SIGNS) for block in words for w in block]]
+    out[:, TAG_SIZE:-4] = np.add.reduceat(signs, np.cumsum(sizes) - sizes) / (4 * np.sqrt(sizes))[:, None]
     for row, (names, text, linked) in zip(out, blocks):
-        words = text[:200].lower().split(" ")[:FIRST_WORDS]
         row[:TAG_SIZE] = _path_vector(names)
-        signs = _WORD_SIGNS[[zlib.crc32(w.encode()) % len(_WORD_SIGNS) for w in words]]
-        row[TAG_SIZE:-4] = signs.sum(axis=0) / (4 * np.sqrt(len(words)))
         row[-4:] = np.log1p(len(text)) / 5, linked / (len(text) + 1), text[-1] in ".!?", 1
     return out
 

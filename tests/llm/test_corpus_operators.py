@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 
 import corpus_pipeline
-from shelfwatch.llm import substring_dedup
+from shelfwatch.llm import html_blocks, substring_dedup
 from shelfwatch.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts, read_ranks, round_trip_digests
 from shelfwatch.llm.decontaminate import find_contamination
 from shelfwatch.llm.html_blocks import extract_main_text, fit_block_labeller
@@ -270,6 +270,12 @@ def test_toxicity_and_language_on_odd_rows(spark, docs):
     assert [found[i]["lang_pred"] for i in (1, 2, 3, 5)] == ["en", "de", "und", "und"]
 
 
+def test_late_words_of_a_block_count():
+    start = "one two three four five six seven eight nine ten eleven twelve "
+    first, second = html_blocks._vectors([(("p",), start + "river.", 0), (("p",), start + "reply.", 0)])
+    assert (first != second).any()
+
+
 def test_main_text_leaves_out_the_rest(spark):
     page = ("<html><head><title>t</title><script>var a='</p>';</script></head><body><nav><ul><li><a href='/x'>Menu</a></li></ul>"
             "</nav><article><h1>Title {0}</h1><p>First &amp; <b>bold</b>\n text {0}.<p>Second one.</article>"
