@@ -14,9 +14,12 @@ from shelfwatch.llm.decontaminate import find_contamination
 from shelfwatch.llm.html_blocks import extract_main_text, fit_block_labeller
 from shelfwatch.llm.language_id import identify_language, learn_dictionaries
 from shelfwatch.llm.license_scan import scan_licenses
+from shelfwatch.llm.line_dedup import drop_repeated_lines
 from shelfwatch.llm.near_dedup import group_near_duplicates
 from shelfwatch.llm.ngram_model import fold
 from shelfwatch.llm.quality import fit_quality_model, judge_quality
+from shelfwatch.llm.ranked_search import rank_documents
+from shelfwatch.llm.source_audit import audit_sources
 from shelfwatch.llm.substring_dedup import remove_repeated_passages
 from shelfwatch.llm.surrogates import replace_personal_data
 from shelfwatch.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -81,3 +84,19 @@ def substring_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps without passages of earlier documents, as a digest."""
     kept = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def line_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps without lines of earlier documents, as a digest."""
+    kept = drop_repeated_lines(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def ranked_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best documents for each benchmark item."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def source_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each apart."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
