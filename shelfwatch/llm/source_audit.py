@@ -107,9 +107,8 @@ def _merge_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for i in range(batch.num_rows):
             ids, shares = ([batch.column(f"{x}_{side}")[i] for side in "ab"] for x in ("ids", "shares"))
-            sides = [(x.values.to_numpy() if x.is_valid else np.zeros(0, np.int64),
-                      y.values.to_numpy() if y.is_valid else np.zeros(0, np.int64), batch.column(f"none_{side}")[i].as_py())
-                     for x, y, side in zip(ids, shares, "ab")]
+            sides = [(*(v.values.to_numpy().astype(np.int64) if v.is_valid else np.zeros(0, np.int64) for v in (x, y)),
+                      batch.column(f"none_{side}")[i].as_py()) for x, y, side in zip(ids, shares, "ab")]
             out.append(merge_shares(*sides, batch.column("terms")[i].as_py()))
         found = np.array(out, np.int64).reshape(-1, 2)
         yield pa.RecordBatch.from_arrays(
@@ -142,26 +141,24 @@ def audit_sources(docs: DataFrame, min_docs: int = MIN_DOCUMENTS, top_terms: int
                      .groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
     kept = stored(counted.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n"))
                   .where(F.col("docs") >= min_docs).select("lang", "term", "lang_n"))
-    counts = stored(counted.join(kept, ["lang", "term"]).drop("docs"))
-
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+    most = langs.agg(F.max("terms")).first()[0] or 0
+    ranges = F.lit(math.ceil(most / RANGE_TERMS) or 1)
+    place = F.row_number().over(Window.partitionBy("lang", "range").orderBy("term"))
+    named = kept.withColumn("range", F.pmod(F.xxhash64("term"), ranges)).withColumn("id", place).join(langs, "lang").select(
+        "lang", "term", "range", "id", share(F.col("lang_n"), F.col("lang_total"), F.col("terms")).alias("q"))
+    counts = stored(counted.join(named, ["lang", "term"]).drop("docs"))
     groups = stored(texts.select(*GROUP).distinct()
                     .join(counts.groupBy(*GROUP).agg(F.sum("n").alias("total")), GROUP, "left").join(langs, "lang", "left")
-                    .na.fill(0, ["total", "terms", "lang_total"]))
+                    .na.fill(0, ["total", "terms"]).select(*GROUP, "total", "terms"))
 
-    p = share(F.col("n"), F.col("total"), F.col("terms"))
-    shares = counts.join(groups, GROUP).withColumn("p", p)
-    q = share(F.col("lang_n"), F.col("lang_total"), F.col("terms"))
-    above = shares.withColumn("q", q).where("p > q").select(
-        *GROUP, F.col("term").alias("item"), F.expr("(p - q) * (p - q) div q").alias("value"))
+    shares = counts.join(groups, GROUP).withColumn("p", share(F.col("n"), F.col("total"), F.col("terms")))
+    above = shares.where("p > q").select(*GROUP, F.col("term").alias("item"), F.expr("(p - q) * (p - q) div q").alias("value"))
 
-    most = langs.agg(F.max("terms")).first()[0] or 0
-    ranges = F.lit(math.ceil(most / RANGE_TERMS) or 1)
-    term = F.xxhash64("term")
-    arrays = (shares.groupBy(*GROUP, F.pmod(term, ranges).alias("range"))
-              .agg(F.array_sort(F.collect_list(F.struct(term.alias("id"), "p"))).alias("x"))
+    arrays = (shares.groupBy(*GROUP, "range")
+              .agg(F.sort_array(F.collect_list(F.struct("id", F.col("p").cast("int").alias("p")))).alias("x"))
               .select(*GROUP, "range", F.col("x.id").alias("ids"), F.col("x.p").alias("shares")))
-    sizes = kept.groupBy("lang", F.pmod(term, ranges).alias("range")).agg(F.count("*").alias("terms"))
+    sizes = kept.groupBy("lang", F.pmod(F.xxhash64("term"), ranges).alias("range")).agg(F.count("*").alias("terms"))
     none = F.when(F.col("terms") > 0, share(F.lit(0), F.col("total"), F.col("terms")))
     a, b = (groups.select("lang", F.col("source").alias(f"source_{x}"), none.alias(f"none_{x}")) for x in "ab")
     pairs = a.join(b, "lang").where("source_a < source_b")
