@@ -34,6 +34,7 @@ from shelfwatch.functions.cleaning import counter_delta
 from shelfwatch.functions.keys import category_key, delivery_key, snapshot_key
 from shelfwatch.operators.dimensions import DEFAULT_RUN_TS
 from shelfwatch.schemas import FACT_COLUMNS, FACT_SCHEMA, STAGING_COLUMNS
+from shelfwatch.sources.raw import file_date
 from shelfwatch.sources.store import TableStore
 
 LOOKBACK_DAYS = 30
@@ -47,9 +48,9 @@ def load_time(run_date: Column, hour: int = LOAD_HOUR) -> Column:
                                 F.lit(hour), F.lit(0), F.lit(0))
 
 
-# Preference among repeated staged rows of one snapshot: the lowest price, then the lowest
-# counter, then the other staged columns in layout order, the derived brand id last.
-SNAPSHOT_PREFERENCE = ("price", "quantity_sold")
+# Preference among repeated staged rows of one snapshot: the highest counter, then the highest
+# price, then the other staged columns in layout order, the derived brand id last.
+SNAPSHOT_PREFERENCE = ("quantity_sold", "price")
 SNAPSHOT_ORDER = (list(SNAPSHOT_PREFERENCE)
                   + [c for c in STAGING_COLUMNS
                      if c not in SNAPSHOT_PREFERENCE + ("product_id", "extracted_at", "brand_id")]
@@ -59,13 +60,13 @@ SNAPSHOT_ORDER = (list(SNAPSHOT_PREFERENCE)
 def one_row_per_snapshot(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Collapse staged rows of one product and time (one snapshot) to a single whole row.
 
-    The kept row is the smallest by ``SNAPSHOT_ORDER``, the same on every
+    The kept row is the greatest by ``SNAPSHOT_ORDER``, the same on every
     rerun. An aggregation, not a window: repeated rows combine on the map
     side before the shuffle, so a heavily repeated snapshot never lands whole
     in one task. ``by`` adds grouping columns (such as the run date).
     """
     keys = list(by) + ["product_id", "extracted_at"]
-    return (staged.groupBy(*keys).agg(F.min(F.struct(*[F.col(c) for c in SNAPSHOT_ORDER])).alias("_r"))
+    return (staged.groupBy(*keys).agg(F.max(F.struct(*[F.col(c) for c in SNAPSHOT_ORDER])).alias("_r"))
             .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in SNAPSHOT_ORDER]))
 
 
@@ -316,6 +317,40 @@ def load_fact_file(store: TableStore, staged: DataFrame, run_date, load_key: str
     return list(metrics["date_ids"] or []) + ([None] if metrics["undated"] else [])
 
 
+def expected_stream_fact(staged: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """What loading landed files one by one as they arrive must store, with the range open to each value.
+
+    ``staged`` carries source_file and landed_at. A row is measured against the
+    latest earlier date of its product among files that arrived before its own,
+    so a late file changes only what is loaded after it. Repeated rows leave a
+    choice, hence a lowest and a highest price, counter and increment. One
+    window per product finds both the earlier dates and the earlier files.
+    """
+    arrival = staged.groupBy("source_file").agg(F.min("landed_at").alias("landed"))
+    arrival = arrival.select("source_file", F.row_number().over(Window.orderBy("landed", "source_file")).alias("_arrival"))
+    rows = (staged.where(F.col("price") > 0).groupBy("source_file", "product_id", "extracted_at").agg(
+        F.min("price").alias("min_price"), F.max("price").alias("max_price"),
+        F.min("quantity_sold").alias("min_quantity"), F.max("quantity_sold").alias("max_quantity"))
+        .withColumn("date_id", calendar_date_id(F.col("extracted_at"))).withColumn("_day", F.unix_date(F.to_date("extracted_at")))
+        .withColumn("_floor", F.unix_date(file_date(F.col("source_file"))) - lookback_days)
+        .join(arrival, "source_file"))
+    # the lookback counts from the file's date, so rows dated after it look back further
+    reach = staged.agg(F.max(F.datediff(F.to_date("extracted_at"), file_date(F.col("source_file"))))).first()[0] or 0
+    w = Window.partitionBy("product_id").orderBy("_day").rangeBetween(-lookback_days - max(reach, 0), -1)
+    dated = F.when(F.col("date_id").isNotNull(), F.struct("_arrival", "_day", "min_quantity", "max_quantity"))
+    rows = rows.withColumn("_earlier", F.filter(F.collect_list(dated).over(w), lambda x: (
+        x["_arrival"] < F.col("_arrival")) & (x["_day"] >= F.col("_floor"))))
+    highest = F.array_max(F.transform("_earlier", lambda x: F.struct(x["_day"], x["max_quantity"].alias("q"))))["q"]
+    lowest = -F.array_max(F.transform("_earlier", lambda x: F.struct(x["_day"], (-x["min_quantity"]).alias("q"))))["q"]
+
+    def increment(quantity: str, previous: Column) -> Column:
+        return F.when(F.col("date_id").isNull(), 0).otherwise(counter_delta(F.col(quantity), previous)).cast("int")
+    return rows.select(
+        "source_file", snapshot_key(F.col("product_id"), F.col("extracted_at")).alias("snapshot_id"), "product_id", "date_id",
+        "min_price", "max_price", "min_quantity", "max_quantity", increment("min_quantity", highest).alias("min_increment"),
+        increment("max_quantity", lowest).alias("max_increment"))
+
+
 def read_fact(store: TableStore) -> DataFrame:
     """The stored fact table with its columns in order."""
     return store.read_partitioned(FACT_TABLE, FACT_SCHEMA).select(*FACT_COLUMNS)

@@ -104,7 +104,7 @@ FACT_CTE = (
     "order_route || freeship_campaign || fastest_delivery_time || CAST(is_express_delivery AS VARCHAR) "
     "|| CAST(is_nextday_delivery AS VARCHAR) || 'false' AS delivery_text, "
     "row_number() OVER (PARTITION BY run_date, product_id, extracted_at ORDER BY "
-    + ", ".join(SNAPSHOT_ORDER) + ") AS rn "
+    + ", ".join(f"{c} DESC" for c in SNAPSHOT_ORDER) + ") AS rn "
     "FROM runs WHERE price > 0), "
     "fact_prev AS (SELECT *, CASE WHEN date_id IS NOT NULL THEN arg_max(CASE WHEN date_id IS NOT NULL THEN quantity_sold END, "
     "CASE WHEN date_id IS NOT NULL THEN CAST(CAST(extracted_at AS DATE) - DATE '1970-01-01' AS BIGINT) * 10000000000 "
@@ -344,3 +344,12 @@ BRAND_RESOLUTION_AUDIT_SQL = _with(RAW_TRIMMED_CTE, RAW_RECOVERED_CTE) + (
     f"coalesce(CASE WHEN regexp_full_match(extracted_at, {_TIME_TEXT}) THEN try_strptime(extracted_at, '%Y-%m-%d %H:%M:%S') END, "
     f"CASE WHEN regexp_full_match(extracted_at, {_DATE_DIGITS}) THEN try_strptime(extracted_at, '%Y%m%d') END) IS NOT NULL "
     "GROUP BY 1, 2")
+
+COMPETING_OFFERS_SQL = _with(*_BASE[:4]).rstrip() + (
+    ", offers AS (SELECT CAST(extracted_at AS DATE) AS full_date, "
+    "trim(regexp_replace(lower(nfc_normalize(name)), '[ \\t\\n\\r\\f\\v]+', ' ', 'g')) AS name_key, seller_id, min(price) AS price "
+    "FROM staged WHERE price > 0 AND name <> 'unknown' GROUP BY ALL), "
+    "ranged AS (SELECT *, min(price) OVER (PARTITION BY full_date, name_key) AS low FROM offers) "
+    "SELECT full_date, name_key, count(*) AS sellers, min(price) AS min_price, max(price) AS max_price, "
+    "list(seller_id ORDER BY seller_id) FILTER (price = low) AS cheapest_sellers FROM ranged "
+    "GROUP BY full_date, name_key HAVING count(*) >= 2")

@@ -21,7 +21,10 @@ from shelfwatch.operators import audits as A
 from shelfwatch.operators import dimensions as D
 from shelfwatch.operators import quality as Q
 from shelfwatch.operators import reports as R
-from shelfwatch.operators.facts import LOOKBACK_DAYS, fact_incremental_replay, fact_snapshot_full, has_off_date_rows
+from shelfwatch.operators import trends as N
+from shelfwatch.operators.facts import (
+    LOOKBACK_DAYS, expected_stream_fact, fact_incremental_replay, fact_snapshot_full, has_off_date_rows,
+)
 from shelfwatch.operators.forecast import product_sales_forecast
 from shelfwatch.operators.staging import brand_resolution_audit, stage_products, staging_rejects
 from shelfwatch.plans.daily import (
@@ -30,7 +33,7 @@ from shelfwatch.plans.daily import (
 )
 from shelfwatch.plans.warehouse import (
     by_run_date, replayed_fact, replayed_warehouse, run_date_range, staged_by_run_with_legacy, staged_rows,
-    stored_warehouse,
+    stored_restated_fact, stored_warehouse,
 )
 from shelfwatch.schemas import CATEGORY_EDGES_SCHEMA, LISTING_PAGES_SCHEMA
 from shelfwatch.session import fresh_dir
@@ -110,6 +113,11 @@ def fact_snapshot_incremental_job(spark: SparkSession, data_dir: str) -> DataFra
     return _append_days(spark, _stored_runs(spark, data_dir), "fact-daily")
 
 
+def expected_stream_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the file-by-file stream must have stored once every raw file has arrived."""
+    return expected_stream_fact(_staged(spark, data_dir))
+
+
 # -- reports over the fact the daily loads leave ------------------------------------------------
 
 def daily_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,6 +302,43 @@ def backfill_legacy_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _append_days(spark, stage_runs_once(runs, fresh_dir(spark, "staged-backfill")), "fact-backfill")
 
 
+# -- the restated fact and trends over it ----------------------------------------------------------
+
+def resent_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw(spark, f"{data_dir.rstrip('/')}/resent_listings.parquet")
+
+
+def _restated(spark, data_dir):
+    folder = data_dir.rstrip("/")
+    return stored_restated_fact(spark, f"{folder}/raw_listings.parquet", f"{folder}/resent_listings.parquet")
+
+
+def _product_categories(spark, data_dir):
+    resent = staged_rows(resent_listings(spark, data_dir))
+    return N.product_categories(_staged(spark, data_dir).unionByName(resent))
+
+
+def restate_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact after late and re-sent files: the last landed row of each product and date."""
+    return _restated(spark, data_dir)
+
+
+def smoothed_daily_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.smoothed_daily_sales(_restated(spark, data_dir))
+
+
+def discount_response_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.discount_response(_restated(spark, data_dir))
+
+
+def price_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.price_index(_restated(spark, data_dir), _product_categories(spark, data_dir))
+
+
+def revenue_change_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.revenue_change_drivers(_restated(spark, data_dir), _product_categories(spark, data_dir))
+
+
 # -- quality checks on the warehouse the daily runs leave ----------------------------------------
 
 def _check_tables(spark, data_dir) -> dict:
@@ -344,6 +389,10 @@ def counter_drop_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.counter_drop_events(fact_snapshot_full(_staged_direct(spark, data_dir)))
 
 
+def competing_offers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.competing_offers(_staged(spark, data_dir))
+
+
 def price_change_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.price_change_events(fact_snapshot_full(_staged_direct(spark, data_dir)))
 

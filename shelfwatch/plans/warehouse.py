@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.calendar import as_date
 from shelfwatch.operators import dimensions as D
 from shelfwatch.operators.facts import fact_incremental_replay, fact_snapshot_full
+from shelfwatch.operators.restatement import read_restated, restate
 from shelfwatch.operators.staging import stage_products
 from shelfwatch.schemas import FACT_COLUMNS, FACT_SCHEMA, STAGING_COLUMNS
 from shelfwatch.session import fresh_dir
@@ -162,6 +163,8 @@ class StoredWarehouse:
         self.spark = spark
         self.raw_path = raw_path
         self.store = TableStore(spark, fresh_dir(spark, "warehouse"))
+        self.restated: tuple | None = None
+        self.restated_store: TableStore | None = None
 
     def _stored(self, name: str, build, schema=None, partition_by: tuple[str, ...] = ()) -> DataFrame:
         if self.store.current_path(name) is None:
@@ -207,6 +210,18 @@ def stored_warehouse(spark: SparkSession, raw_path: str) -> StoredWarehouse:
     return _warehouses[key]
 
 
+def stored_restated_fact(spark: SparkSession, raw_path: str, resent_path: str) -> DataFrame:
+    """The restated fact over the raw files and the files sent again later, stored when first asked for."""
+    warehouse, folder = stored_warehouse(spark, raw_path), TableStore(spark, resent_path)
+    files = folder.listing(resent_path)
+    if warehouse.restated != files:
+        store = TableStore(spark, fresh_dir(spark, "restated"))
+        restate(store, warehouse.staging)
+        restate(store, staged_rows(read_raw(spark, resent_path)))
+        warehouse.restated, warehouse.restated_store = files, store
+    return read_restated(warehouse.restated_store)
+
+
 def write_warehouse(w: Warehouse, out_dir: str, skip: tuple[str, ...] = (), parallelism: int = 4) -> dict[str, str]:
     """Store the tables of a warehouse state as Parquet under ``out_dir``; the fact by date id.
 

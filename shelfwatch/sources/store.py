@@ -41,6 +41,10 @@ class TableStore:
             return []
         return [st.getPath().getName() for st in fs.listStatus(p)]
 
+    def has_files(self, name: str) -> bool:
+        """Whether a partitioned table was ever written."""
+        return self._exists(self.path(name))
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
