@@ -22,6 +22,7 @@ from shelfwatch.operators import dimensions as D
 from shelfwatch.operators import quality as Q
 from shelfwatch.operators import reports as R
 from shelfwatch.operators import trends as N
+from shelfwatch.operators.check_history import daily_check_failures
 from shelfwatch.operators.facts import (
     LOOKBACK_DAYS, expected_stream_fact, fact_incremental_replay, fact_snapshot_full, has_off_date_rows,
 )
@@ -358,6 +359,12 @@ def check_relationship_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.check_relationship(_check_tables(spark, data_dir))
 
 
+def daily_check_failures_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules that fail after the daily run of each date, as ``daily_run_job`` counts them."""
+    return daily_check_failures(by_run_date(_staged(spark, data_dir)), _warehouse(spark, data_dir).dim_date,
+                                *run_date_range(raw_listings(spark, data_dir)))
+
+
 def run_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.run_checks(_check_tables(spark, data_dir))
 
