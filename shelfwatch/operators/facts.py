@@ -35,7 +35,7 @@ from shelfwatch.functions.keys import category_key, delivery_key, snapshot_key
 from shelfwatch.operators.dimensions import DEFAULT_RUN_TS
 from shelfwatch.schemas import FACT_COLUMNS, FACT_SCHEMA, STAGING_COLUMNS
 from shelfwatch.sources.raw import file_date
-from shelfwatch.sources.store import TableStore
+from shelfwatch.sources.store import TableStore, sync_partitioned
 
 LOOKBACK_DAYS = 30
 LOAD_HOUR = 6
@@ -203,7 +203,7 @@ def previous_counter_asof(batch: DataFrame, history: DataFrame) -> DataFrame:
     """Backward as-of lookup: each batch row's latest history counter with a smaller date id.
 
     Written as a union and one window over ``product_id`` (no join fan-out):
-    the counter is carried forward from history rows only.
+    the counter is carried forward from history rows only. Adds it as ``_prev``, and its date as previous_date_id.
     """
     hist = history.select("product_id", "date_id", F.col("quantity_sold").alias("_hq"), F.lit(False).alias("_b"))
     cur = batch.select("*", F.lit(None).cast("int").alias("_hq"), F.lit(True).alias("_b"))
@@ -211,8 +211,9 @@ def previous_counter_asof(batch: DataFrame, history: DataFrame) -> DataFrame:
     w = Window.partitionBy("product_id").orderBy("date_id").rangeBetween(Window.unboundedPreceding, -1)
     # the greatest earlier date id wins; two stored rows on it resolve to the higher counter
     rank = F.when(~F.col("_b"), F.struct("date_id", "_hq"))
-    prev = F.when(F.col("date_id").isNotNull(), F.max_by("_hq", rank).over(w))
-    return both.withColumn("_prev", prev).where(F.col("_b")).drop("_hq", "_b")
+    prev = F.when(F.col("date_id").isNotNull(), F.max(rank).over(w))
+    return (both.withColumn("_p", prev).where(F.col("_b"))
+            .withColumn("_prev", F.col("_p._hq")).withColumn("previous_date_id", F.col("_p.date_id")).drop("_hq", "_b", "_p"))
 
 
 def daily_batch(staged_day: DataFrame, run_date, load_hour: int = LOAD_HOUR) -> DataFrame:
@@ -222,7 +223,8 @@ def daily_batch(staged_day: DataFrame, run_date, load_hour: int = LOAD_HOUR) ->
 
 
 def load_fact_day(store: TableStore, staged_day: DataFrame, run_date, idempotent: bool = True,
-                  lookback_days: int = LOOKBACK_DAYS, load_hour: int = LOAD_HOUR, regular: bool = False) -> dict:
+                  lookback_days: int = LOOKBACK_DAYS, load_hour: int = LOAD_HOUR, regular: bool = False,
+                  model: T.StructType = FACT_SCHEMA) -> dict:
     """Load one run date's staged rows into the stored fact table.
 
     History is read only from the partitions of the last ``lookback_days``
@@ -232,13 +234,16 @@ def load_fact_day(store: TableStore, staged_day: DataFrame, run_date, idempotent
     with no key check, as a plain append load does. Returns the number of
     rows loaded and their units, observed during the write. ``regular``
     states that every staged row is dated on the run date, which skips the
-    check for rows landing in other days' partitions.
+    check for rows landing in other days' partitions. The stored table is
+    aligned with ``model`` first, which may also hold previous_date_id, the
+    date that the increment is measured against.
     """
+    sync_partitioned(store, FACT_TABLE, model, ["date_id"])
     day = as_date(run_date)
     run_id = int(day.strftime("%Y%m%d"))
     floor = day - dt.timedelta(days=lookback_days)
     loaded_at = dt.datetime.combine(day, dt.time(load_hour))
-    history = (store.read_partitioned(FACT_TABLE, FACT_SCHEMA)
+    history = (store.read_partitioned(FACT_TABLE, model)
                .where((F.col("date_id") >= int(floor.strftime("%Y%m%d")))
                       & (F.to_date("extracted_at") >= F.lit(floor))))
     if idempotent:
@@ -255,7 +260,7 @@ def load_fact_day(store: TableStore, staged_day: DataFrame, run_date, idempotent
     obs = Observation(f"fact_load_{run_id}")
     out = (previous_counter_asof(batch, history)
            .withColumn("estimated_sold_increment", counter_delta(F.col("quantity_sold"), F.col("_prev")).cast("int"))
-           .select(*FACT_COLUMNS)
+           .select(*[F.col(f.name).cast(f.dataType) for f in model.fields])
            .observe(obs, F.count(F.lit(1)).alias("fact_rows"),
                     F.count(F.when(F.col("date_id") == run_id, 1)).alias("own_rows"),
                     F.coalesce(F.sum("estimated_sold_increment"), F.lit(0)).cast("bigint").alias("units")))
@@ -271,16 +276,16 @@ def load_fact_day(store: TableStore, staged_day: DataFrame, run_date, idempotent
         in_foreign = F.col("date_id").isin(ids) if ids else F.lit(False)
         if None in foreign:
             in_foreign = in_foreign | F.col("date_id").isNull()
-        keep = (store.read_partitioned(FACT_TABLE, FACT_SCHEMA).where(in_foreign)
-                .where(F.col("loaded_at") != F.lit(loaded_at)).select(*FACT_COLUMNS))
+        keep = (store.read_partitioned(FACT_TABLE, model).where(in_foreign)
+                .where(F.col("loaded_at") != F.lit(loaded_at)).select(*model.names))
         merged = keep.unionByName(out).checkpoint(eager=True)
         store.overwrite_partitions(FACT_TABLE, merged, ["date_id"])
     metrics = obs.get
     if idempotent and not metrics["own_rows"]:
         # a write replaces only partitions it has rows for
-        store.empty_partition(FACT_TABLE, "date_id", run_id, FACT_SCHEMA)
+        store.empty_partition(FACT_TABLE, "date_id", run_id, model)
     if foreign:
-        written = read_fact(store).where(F.col("loaded_at") == F.lit(loaded_at))
+        written = store.read_partitioned(FACT_TABLE, model).where(F.col("loaded_at") == F.lit(loaded_at))
         row = written.agg(F.count(F.lit(1)), F.coalesce(F.sum("estimated_sold_increment"), F.lit(0))).first()
         metrics = {"fact_rows": row[0], "units": row[1]}
     return {"fact_rows": int(metrics["fact_rows"] or 0), "units": int(metrics["units"] or 0)}

@@ -221,6 +221,14 @@ def staged_reader(stored_runs: DataFrame):
     return lambda d: stored_runs.where(F.col("run_date") == F.lit(as_date(d))).select(*STAGING_COLUMNS)
 
 
+def store_tables(store: TableStore, tables: dict[str, DataFrame]) -> None:
+    """Store a whole warehouse state, named as the data-quality rules name it, as the daily job would leave it."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        fact = pool.submit(store_fact, store, tables["fact"].hint("rebalance", "date_id"))
+        for f in [pool.submit(store.replace, n, t) for n, t in tables.items() if n != "fact"] + [fact]:
+            f.result()
+
+
 def store_fact(store: TableStore, fact: DataFrame) -> None:
     """Write a whole fact (a backfill) into the stored table, partitioned by date id."""
     store.overwrite_partitions(FACT_TABLE, fact, ["date_id"])

@@ -14,8 +14,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from shelfwatch.functions.calendar import as_date, date_range
+from shelfwatch.functions.calendar import as_date, date_from_id, date_range
 from shelfwatch.operators import approx as X
 from shelfwatch.operators import audits as A
 from shelfwatch.operators import dimensions as D
@@ -23,25 +24,29 @@ from shelfwatch.operators import quality as Q
 from shelfwatch.operators import reports as R
 from shelfwatch.operators import trends as N
 from shelfwatch.operators.check_history import daily_check_failures
+from shelfwatch.operators.dashboard import dashboard_charts
 from shelfwatch.operators.facts import (
-    LOOKBACK_DAYS, expected_stream_fact, fact_incremental_replay, fact_snapshot_full, has_off_date_rows,
+    FACT_TABLE, expected_stream_fact, fact_incremental_replay, fact_snapshot_full, has_off_date_rows,
+    load_fact_day, read_fact,
 )
 from shelfwatch.operators.forecast import product_sales_forecast
 from shelfwatch.operators.staging import brand_resolution_audit, stage_products, staging_rejects
+from shelfwatch.plans.crawl import crawl_to_warehouse
 from shelfwatch.plans.daily import (
-    replay_dim_product, replay_fact_loads, run_daily_range, stage_run_date, stage_runs_once, staged_reader,
-    store_fact,
+    DIMENSION_KEYS, replay_dim_product, replay_fact_loads, run_daily_range, stage_run_date, stage_runs_once, staged_reader,
+    store_fact, store_tables, warehouse_tables,
 )
 from shelfwatch.plans.warehouse import (
-    by_run_date, replayed_fact, replayed_warehouse, run_date_range, staged_by_run_with_legacy, staged_rows,
+    by_run_date, replayed_warehouse, run_date_range, staged_by_run_with_legacy, staged_rows,
     stored_restated_fact, stored_warehouse,
 )
-from shelfwatch.schemas import CATEGORY_EDGES_SCHEMA, LISTING_PAGES_SCHEMA
+from shelfwatch.schemas import CATEGORY_EDGES_SCHEMA, FACT_SCHEMA, LISTING_PAGES_SCHEMA
 from shelfwatch.session import fresh_dir
 from shelfwatch.sources import pages as P
+from shelfwatch.sources.catalog import register_tables
 from shelfwatch.sources.categories import CRAWL_ROOT, category_closure, category_leaves
 from shelfwatch.sources.raw import file_date, partition_by_file_date, read_legacy, read_raw, unified_raw
-from shelfwatch.sources.store import TableStore
+from shelfwatch.sources.store import TableStore, sync_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -146,23 +151,28 @@ def weighted_avg_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.weighted_avg_price_by_category(w.fact, w.dim_date, w.dim_category)
 
 
-def _fact_for_day(spark, data_dir, day):
-    """The fact from the day's lookback on, and the day (the last landed one if not given).
-
-    Earlier files can't change the day's increments, so they aren't staged.
-    """
-    raw = raw_listings(spark, data_dir)
-    day = as_date(day) if day is not None else run_date_range(raw)[1]
-    first = day - dt.timedelta(days=LOOKBACK_DAYS)
-    return replayed_fact(staged_rows(raw.where(file_date(F.col("source_file")) >= F.lit(first)))), day
+def _day_report(report, spark, data_dir, day):
+    """A report on one day of the stored fact (the last landed day if none is given), which reads that day's partition."""
+    return report(_fact(spark, data_dir), day or run_date_range(raw_listings(spark, data_dir))[1])
 
 
 def revenue_on_day_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
-    return R.revenue_on_day(*_fact_for_day(spark, data_dir, day))
+    return _day_report(R.revenue_on_day, spark, data_dir, day)
 
 
 def units_on_day_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
-    return R.units_on_day(*_fact_for_day(spark, data_dir, day))
+    return _day_report(R.units_on_day, spark, data_dir, day)
+
+
+# The layer that each stored table is found under in SQL.
+LAYERS = {"staging": "staging", FACT_TABLE: "marts", "dim_date": "marts", **dict.fromkeys(DIMENSION_KEYS, "marts")}
+
+
+def dashboard_refresh_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Every chart of the sales dashboard, read from the stored tables by their names in SQL."""
+    register_tables(_daily_state(spark, data_dir), LAYERS)
+    tables = [spark.table(f"marts.{t}") for t in (FACT_TABLE, "dim_date", "dim_brand", "dim_seller")]
+    return dashboard_charts(*tables, day or run_date_range(raw_listings(spark, data_dir))[1])
 
 
 def top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,6 +279,27 @@ def fact_load_idempotent_job(spark: SparkSession, data_dir: str) -> DataFrame:
                              regular=not has_off_date_rows(stored))
 
 
+# From this run date on the fact has a new model: the date that the increment is measured against
+# is added, the discount is dropped and the counter is wider.
+NEW_MODEL_FROM = dt.date(2026, 4, 8)
+NEW_FACT_MODEL = StructType([StructField("quantity_sold", LongType()) if f.name == "quantity_sold" else f
+                             for f in FACT_SCHEMA.fields if f.name != "discount"]
+                            + [StructField("previous_date_id", IntegerType())])
+
+
+def fact_model_change_job(spark: SparkSession, data_dir: str, changed=NEW_MODEL_FROM, reloaded=dt.date(2026, 3, 10)) -> DataFrame:
+    """The daily loads across a change of the fact's model; at the end an old date is loaded again by the new one."""
+    stored = _stored_runs(spark, data_dir)
+    store, staged_for = _store(spark, "fact-model"), staged_reader(stored)
+    before = stored.where(F.col("run_date") < F.lit(changed))
+    sync_partitioned(store, FACT_TABLE, FACT_SCHEMA, ["date_id"])
+    store_fact(store, fact_incremental_replay(before))
+    dates = [r[0] for r in stored.where(F.col("run_date") >= F.lit(changed)).select("run_date").distinct().collect()]
+    for day in [*sorted(dates), reloaded]:
+        load_fact_day(store, staged_for(day), day, model=NEW_FACT_MODEL)
+    return store.read_partitioned(FACT_TABLE, NEW_FACT_MODEL).select(*NEW_FACT_MODEL.names)
+
+
 def fact_append_rerun_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replayed fact stored, then the last run date appended once more with no key check."""
     stored = _stored_runs(spark, data_dir)
@@ -342,9 +373,24 @@ def revenue_change_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- quality checks on the warehouse the daily runs leave ----------------------------------------
 
+def _store_daily_state(spark, data_dir, purpose) -> TableStore:
+    """A new store holding the tables that the daily runs leave."""
+    store = _store(spark, purpose)
+    store_tables(store, replayed_warehouse(spark, _staged(spark, data_dir)).tables() | {"fact": _fact(spark, data_dir)})
+    return store
+
+
+def _daily_state(spark, data_dir) -> TableStore:
+    """The stored tables that the daily runs leave, shared by the jobs that only read them."""
+    w = _warehouse(spark, data_dir)
+    if w.daily_state is None:
+        w.daily_state = _store_daily_state(spark, data_dir, "daily-state")
+    return w.daily_state
+
+
 def _check_tables(spark, data_dir) -> dict:
-    """The warehouse the daily runs leave, with the stored fact, which several rules read."""
-    return replayed_warehouse(spark, _staged(spark, data_dir)).tables() | {"fact": _fact(spark, data_dir)}
+    """The stored tables that the daily runs leave: rules are checked after the load has committed."""
+    return warehouse_tables(_daily_state(spark, data_dir))
 
 
 def check_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -485,5 +531,23 @@ def land_raw_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed
 
 
+def crawl_to_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job from crawled pages to checked tables, on top of the raw files' days; returns the fact rows it loaded."""
+    store = _store_daily_state(spark, data_dir, "crawl")
+    dates = crawl_to_warehouse(spark, store, _pages(spark, data_dir), _edges(spark, data_dir))
+    day = date_from_id(F.col("date_id"))
+    return (read_fact(store).where(F.col("date_id").isin([int(f"{d:%Y%m%d}") for d in dates]))
+            .select("product_id", day.alias("full_date"), "seller_id", "brand_id", "price", "quantity_sold",
+                    "estimated_sold_increment"))
+
+
+def missing_product_causes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known products that each crawl lacks, with the reason."""
+    pages, edges = _pages(spark, data_dir), _edges(spark, data_dir)
+    columns = ["id", "extracted_at", "primary_category_path"]
+    rows = raw_listings(spark, data_dir).select(*columns).unionByName(P.raw_snapshot_rows(pages, edges).select(*columns))
+    return A.missing_product_causes(A.seen_products(rows), pages, category_leaves(edges))
+
+
 def crawl_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.crawl_audit(_pages(spark, data_dir))

@@ -163,6 +163,7 @@ class StoredWarehouse:
         self.spark = spark
         self.raw_path = raw_path
         self.store = TableStore(spark, fresh_dir(spark, "warehouse"))
+        self.daily_state: TableStore | None = None
         self.restated: tuple | None = None
         self.restated_store: TableStore | None = None
 

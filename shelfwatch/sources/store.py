@@ -24,6 +24,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.aligned: dict[str, list] = {}  # partitioned tables known to follow a model
 
     # -- file-system helpers -------------------------------------------------
     def _fs_path(self, path: str):
@@ -158,3 +159,33 @@ def sync_columns(target: DataFrame, incoming_schema: T.StructType) -> DataFrame:
 def sync_stored_table(store: TableStore, name: str, incoming_schema: T.StructType) -> DataFrame:
     """Align a stored table's columns with an incoming model and store the result as a new version."""
     return store.replace(name, sync_columns(store.read(name), incoming_schema))
+
+
+# Type changes that the Parquet reader makes by itself.
+_WIDENED = {("int", "bigint"), ("float", "double"), ("int", "double")}
+
+
+def sync_partitioned(store: TableStore, name: str, model: T.StructType, partition_by: Sequence[str]) -> bool:
+    """Align a partitioned table with ``model`` before a load; returns whether its stored rows were written again.
+
+    The table's model is kept beside it. Columns that the new model adds, drops
+    or widens need no work: stored dates read by the new model as they are, with
+    NULL in new columns. Only another change of type writes stored rows again.
+    """
+    columns = [(f.name, f.dataType.simpleString()) for f in model.fields]
+    if store.aligned.get(name) == columns:
+        return False
+    record, before = f"{name}_model", columns
+    if store.current_path(record) is not None:
+        before = [tuple(r) for r in store.read(record).orderBy("place").select("name", "type").collect()]
+    known = dict(before)
+    rewrite = store.has_files(name) and any(
+        known.get(c, t) != t and (known[c], t) not in _WIDENED for c, t in columns)
+    if rewrite:
+        stored = store.read_partitioned(name, T.StructType.fromDDL(", ".join(f"`{c}` {t}" for c, t in before)))
+        store.overwrite_partitions(name, sync_columns(stored, model), partition_by)
+    if before != columns or store.current_path(record) is None:
+        rows = [(i, c, t) for i, (c, t) in enumerate(columns)]
+        store.replace(record, store.spark.createDataFrame(rows, "place int, name string, type string").coalesce(1))
+    store.aligned[name] = columns
+    return rewrite
