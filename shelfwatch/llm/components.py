@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.storing import stored
 
+# Tasks over which the neighbours of one node are spread.
+SPREAD = 64
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest id that each node reaches: node, root, for every node other than its own root.
@@ -19,7 +22,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
 
     def least(pairs: DataFrame) -> DataFrame:
-        return pairs.join(pairs.groupBy("a").agg(F.min("b").alias("m")), "a").withColumn("m", F.least("a", "m"))
+        """Each pair with the smallest neighbour of its node. A node's pairs are dealt out, and their minima joined back."""
+        dealt = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(SPREAD)))
+        parts = dealt.groupBy("a", "part").agg(F.min("b").alias("m"))
+        parts = parts.withColumn("m", F.min("m").over(Window.partitionBy("a")))
+        return dealt.join(parts, ["a", "part"]).select("a", "b", F.least("a", "m").alias("m"))
 
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links, before = stored(links), None

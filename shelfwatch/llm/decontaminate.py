@@ -12,6 +12,8 @@ a filter on the array's size, and would compute the whole array again for it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,22 +81,22 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .select("doc_id", F.explode_outer("marks").alias("mark"))
             .join(_small(marks), "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks")))
 
-    def around(w: Column, marks: Column) -> Column:
-        """Windows of a document that hold a hit: their first word and their text."""
-        def starts(size: int, back: int, length: int) -> Column:
-            grams = _gram_hashes(w, size)
-            at = F.filter(F.transform(grams, lambda h, i: F.when(F.array_contains(marks, h), i + 1)),
-                          lambda i: i.isNotNull())
-            near = F.array_distinct(F.flatten(F.transform(at, lambda i: F.sequence(i - back, i))))
-            near = F.filter(near, lambda i: (i >= 1) & (i + length - 1 <= F.size(w)))
-            return F.transform(near, lambda i: F.struct(i.alias("start"), F.lit(length).alias("length"),
-                                                        F.array_join(F.slice(w, i, length), " ").alias("window")))
-        return F.concat(starts(GRAM, WINDOW - GRAM, WINDOW), *(starts(n, 0, n) for n in sizes))
-
-    candidates = (docs.select("doc_id", "text").join(hits, "doc_id", "left")
-                  .select("doc_id", "marks", words(F.col("text")).alias("w"))
-                  .select("doc_id", F.size("w").cast("long").alias("n_words"),
-                          F.when(F.col("marks").isNotNull(), around(F.col("w"), F.col("marks"))).alias("near")))
+    # Where the hit documents hold the kept hashes: joined by position, so that long matches take no longer than others.
+    held = hits.select("doc_id", F.explode_outer("marks").alias("mark"))
+    texts = docs.select("doc_id", "text").join(hits.select("doc_id"), "doc_id", "left_semi").select(
+        "doc_id", words(F.col("text")).alias("w"))
+    starts = [(GRAM, WINDOW - GRAM, WINDOW), *((n, 0, n) for n in sizes)]
+    places = reduce(DataFrame.union, [
+        texts.select("doc_id", F.posexplode_outer(_gram_hashes(F.col("w"), size)).alias("i", "mark"))
+        .join(held, ["doc_id", "mark"])
+        .select("doc_id", F.explode_outer(F.sequence(F.col("i") + 1 - back, F.col("i") + 1)).alias("start"), F.lit(length).alias("length"))
+        for size, back, length in starts]).where("start >= 1").distinct()
+    near = places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("near"))
+    candidates = (docs.select("doc_id", "text").join(near, "doc_id", "left").select("doc_id", "near", words(F.col("text")).alias("w"))
+                  .select("doc_id", F.size("w").cast("long").alias("n_words"), F.transform(
+                      F.filter("near", lambda x: x["start"] + x["length"] - 1 <= F.size("w")),
+                      lambda x: F.struct(x["start"].alias("start"), x["length"].alias("length"),
+                                         F.array_join(F.slice("w", x["start"], x["length"]), " ").alias("window"))).alias("near")))
     found = (candidates.select("doc_id", "n_words", F.explode_outer("near").alias("at"))
              .select("doc_id", "n_words", "at.start", "at.length", "at.window")
              .join(_small(windows), "window", "left")

@@ -25,6 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_PAGES = 400
+# Blocks labelled side by side, padding included, and blocks of a long page that are learned together.
+BATCH_BLOCKS = 20_000
+LEARNED_BLOCKS = 200
 TAG_SIZE, WORD_SIZE, HIDDEN = 32, 8, 16
 FEATURES = TAG_SIZE + WORD_SIZE + 4
 STEPS = 400
@@ -159,8 +162,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def _run(x: np.ndarray, w: np.ndarray, live: np.ndarray):
-    """One LSTM over padded sequences (time, page, feature): outputs, and what the gradient needs."""
+def _run(x: np.ndarray, w: np.ndarray, live: np.ndarray, learning: bool = False):
+    """One LSTM over padded sequences (time, page, feature): outputs, and when learning what the gradient needs."""
     steps, n, _ = x.shape
     h, c = np.zeros((n, HIDDEN), np.float32), np.zeros((n, HIDDEN), np.float32)
     outputs, saved = np.zeros((steps, n, HIDDEN), np.float32), []
@@ -173,7 +176,8 @@ def _run(x: np.ndarray, w: np.ndarray, live: np.ndarray):
         squashed = np.tanh(c)
         h = o * squashed * live[t, :, None]
         outputs[t] = h
-        saved.append((z, i, f, o, u, old, squashed))
+        if learning:
+            saved.append((z, i, f, o, u, old, squashed))
     return outputs, saved
 
 
@@ -214,20 +218,21 @@ class BlockLabeller:
     back: np.ndarray
     out: np.ndarray
 
-    def _forward(self, pages: list[np.ndarray]):
+    def _forward(self, pages: list[np.ndarray], learning: bool = False):
         x, y, live = _padded(pages)
         lengths = np.array([len(p) for p in pages])
-        h, saved_h = _run(x, self.ahead, live)
-        b, saved_b = _run(y, self.back, live)
+        h, saved_h = _run(x, self.ahead, live, learning)
+        b, saved_b = _run(y, self.back, live, learning)
         both = np.concatenate([h, _turned(b, lengths), x], axis=2)
         return both @ self.out, both, saved_h, saved_b, live, lengths
 
     def label(self, pages: list[np.ndarray]) -> list[np.ndarray]:
         """For each page, which of its blocks belong to the article. Pages of like length run together."""
         found: list = [np.zeros(0, bool)] * len(pages)
-        order = sorted((k for k in range(len(pages)) if len(pages[k])), key=lambda k: len(pages[k]))
-        for i in range(0, len(order), 64):
-            part = order[i:i + 64]
+        order = sorted((k for k in range(len(pages)) if len(pages[k])), key=lambda k: -len(pages[k]))
+        while order:
+            together = max(1, min(64, BATCH_BLOCKS // len(pages[order[0]])))
+            part, order = order[:together], order[together:]
             scores = self._forward([pages[k] for k in part])[0]
             for j, k in enumerate(part):
                 found[k] = scores[:len(pages[k]), j] > 0
@@ -240,7 +245,7 @@ class BlockLabeller:
         means, squares = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
         for step in range(1, steps + 1):
             part = rng.choice(len(pages), min(16, len(pages)), replace=False)
-            scores, both, saved_h, saved_b, live, lengths = self._forward([pages[k] for k in part])
+            scores, both, saved_h, saved_b, live, lengths = self._forward([pages[k] for k in part], True)
             want = np.zeros_like(scores)
             for j, k in enumerate(part):
                 want[:lengths[j], j] = labels[k]
@@ -295,9 +300,9 @@ def fit_block_labeller(pages: DataFrame, sample: int = SAMPLE_PAGES) -> BlockLab
                 where = rng.integers(len(made) + 1)
                 made[where:where] = [(((*inner, *part, *leaf), texts[rng.integers(len(texts))], 0), 0)
                                      for _ in range(rng.integers(1, 4))]
-            made = made[:200]
-            inputs.append(_vectors([b for b, _ in made]))
-            labels.append(np.array([y for _, y in made], np.float32))
+            for i in range(0, len(made), LEARNED_BLOCKS):
+                inputs.append(_vectors([b for b, _ in made[i:i + LEARNED_BLOCKS]]))
+                labels.append(np.array([y for _, y in made[i:i + LEARNED_BLOCKS]], np.float32))
     scale = rng.standard_normal
     model = BlockLabeller((0.15 * scale((FEATURES + HIDDEN, 4 * HIDDEN))).astype(np.float32),
                           (0.15 * scale((FEATURES + HIDDEN, 4 * HIDDEN))).astype(np.float32),

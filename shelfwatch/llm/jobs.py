@@ -6,6 +6,9 @@
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,9 +67,14 @@ def near_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4)
 
 
+def surrogate_key() -> str:
+    """The secret key of surrogates, from the environment variable SURROGATE_KEY; without it, a new one for each run."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(16)
+
+
 def surrogates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced."""
-    return replace_personal_data(read_table(spark, data_dir, "documents"))
+    return replace_personal_data(read_table(spark, data_dir, "documents"), surrogate_key())
 
 
 def license_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:

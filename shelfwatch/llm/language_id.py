@@ -32,10 +32,11 @@ def learn_dictionaries(docs: DataFrame, size: int = DICTIONARY_BYTES,
     """A dictionary of up to ``size`` bytes for each value of ``lang``, from at most ``texts`` of its texts.
 
     Rows without text or language are left out. One text is drawn per language
-    and hash bucket, so the sample has a known bound and is broadcast.
+    and hash bucket, so the sample has a known bound and is broadcast. A long
+    text gives its first ``8 * size // texts`` characters, so that none fills a dictionary alone.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    drawn = (known.groupBy("lang", (F.xxhash64("doc_id", F.lit(7)) % texts).alias("_bucket"))
+    drawn = (known.groupBy("lang", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(texts)).alias("_bucket"))
              .agg(F.min("doc_id").alias("doc_id")).select("doc_id", F.col("lang").alias("_lang")))
     rows = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
             .select("_lang", "doc_id", F.substring("text", 1, 8 * size // texts).alias("text")).toPandas())

@@ -1,12 +1,13 @@
 """Personal data replaced by surrogates of the same kind.
 
 Each distinct e-mail address, phone number, IP address, card or bank account number,
-account key or titled name gets one surrogate made from a secret key, so that mentions
-of one entity stay mentions of one entity, in all documents. A surrogate keeps
-the form: digits stay digits, cards keep their issuer digit and a valid check
-digit, bank accounts their country and valid check digits, names keep gender and script. Surrogates that two entities would share,
-or that are themselves found in the texts, are made again. Everything is
-DataFrame code.
+account key or word of a titled name gets one surrogate made from a secret key, so that
+mentions of one entity stay mentions of one entity, in all documents. People are found by
+their title; where their names stand without one in the same document, they are replaced
+too. A surrogate keeps the form: digits stay digits, cards keep their issuer digit and a
+valid check digit, bank accounts their country and valid check digits, names keep gender and
+script. Surrogates that two entities would share, or that are themselves found in the texts,
+are made again, and made longer once a form is used up. Everything is DataFrame code.
 """
 
 from __future__ import annotations
@@ -16,14 +17,19 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.storing import stored
 
-KEY = "surrogates"
 BROADCAST_ROWS = 200_000
+# Rounds in which a surrogate keeps the length of its entity while it looks for a free value.
+SAME_LENGTH_ROUNDS = 3
 
 # Titles before names in English, German, French, Spanish and Russian: of women, of men and of either.
 TITLES_F = r"Mrs\.?|Ms\.?|Miss|Frau|Mme\.?|Madame|Mlle\.?|Mademoiselle|Sra\.?|Srta\.?|[Ss]eñora|[Ss]eñorita|[Dd]oña|г-жа"
 TITLES_M = r"Mr\.?|Herrn?|M\.|Monsieur|Sr\.?|[Ss]eñor|don|г-н"
 TITLES = r"Dr\.?|Dra\.|Prof\.?|Professor"
 
+# A word of a name, also one of several parts; initials and small words that may stand before it.
+NAME_WORD = r"\p{Lu}(?:\p{L}|['’\-](?=\p{Lu}))+"
+BEFORE_NAMES = r"(?:\p{Lu}\.|von|van|den|der|de|del|della|di|da|la|le) "
+
 # What counts as personal data, tried in this order at each place of a text.
 PATTERNS = {
     "email": r"[\w.%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}",
@@ -41,8 +47,8 @@ PATTERNS = {
                       r"|0[1-9]\d{1,3}(?: ?/ ?|[ \-])(?:\d{3,4}(?:[ \-]\d{2,5}){1,2}|\d{4,8})|0\d(?: \d{4}){2}"
                       r"|[6-9]\d{2}(?:[ \-]\d{3}){2}|[6-9]\d{2}(?:[ \-]\d{2}){3})(?![\w\-]|\.\d)",
     "card": r"(?<!\w)\d{4}(?:[ \-]?\d{4}){2}[ \-]?\d{1,7}(?!\w)",
-    "name": rf"(?=\p{{Lu}}\p{{Ll}})(?<=(?<![\p{{L}}\d])(?:{TITLES_F}|{TITLES_M}|{TITLES}) )(?!(?:{TITLES})(?!\p{{L}}))"
-            r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "name": rf"(?=\p{{Lu}}[\p{{Ll}}'’.]|{BEFORE_NAMES})(?<=(?<![\p{{L}}\d])(?:{TITLES_F}|{TITLES_M}|{TITLES}) )"
+            rf"(?!(?:{TITLES})(?!\p{{L}}))(?:{BEFORE_NAMES})*{NAME_WORD}(?: (?:{BEFORE_NAMES})*{NAME_WORD}){{0,2}}",
 }
 
 # First names by script and gender; a gender that can't be told takes either.
@@ -67,8 +73,7 @@ def _kind(value: Column) -> Column:
     kind = kind.when(value.rlike(f"^(?:{PATTERNS['ipv6']})$"), "ipv6").when(value.rlike(f"^(?:{PATTERNS['iban']})$"), "iban")
     kind = kind.when(value.rlike(r"^\d{3}-\d{2}-\d{4}$"), "ssn")
     kind = kind.when(value.rlike(f"^(?:{PATTERNS['national_phone']})$"), "national_phone")
-    kind = kind.when(value.rlike(r"^\d[\d \-]{11,}$"), "card")
-    return kind.when(value.rlike(r"^\p{Lu}\p{Ll}+( \p{Lu}\p{Ll}+)?$"), "name").otherwise("secret")
+    return kind.when(value.rlike(r"^\d[\d \-]{11,}$"), "card").otherwise("secret")
 
 
 def _signs(value: Column) -> Column:
@@ -119,34 +124,57 @@ def _surrogate(value: Column, kind: Column, gender: Column, attempt: Column, key
         lists = F.create_map(*(x for k, v in table.items() for x in (F.lit(k), F.lit(v))))
         return F.element_at(F.element_at(lists, name), 1 + number(F.lit(i)) % 16)
 
-    surname = F.concat(F.initcap(pick(SYLLABLES, script, 1)), *(pick(SYLLABLES, script, i) for i in (2, 3, 4, 5)))
-    person = F.when(value.contains(" "), F.concat_ws(" ", pick(FIRST_NAMES, F.concat_ws("_", script, sex), 0), surname))
-    return (F.when(kind == "ip", ip).when(kind == "card", card).when(kind == "iban", iban).when(kind == "name", F.coalesce(person, surname))
-            .otherwise(same_form))
+    def syllables(n: Column) -> Column:
+        """That many syllables of the script."""
+        known = F.element_at(F.create_map(*(x for k, v in SYLLABLES.items() for x in (F.lit(k), F.lit(v)))), script)
+        return F.array_join(F.transform(F.sequence(F.lit(1), n), lambda i: F.element_at(known, 1 + number(i) % 16)), "")
+
+    surname = F.initcap(syllables(5 + attempt))
+    given = F.concat(pick(FIRST_NAMES, F.concat_ws("_", script, sex), 0),
+                     F.when(attempt > 0, F.concat(F.lit("-"), F.initcap(syllables(attempt + 1)))).otherwise(""))
+    made = (F.when(kind == "ip", ip).when(kind == "card", card).when(kind == "iban", iban).when(kind == "surname", surname)
+            .when(kind == "given", given).otherwise(same_form))
+    longer = attempt - SAME_LENGTH_ROUNDS
+    address = F.concat_ws(":", *(F.substr(digest, F.lit(4 * i + 1), F.lit(4)) for i in range(8)))
+    return (F.when((longer <= 0) | kind.isin("given", "surname"), made).when(kind.isin("ip", "ipv6"), address)
+            .when(kind == "email", F.concat(F.substr(digest, F.lit(1), 4 * longer), made))
+            .otherwise(F.concat(made, F.substr(F.regexp_replace(digest, "[a-f]", ""), F.lit(1), 3 * longer))))
+
+
+def _mentions(docs: DataFrame, pattern: str) -> DataFrame:
+    """Entities of each document: value, and for words of names also their role and whether a woman's title goes before."""
+    every = f"{TITLES_F}|{TITLES_M}|{TITLES}"
+
+    def entities(value: Column, i: Column) -> Column:
+        before = F.substr(F.get("gaps", i), F.greatest(F.lit(1), F.length(F.get("gaps", i)) - 20))
+        female = F.when(before.rlike(rf"(?<!\p{{L}})(?:{TITLES_F}) $"), True).when(
+            before.rlike(rf"(?<!\p{{L}})(?:{TITLES_M}) $"), False)
+        words = F.regexp_extract_all(value, F.lit(NAME_WORD), F.lit(0))
+        parts = F.transform(words, lambda word, j: F.struct(
+            word.alias("value"), F.when(j == F.size(words) - 1, "surname").otherwise("given").alias("role"), female.alias("female")))
+        return F.when(before.rlike(rf"(?<!\p{{L}})(?:{every}) $"), parts).otherwise(F.array(F.struct(
+            value.alias("value"), F.lit(None).cast("string").alias("role"), F.lit(None).cast("boolean").alias("female"))))
+
+    found = docs.select("doc_id", "text").where(F.regexp_like("text", F.lit(pattern))).select(
+        "doc_id", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("found"), F.split("text", pattern).alias("gaps"))
+    return found.select("doc_id", F.explode_outer(F.flatten(F.transform("found", entities))).alias("at")).select(
+        "doc_id", "at.*").distinct()
 
 
-def replace_personal_data(docs: DataFrame, key: str = KEY) -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every entity in ``text`` replaced, and a column n_replaced.
 
-    All other columns, their order and all rows stay, repeated ones too. A null
-    text stays null. The same key gives the same surrogates for the same texts.
+    All other columns, their order and all rows stay, repeated ones too; a
+    column n_replaced that was there before gives way. A null text stays null.
+    The same ``key`` gives the same surrogates for the same texts, so whoever
+    knows it can test guesses: keep it secret. n_replaced counts the places
+    that the patterns found, not later mentions of a person without a title.
     """
-    pattern = F.lit(_pattern())
-
-    def female(before: Column) -> Column:
-        """Whether the title that ends ``before`` is a woman's; null where it can't be told."""
-        return F.when(before.rlike(rf"(?<!\p{{L}})(?:{TITLES_F}) $"), True).when(
-            before.rlike(rf"(?<!\p{{L}})(?:{TITLES_M}) $"), False)
-
-    mentions = docs.select("doc_id", "text").where(F.regexp_like("text", pattern)).select(
-        "doc_id", F.regexp_extract_all("text", pattern, F.lit(0)).alias("found"),
-        F.split("text", _pattern()).alias("gaps"))
-    mentions = stored(mentions.select("doc_id", F.explode_outer(F.transform("found", lambda v, i: F.struct(
-        v.alias("value"), female(F.get("gaps", i)).alias("female")))).alias("at")).select(
-        "doc_id", "at.value", "at.female").distinct())
-    entities = (mentions.groupBy("value").agg(F.max("female").alias("female"))
-                .withColumn("kind", _kind(F.col("value")))
-                .withColumn("gender", F.when(F.col("kind") == "name", F.when(F.col("female"), "f").when(~F.col("female"), "m"))))
+    pattern = _pattern()
+    mentions = stored(_mentions(docs, pattern))
+    entities = (mentions.groupBy("value").agg(F.max("female").alias("female"), F.max("role").alias("role"))
+                .withColumn("kind", F.coalesce("role", _kind(F.col("value"))))
+                .withColumn("gender", F.when(F.col("female"), "f").when(~F.col("female"), "m")))
 
     made = entities.withColumn("attempt", F.lit(0))
     while True:
@@ -161,16 +189,24 @@ def replace_personal_data(docs: DataFrame, key: str = KEY) -> DataFrame:
             break
         made = checked.withColumn("attempt", F.col("attempt") + F.col("clash").cast("int")).drop("clash", "surrogate")
 
-    swaps = (mentions.select("doc_id", "value").distinct().join(made.select("value", "surrogate"), "value")
+    swaps = (mentions.groupBy("doc_id", "value").agg(F.max("role").alias("role")).join(made.select("value", "surrogate"), "value")
              .groupBy(F.col("doc_id").alias("_doc")).agg(
-                 F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_swaps")))
+                 F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_swaps"),
+                 (F.count("role") > 0).alias("_named")))
     if swaps.count() <= BROADCAST_ROWS:
         swaps = F.broadcast(swaps)
     found = (docs.join(swaps, docs["doc_id"] == swaps["_doc"], "left")
-             .withColumn("_found", F.when(F.col("_swaps").isNotNull(), F.regexp_extract_all("text", pattern, F.lit(0))))
-             .withColumn("_gaps", F.when(F.col("_swaps").isNotNull(), F.split("text", _pattern()))))
+             .withColumn("_found", F.when(F.col("_swaps").isNotNull(), F.regexp_extract_all("text", F.lit(pattern), F.lit(0))))
+             .withColumn("_gaps", F.when(F.col("_swaps").isNotNull(), F.split("text", pattern))))
+
+    def renamed(part: Column) -> Column:
+        """A part of a text with the words of the document's names replaced."""
+        words = F.regexp_extract_all(part, F.lit(NAME_WORD), F.lit(0))
+        return F.when(F.col("_named"), F.array_join(F.transform(F.split(part, NAME_WORD), lambda rest, i: F.concat(
+            rest, F.coalesce(F.element_at("_swaps", F.get(words, i)), F.get(words, i), F.lit("")))), "")).otherwise(part)
+
     text = F.array_join(F.transform("_gaps", lambda gap, i: F.concat(
-        gap, F.coalesce(F.element_at("_swaps", F.get("_found", i)), F.lit("")))), "")
+        renamed(gap), F.coalesce(F.element_at("_swaps", F.get("_found", i)), renamed(F.get("_found", i)), F.lit("")))), "")
     columns = [F.when(F.col("_found").isNotNull(), text).otherwise(F.col("text")).alias("text") if c == "text"
-               else docs[c] for c in docs.columns]
+               else docs[c] for c in docs.columns if c != "n_replaced"]
     return found.select(*columns, F.coalesce(F.size("_found"), F.lit(0)).alias("n_replaced"))

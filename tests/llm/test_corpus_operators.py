@@ -23,9 +23,10 @@ from shelfwatch.llm.near_dedup import group_near_duplicates
 from shelfwatch.llm.ngram_model import fit
 from shelfwatch.llm.quality import judge_quality, keep_good_texts
 from shelfwatch.llm.substring_dedup import remove_repeated_passages
-from shelfwatch.llm.surrogates import replace_personal_data
+from shelfwatch.llm.surrogates import FIRST_NAMES, replace_personal_data
 from shelfwatch.llm.toxicity import Restorer, ToxicityModel, fit_toxicity_model, score_toxicity
 
+KEY = "made up for the tests"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ODD = [None, "", " ", "\n\n", "a", "é", "'s", "x" * 3000, "a b " * 2000, "tab\tand space　 end  "]
 
@@ -179,7 +180,7 @@ def test_surrogates_keep_form_and_coreference(spark):
     texts = ["Mail ann.lee@example.org or +1 (555) 010-2233, card 4111111111111111.", "From ann.lee@example.org at 10.1.2.3",
              "Mrs. Anna Jones met Mr. Carl Stone.", None, "", "nothing 12 to 34 hide"]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts + texts)], "doc_id long, text string")
-    found = rows(replace_personal_data(docs))
+    found = rows(replace_personal_data(docs, KEY))
     assert len(found) == 12 and found[3]["text"] is None and found[5]["text"] == texts[5]
     assert found[0]["text"] == found[6]["text"] and found[0]["n_replaced"] == 3
     mail = re.search(r"\S+@\S+\.org", found[0]["text"])[0]
@@ -195,7 +196,7 @@ def test_surrogates_keep_form_and_coreference(spark):
     "2001:0DB8:0000:0000:0000:FF00:0042:8329"])
 def test_numbers_of_many_countries_are_replaced(spark, value):
     """The numbers are made up or examples from standards."""
-    text = rows(replace_personal_data(spark.createDataFrame([(1, f"Write {value}, please.")], "doc_id long, text string")))[1]["text"]
+    text = rows(replace_personal_data(spark.createDataFrame([(1, f"Write {value}, please.")], "doc_id long, text string"), KEY))[1]["text"]
     made = text[6:-9]
     assert made != value and re.sub(r"\w", "x", made) == re.sub(r"\w", "x", value)
     if value.startswith("DE"):
@@ -207,13 +208,45 @@ def test_names_after_titles_of_many_languages_are_replaced(spark):
     """The names are made up."""
     titled = ["Ms Lee", "Dr. Lee", "Herr Braun", "Frau Dr. Braun", "Mme Dupont", "M. Dupont", "Sra. Lopez", "Prof. Lopez"]
     kept = ["at 12:30:45, std::vector", "in 2024-2025 or 1 000 000", "Version 1.2.3 of 10", "Herr und Frau"]
-    found = rows(replace_personal_data(spark.createDataFrame(list(enumerate(titled + kept)), "doc_id long, text string")))
+    found = rows(replace_personal_data(spark.createDataFrame(list(enumerate(titled + kept)), "doc_id long, text string"), KEY))
     for i, text in enumerate(titled):
         title, name = text.rsplit(" ", 1)
         assert found[i]["text"].startswith(title + " ") and name not in found[i]["text"]
     assert [found[i + len(titled)]["text"] for i in range(len(kept))] == kept
 
 
+def hidden(spark, *texts):
+    found = rows(replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), KEY))
+    return [found[i]["text"] for i in range(len(texts))]
+
+
+def test_one_person_keeps_one_name(spark):
+    """The names are made up."""
+    first, second = hidden(spark, "Mr. Carl Stone came. Mr. Stone spoke. Then Carl Stone left by Stone's car.", "Dr. Stone wrote.")
+    given, surname = re.match(r"Mr\. (\S+) (\w+) came", first).groups()
+    assert first == f"Mr. {given} {surname} came. Mr. {surname} spoke. Then {given} {surname} left by {surname}'s car."
+    assert second == f"Dr. {surname} wrote." and not {given, surname} & {"Carl", "Stone"}
+
+
+@pytest.mark.parametrize("name", ["Herr Hans Peter Braun", "Frau Meyer-Schmidt", "Mr. McDonald", "Mr. O'Brien", "Frau von der Leyen",
+                                  "Mr. J. Stone", "Mme Zoé Dupont"])
+def test_whole_names_are_replaced(spark, name):
+    """The names are made up or common."""
+    text = hidden(spark, f"So {name} said.")[0]
+    assert re.fullmatch(r"So (Herr|Frau|Mr\.|Mme) .+ said\.", text)
+    assert not set(re.findall(r"\w{3,}", name)[1:]) - {"von", "der"} & set(re.findall(r"\w+", text))
+
+
+def test_search_for_free_surrogates_ends(spark):
+    """Every value of the form is taken: addresses of one digit, and each surrogate that a first round can give. All made up."""
+    texts = hidden(spark, *[f"see ::{i} now" for i in range(10)])
+    assert len(set(texts)) == 10 and not {f"see ::{i} now" for i in range(10)} & set(texts)
+    names = sorted(set(FIRST_NAMES["latin_m"]))
+    texts = hidden(spark, *[f"Mr. {n} Stone" for n in names + [f"{a}o" for a in names]])
+    made = [t.split()[1] for t in texts]
+    assert len(set(made)) == 2 * len(names) and not set(made) & set(names)
+
+
 def test_licenses(spark, docs):
     texts = ["Some prose.\nReleased under the  MIT license\nmore", "Licensed under the Apache License, Version 2.0.", "MIT", None, ""]
     found = rows(scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
@@ -291,7 +324,7 @@ def test_empty_tables(spark, docs):
     none, ranks = docs.limit(0), read_ranks()
     items = spark.createDataFrame([], "item_id long, text string")
     for df in (group_near_duplicates(none), remove_repeated_passages(none), find_contamination(none, items),
-               encode_texts(none, ranks), replace_personal_data(none), scan_licenses(none)):
+               encode_texts(none, ranks), replace_personal_data(none, KEY), scan_licenses(none)):
         assert df.count() == 0
     assert not any(r["contaminated"] for r in rows(find_contamination(docs, items)).values())
 
@@ -302,3 +335,19 @@ def test_pipeline_keeps_document_columns(spark):
     for _, stage in corpus_pipeline.STAGES[:1]:
         kept = stage(spark, docs, folder)
         assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
+
+
+def test_long_benchmark_text_is_found_whole(spark):
+    words = [f"w{i % 7001}x{i // 7001}" for i in range(100_000)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, "other words")], "doc_id long, text string")
+    found = rows(find_contamination(docs, spark.createDataFrame([(5, " ".join(words))], "item_id long, text string")))
+    assert found[1]["n_hit"] == 100_000 and found[2]["n_hit"] == 0
+
+
+def test_page_of_many_blocks(spark):
+    cells = "".join(f"<td>cell {i}</td>" for i in range(20_000))
+    html = f"<html><body><nav>menu</nav><article><p>First words of the text.</p><table><tr>{cells}</tr></table></article></body></html>"
+    pages = spark.createDataFrame([(1, "u", html), (2, "u", "<article><p>short</p></article><footer>end</footer>")],
+                                  "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in extract_main_text(pages, fit_block_labeller(pages)).collect()}
+    assert "cell 19999" in found[1] and found[2] == "short"
