@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.byte_bpe import encode_texts, read_ranks
 from shelfwatch.llm.decontaminate import find_contamination
+from shelfwatch.llm.jobs import surrogate_key
 from shelfwatch.llm.near_dedup import group_near_duplicates
 from shelfwatch.llm.quality import fit_quality_model, keep_good_texts
 from shelfwatch.llm.surrogates import replace_personal_data
@@ -39,7 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by surrogates, and count the characters anew."""
-    return replace_personal_data(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return replace_personal_data(docs, surrogate_key()).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
