@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # Bytes that end a word: the space and the controls from tab to carriage return.
 IS_SPACE = np.zeros(256, bool)
