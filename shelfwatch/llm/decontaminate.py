@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.storing import stored
+
 WINDOW = 10
 GRAM = 5
 BROADCAST_ROWS = 500_000
@@ -77,13 +79,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     whole = items.where(F.size("w") >= WINDOW)
     marks = (marks_of(whole).select(F.explode_outer("marks").alias("mark"))
              .union(items.where(F.size("w") < WINDOW).select(F.xxhash64("w"))).distinct())
-    hits = (marks_of(docs.select("doc_id", words(F.col("text")).alias("w")))
-            .select("doc_id", F.explode_outer("marks").alias("mark"))
-            .join(_small(marks), "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks")))
+    held = stored(marks_of(docs.select("doc_id", words(F.col("text")).alias("w")))
+                  .select("doc_id", F.explode_outer("marks").alias("mark")).join(_small(marks), "mark").distinct())
 
     # Where the hit documents hold the kept hashes: joined by position, so that long matches take no longer than others.
-    held = hits.select("doc_id", F.explode_outer("marks").alias("mark"))
-    texts = docs.select("doc_id", "text").join(hits.select("doc_id"), "doc_id", "left_semi").select(
+    texts = docs.select("doc_id", "text").join(_small(held.select("doc_id").distinct()), "doc_id", "left_semi").select(
         "doc_id", words(F.col("text")).alias("w"))
     starts = [(GRAM, WINDOW - GRAM, WINDOW), *((n, 0, n) for n in sizes)]
     places = reduce(DataFrame.union, [
