@@ -9,7 +9,8 @@ sets confirm every link. Linked documents, directly or in steps, form a group.
 A list holds a document only under its rarest values: two sets that are
 similar enough share so many values that one of these is among them. Passages
 that many documents share therefore don't bring unlike documents together.
-Long lists and large groups are cut into blocks that are compared in pairs.
+Long lists and large groups are cut into blocks. All meet the first block; only
+documents that this leaves unconnected meet the others.
 """
 
 from __future__ import annotations
@@ -122,21 +123,13 @@ def _set_links(offsets: np.ndarray, values: np.ndarray, percent: int) -> list[tu
     return spanning_links(len(sizes), similar)
 
 
-def _links_by_group(df: DataFrame, values: str, find: Callable) -> DataFrame:
-    """Links within each group of rows (a, b) found by ``find`` on the rows' arrays ``values``.
-
-    ``df`` has the columns key, blocks, doc_id and ``values``. A row is in one
-    of ``blocks`` blocks of its key, and meets every block once.
-    """
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    spread = (df.withColumn("_own", block)
-              .withColumn("_other", F.explode(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))))
-              .select("key", F.least("_own", "_other").alias("i"), F.greatest("_own", "_other").alias("j"), "doc_id",
-                      F.col(values).alias("values"))
-              .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j"))
+def _group_links(rows: DataFrame, find: Callable) -> DataFrame:
+    """Links (a, b) that ``find`` sees between the arrays ``values`` of rows with the same key and part."""
+    spread = (rows.select("key", F.explode("parts").alias("part"), "doc_id", "values")
+              .repartition("key", "part").sortWithinPartitions("key", "part"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, cuts in whole_groups(batches, ["key", "i", "j"]):
+        for table, cuts in whole_groups(batches, ["key", "part"]):
             ids, arrays = table["doc_id"].to_numpy(), chunk(table, "values")
             at, flat = np.asarray(arrays.offsets), arrays.values.to_numpy()
             found = [(a + x, a + y) for a, b in zip(cuts.tolist(), cuts[1:].tolist()) if b - a > 1
@@ -147,6 +140,43 @@ def _links_by_group(df: DataFrame, values: str, find: Callable) -> DataFrame:
     return spread.mapInArrow(link, "a long, b long").distinct()
 
 
+def _similar_components(members: DataFrame, with_values: Callable[[DataFrame], DataFrame], find: Callable,
+                        several_blocks: bool) -> DataFrame:
+    """What links within groups connect, directly or in steps: node and root, as ``connected_components`` returns them.
+
+    ``members`` has the columns key, blocks and doc_id; ``with_values`` adds the
+    arrays that ``find`` compares. A group of one block is compared at once. In
+    a group of several, every block first meets block 0, which connects near
+    copies. Then only those outside the group's largest component meet all
+    the others, so a group of copies of any size is read about twice.
+    """
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    meets_first = F.when((own > 0) | (F.col("blocks") == 1), F.array(own)).otherwise(
+        F.sequence(F.lit(1).cast("long"), F.col("blocks") - 1))
+    found = connected_components(_group_links(with_values(members.withColumn("parts", meets_first)), find))
+    if not several_blocks:
+        return found
+
+    large = members.where("blocks > 1").select("key", "blocks", "doc_id", own.alias("own"))
+    large = stored(large.join(found, F.col("doc_id") == F.col("node"), "left")
+                   .select("key", "blocks", "doc_id", "own", F.coalesce("root", "doc_id").alias("root")))
+    largest = (large.groupBy("key", "blocks", "root").agg(F.count("*").alias("n"))
+               .groupBy("key", "blocks").agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("all"))
+               .withColumn("rest", F.ceil((F.col("all") - F.col("most.n")) / BLOCK)).where("rest > 0")
+               .select("key", F.col("most.root").alias("main"), "rest",
+                       F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("own")))
+    # Parts are pairs of a block of the rest and a block of all members.
+    as_member = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rest") - 1), lambda r: r * F.col("blocks") + F.col("own"))
+    as_rest = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+                          lambda b: F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("rest")) * F.col("blocks") + b)
+    again = stored(large.join(largest, ["key", "own"]).select(
+        "key", "blocks", "doc_id",
+        F.when(F.col("root") == F.col("main"), as_member).otherwise(F.array_union(as_member, as_rest)).alias("parts")))
+    if again.isEmpty():
+        return found
+    return connected_components(found.toDF("a", "b").union(_group_links(with_values(again), find)))
+
+
 def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Groups of documents linked by shingle sets that share ``percent`` of their union.
@@ -162,36 +192,44 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     classes = (sketches.where("n_shingles > 0").groupBy("set_key", "n_shingles")
                .agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")))
     values = classes.select("doc_id", F.explode("sketch").alias("key"))
-    common = values.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    common = stored(values.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
     shared = (values.join(common, "key").groupBy("doc_id")
               .agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("lists")))
     least = F.when(F.col("n_shingles") * 100 <= SKETCH * percent,
                    F.ceil(F.col("n_shingles") * percent / 100)).otherwise(SHARED)
     rarest = F.size("sketch") - least + 1 - (F.size("sketch") - F.size("lists"))
     listed = (classes.join(shared, "doc_id").withColumn("_take", rarest.cast("int")).where("_take > 0")
-              .select("doc_id", "sketch", F.explode(F.slice("lists", F.lit(1), F.col("_take"))).alias("list"))
-              .select("list.key", F.ceil(F.col("list.n") / BLOCK).alias("blocks"), "doc_id", "sketch"))
-    maybe = connected_components(_links_by_group(listed, "sketch", _sketch_links))
+              .select("doc_id", F.col("sketch").alias("values"), F.explode(F.slice("lists", F.lit(1), F.col("_take"))).alias("list"))
+              .select("list.key", F.ceil(F.col("list.n") / BLOCK).alias("blocks"), "doc_id", "values"))
+
+    def with_sketch(rows: DataFrame) -> DataFrame:
+        return rows if "values" in rows.columns else rows.join(
+            sketches.select("doc_id", F.col("sketch").alias("values")), "doc_id")
 
-    members = stored(maybe.union(maybe.select("root", "root").distinct()).toDF("doc_id", "key"))
-    sizes = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = members.join(sizes, "key")
-    if members.count() <= BROADCAST_ROWS:
-        members = F.broadcast(members)
+    maybe = _similar_components(listed, with_sketch, _sketch_links, not common.where(F.col("n") > BLOCK).isEmpty())
+
+    members = maybe.union(maybe.select("root", "root").distinct()).toDF("doc_id", "key")
+    sizes = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1")
+    members = stored(members.join(sizes, "key", "left").select("key", F.coalesce("blocks", F.lit(1).cast("long")).alias("blocks"), "doc_id"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, starts in text_slices(batch):
                 found = list(shingle_sets(data, starts, shingle_words))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("key"), rows.column("blocks"), rows.column("doc_id"),
+                    [rows.column("key"), rows.column("parts"), rows.column("doc_id"),
                      pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]).astype(np.int32),
                                               pa.array(np.concatenate(found).view(np.int64)))],
-                    ["key", "blocks", "doc_id", "shingles"])
+                    ["key", "parts", "doc_id", "values"])
+
+    def with_set(rows: DataFrame) -> DataFrame:
+        if rows.count() <= BROADCAST_ROWS:
+            rows = F.broadcast(rows)
+        return texts.join(rows, "doc_id").select("key", "parts", "doc_id", "text").mapInArrow(
+            sets, "key long, parts array<long>, doc_id long, values array<long>")
 
-    full = texts.join(members, "doc_id").select("key", "blocks", "doc_id", "text").mapInArrow(
-        sets, "key long, blocks long, doc_id long, shingles array<long>")
-    groups = connected_components(_links_by_group(full, "shingles", lambda at, x: _set_links(at, x, percent)))
+    groups = _similar_components(members, with_set, lambda at, x: _set_links(at, x, percent),
+                                 not members.where("blocks > 1").isEmpty())
 
     first = classes.select("set_key", F.col("doc_id").alias("node")).join(groups, "node", "left").select(
         "set_key", F.coalesce("root", "node").alias("_group"))

@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 
 import corpus_pipeline
-from shelfwatch.llm import html_blocks, substring_dedup
+from shelfwatch.llm import html_blocks, near_dedup, substring_dedup
 from shelfwatch.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts, read_ranks, round_trip_digests
 from shelfwatch.llm.decontaminate import find_contamination
 from shelfwatch.llm.html_blocks import extract_main_text, fit_block_labeller
@@ -57,8 +57,10 @@ def lower(text):
     return "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
 
 
-@pytest.mark.parametrize("size, given", [(4, {"shingle_words": 4}), (5, {})])
-def test_near_duplicates_equal_brute_force(docs, size, given):
+@pytest.mark.parametrize("size, given, block", [(4, {"shingle_words": 4}, near_dedup.BLOCK), (5, {}, near_dedup.BLOCK),
+                                                (4, {"shingle_words": 4}, 3)])
+def test_near_duplicates_equal_brute_force(docs, monkeypatch, size, given, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
     sets = {}
     for i, r in rows(docs).items():
         w = [x for x in re.split("[\x20\x09-\x0d]+", lower(r["text"])) if x]
@@ -77,6 +79,20 @@ def test_near_duplicates_equal_brute_force(docs, size, given):
         i: (len(sets[i]), root[i], root[i] == i) for i in sets}
 
 
+def test_large_group_of_two_kinds_is_linked_over_its_blocks(spark, monkeypatch):
+    """Chains of edits in one group of many blocks, where unlike texts share most of their words."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 4)
+    words = [f"w{i}" for i in range(200)]
+    texts = []
+    for kind in range(3):
+        base = [f"k{kind}x{i}" if i % 50 < 8 * kind else w for i, w in enumerate(words)]
+        for step in range(15):
+            texts.append(" ".join(base[:-1 - step] + [f"end{kind}"]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = rows(group_near_duplicates(docs))
+    assert [found[i]["component_id"] for i in range(45)] == [0] * 15 + [15] * 15 + [30] * 15
+
+
 def test_corpus_keeps_texts_that_only_short_shingles_link(spark):
     words = [f"w{i}" for i in range(130)]
     edited = [f"new{i}" if i in (30, 60, 90) else w for i, w in enumerate(words)]
