@@ -50,9 +50,13 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def listing(self, path: str) -> tuple:
-        """Name, size and modification time of each file at ``path``: it changes when files do."""
+        """Path, size and modification time of each file at or anywhere below ``path``: it changes when files do."""
         p, fs = self._fs_path(path)
-        return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(p)))
+        files, found = fs.listFiles(p, True), []
+        while files.hasNext():
+            f = files.next()
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+        return tuple(sorted(found))
 
     # -- versioned whole tables ----------------------------------------------
     def _versions(self, name: str) -> list[int]:

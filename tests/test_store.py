@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from shelfwatch.plans.jobs import staging_rejects_job
+from shelfwatch.schemas import RAW_SCHEMA
 from shelfwatch.sources.store import TableStore
+from shelfwatch.streaming.jobs import UNDATED_TABLE, fact_batch_handler
 
 
 def test_upsert_follows_a_changed_model(spark, scratch):
@@ -18,3 +22,24 @@ def test_upsert_follows_a_changed_model(spark, scratch):
 def test_rejected_rows_are_stored(spark, sf0001):
     files = staging_rejects_job(spark, sf0001).inputFiles()
     assert files and all("staging_rejects" in f for f in files)
+
+
+def test_listing_sees_files_within_partitions(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.overwrite_partitions("days", spark.createDataFrame([(1, "a"), (2, "b")], "id int, day string"), ["day"])
+    before = store.listing(store.path("days"))
+    assert before == store.listing(store.path("days"))
+    store.replace_partition("days", "day", "a", spark.createDataFrame([(3,)], "id int"))
+    assert before != store.listing(store.path("days"))
+
+
+def test_repeated_batch_keeps_undated_rows_once(spark, scratch):
+    store = TableStore(spark, f"{scratch}/undated")
+    row = {"id": 5, "source_file": "listings.parquet", "landed_at": dt.datetime(2026, 3, 1)}
+    batch = spark.createDataFrame([tuple(row.get(f.name) for f in RAW_SCHEMA.fields)], RAW_SCHEMA)
+    handle = fact_batch_handler(store)
+    handle(batch, 0)
+    handle(batch, 0)
+    assert spark.read.parquet(store.path(UNDATED_TABLE)).count() == 1
+    handle(batch, 1)
+    assert spark.read.parquet(store.path(UNDATED_TABLE)).count() == 2
