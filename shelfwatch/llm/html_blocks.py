@@ -13,6 +13,7 @@ put into copies of these pages, so that it knows them too.
 from __future__ import annotations
 
 import html
+import pickle
 import re
 import zlib
 from collections.abc import Iterator
@@ -275,18 +276,32 @@ def _path(parts: str) -> tuple[str, ...]:
 def fit_block_labeller(pages: DataFrame, sample: int = SAMPLE_PAGES) -> BlockLabeller:
     """Learn from at most ``sample`` pages, drawn by a fixed hash of their id.
 
-    Without a page that has semantic tags, only the built-in kinds of blocks
-    with made-up text are learned.
+    One task learns from them, so only the model reaches the driver. Without a
+    page that has semantic tags, only the built-in kinds of blocks with
+    made-up text are learned.
     """
     drawn = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample)
-    rows = pages.select("page_id", "html").join(F.broadcast(drawn), "page_id").toPandas().sort_values("page_id")
+
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [b for b in batches if b.num_rows]
+        if parts:
+            model = _learn(pa.Table.from_batches(parts).sort_by("page_id")["html"].to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    models = (pages.select("page_id", "html").join(F.broadcast(drawn), "page_id").repartition(1)
+              .mapInArrow(fit_all, "model binary").collect())
+    return pickle.loads(models[0]["model"]) if models else _learn([])
+
+
+def _learn(texts: list[str | None]) -> BlockLabeller:
+    """A labeller fitted on whole pages."""
     rng = np.random.default_rng(11)
     inputs, labels = [], []
     spare = ["Read more", "Leave a reply to this text.", "All rights reserved", "A few words about the subject."]
-    known = [[(b, y) for b in leaf_blocks(p or "") if (y := _known_label(b[0])) is not None] for p in rows["html"]]
+    known = [[(b, y) for b in leaf_blocks(p or "") if (y := _known_label(b[0])) is not None] for p in texts]
     known = [k for k in known if k] or [[((("article", "p"), t, 0), 1) for t in spare]]
     for page in known:
-        texts = [b[1] for b, _ in page] + spare
+        words = [b[1] for b, _ in page] + spare
         for copy in range(3):
             made, article = [], _path(ARTICLE_PARTS[rng.integers(len(ARTICLE_PARTS))])
             for (names, text, linked), y in page:
@@ -298,7 +313,7 @@ def fit_block_labeller(pages: DataFrame, sample: int = SAMPLE_PAGES) -> BlockLab
                 inner = ("article",) if rng.random() < 0.3 else ()
                 leaf = (("p",), ("li",), (), ("h3",))[rng.integers(4)]
                 where = rng.integers(len(made) + 1)
-                made[where:where] = [(((*inner, *part, *leaf), texts[rng.integers(len(texts))], 0), 0)
+                made[where:where] = [(((*inner, *part, *leaf), words[rng.integers(len(words))], 0), 0)
                                      for _ in range(rng.integers(1, 4))]
             for i in range(0, len(made), LEARNED_BLOCKS):
                 inputs.append(_vectors([b for b, _ in made[i:i + LEARNED_BLOCKS]]))

@@ -37,6 +37,8 @@ SLICE_BYTES = 2 << 20
 MAP_BITS = 27
 # Cover positions with equal bytes that are ranked together at most, and hashes that are counted at a time.
 GROUP_ROWS = 10_000
+# Size of the map of crowded cover hashes, by their first bits. Hashes that share a bit with a crowded one are treated alike.
+CROWDED_BITS = 20
 COUNTED = 1 << 22
 
 _BASE = 0xD6E8FEB86659FD93
@@ -160,14 +162,14 @@ def _cover_texts(batches: Iterator[pa.RecordBatch], repeated: np.ndarray,
     ``place`` packs the first window's start, the position after it and the
     number of windows. Where texts of one slice hold the same windows, those after the smallest
     doc_id are known to be repeats; they carry no text and are dealt out by document. Windows of
-    ``crowded`` cover hashes come one by one under their own hash, without text and with 0 as their number.
+    cover hashes in the map ``crowded`` come one by one under their own hash, without text and with 0 as their number.
     """
     for batch in batches:
         for rows, data, starts in text_slices(batch, max_bytes=SLICE_BYTES):
             text, first, last, place, hashes = _maybe_repeated(data, starts, repeated)
             if not len(text):
                 continue
-            single = np.isin(hashes, crowded)
+            single = crowded[hashes >> np.uint64(64 - CROWDED_BITS)]
             if single.any():
                 count = np.where(single, last - first + 1, 1)
                 row = np.repeat(np.arange(len(count)), count)
@@ -324,8 +326,11 @@ def remove_repeated_passages(docs: DataFrame, group_rows: int = GROUP_ROWS) -> D
     shared = spark.sparkContext.broadcast(repeated.ravel())
     with shuffles_removed(spark):
         frequent = (texts.mapInArrow(lambda x: _frequent_covers(x, shared.value), "cover long, n long")
-                    .groupBy("cover").agg(F.sum("n").alias("n")).where(F.col("n") > group_rows).select("cover").collect())
-    crowded = spark.sparkContext.broadcast(np.array([r["cover"] for r in frequent], np.int64).view(np.uint64))
+                    .groupBy("cover").agg(F.sum("n").alias("n")).where(F.col("n") > group_rows)
+                    .select(F.shiftrightunsigned("cover", 64 - CROWDED_BITS).alias("slot")).distinct().collect())
+    slots = np.zeros(1 << CROWDED_BITS, bool)
+    slots[[r["slot"] for r in frequent]] = True
+    crowded = spark.sparkContext.broadcast(slots)
     spans = (texts.mapInArrow(lambda x: _cover_texts(x, shared.value, crowded.value),
                               "cover long, doc_id long, place long, text binary")
              .repartition("cover").sortWithinPartitions("cover", "doc_id")

@@ -47,6 +47,15 @@ CACHED_PLACES = 100_000
 
 # Characters below this number are counted in a square table.
 TABLE = 1 << 10
+# Characters are told apart up to this number, which covers the alphabets from Latin to Arabic. Those beyond share the
+# numbers of the upper half, so that the model has a fixed greatest size.
+ALPHABET = 1 << 11
+BEYOND = chr(ALPHABET)
+
+
+def _in_alphabet(code):
+    """The number that stands for a character's code, or for each of an array of codes, in the character model."""
+    return code - (code >= ALPHABET) * (code // TABLE - 1) * TABLE
 
 
 def _letter_pairs(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -54,6 +63,7 @@ def _letter_pairs(text: str) -> tuple[np.ndarray, np.ndarray]:
     low = " " + re.sub(r"[\W\d_]+", " ", text.lower()) + " "
     codes = np.frombuffer(low.encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
     codes = codes[np.append(True, (codes[1:] != 32) | (codes[:-1] != 32))]
+    codes = _in_alphabet(codes)
     first, second = codes[:-1], codes[1:]
     small = (first < TABLE) & (second < TABLE)
     table = np.bincount(first[small] * TABLE + second[small], minlength=TABLE * TABLE)
@@ -105,6 +115,8 @@ class Restorer:
         stretched = {m[1] for m in re.finditer(r"(.)\1\1", low)}
 
         def follows(last, letter):
+            if last >= BEYOND or letter >= BEYOND:
+                last, letter = chr(_in_alphabet(ord(last))), chr(_in_alphabet(ord(letter)))
             return 0.0 if last == letter == " " else self.costs.get((last, letter), self.unseen)
 
         for sign in low:

@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 
 import corpus_pipeline
-from shelfwatch.llm import html_blocks, near_dedup, substring_dedup
+from shelfwatch.llm import html_blocks, near_dedup, substring_dedup, toxicity
 from shelfwatch.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts, read_ranks, round_trip_digests
 from shelfwatch.llm.decontaminate import find_contamination
 from shelfwatch.llm.html_blocks import extract_main_text, fit_block_labeller
@@ -131,10 +131,11 @@ def test_separator_lines_do_not_fill_one_group(spark, monkeypatch):
     batch = pa.RecordBatch.from_pydict({"doc_id": list(range(300)), "text": texts})
     every = np.full(1 << substring_dedup.MAP_BITS - 3, 255, np.uint8)
     counts = pa.Table.from_batches(substring_dedup._frequent_covers(iter([batch]), every)).to_pandas()
-    crowded = counts[counts.n > 100].cover.to_numpy().view(np.uint64)
+    crowded = np.zeros(1 << substring_dedup.CROWDED_BITS, bool)
+    crowded[counts[counts.n > 100].cover.to_numpy().view(np.uint64) >> np.uint64(64 - substring_dedup.CROWDED_BITS)] = True
     dealt = pa.Table.from_batches(substring_dedup._cover_texts(iter([batch]), every, crowded))
     list(substring_dedup._repeats(iter(dealt.sort_by([("cover", "ascending"), ("doc_id", "ascending")]).to_batches())))
-    assert len(crowded) and max(ranked) <= 100
+    assert crowded.any() and max(ranked) <= 100
     monkeypatch.undo()
     found = rows(remove_repeated_passages(docs, group_rows=100))
     assert {i: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for i, r in found.items()} == without_repeats(docs)
@@ -309,6 +310,14 @@ def test_letter_pairs_are_counted_in_all_documents(spark):
     assert ("у", "р") in fit_toxicity_model(docs, labels).restorer.costs
 
 
+def test_character_model_has_a_greatest_size():
+    """Every 50th character, so that all scripts occur: those beyond the alphabets share numbers, and texts stay as they are."""
+    text = " ".join(c + "a" + c for c in map(chr, range(65, 0x20000, 50)) if c.isalpha())
+    restorer = Restorer.learn([text])
+    assert all(ord(x) < toxicity.ALPHABET for pair in restorer.costs for x in pair)
+    assert restorer.restore("天气很好 idea") == "天气很好 idea"
+
+
 def test_toxicity_and_language_on_odd_rows(spark, docs):
     model = ToxicityModel(Restorer.learn(["a b"]), fit(["you idiot"] * 10 + ["good day"] * 10, [1] * 10 + [0] * 10))
     assert all(0 <= r["score"] <= 1 for r in rows(score_toxicity(docs, model)).values())
