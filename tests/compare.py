@@ -43,3 +43,9 @@ def diff(spark_rows, sql_rows, limit=5):
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return only_a, only_b
+
+
+def shuffles_of(df) -> list[str]:
+    """The shuffles that a frame's plan holds, without those of its scalar subqueries."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange " in line and not line.lstrip().startswith(":")]

@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from compare import shuffles_of
 from rows import staged_frame, staged_row
 from shelfwatch.operators.dimensions import dim_date
-from shelfwatch.operators.facts import fact_incremental_replay, fact_snapshot_full, read_fact
+from shelfwatch.operators.facts import fact_incremental_replay, fact_snapshot_full, one_row_per_snapshot, read_fact
 from shelfwatch.operators.reports import daily_sales
 from shelfwatch.plans.daily import replay_fact_loads
 from shelfwatch.sources.store import TableStore
@@ -108,3 +109,14 @@ def test_plain_append_duplicates_a_rerun(spark, scratch):
     fact = read_fact(store)
     dup = fact.groupBy("snapshot_id").count().where("count > 1")
     assert dup.count() == fact.where(F.col("date_id") == 20240201).select("snapshot_id").distinct().count()
+
+
+def test_descriptions_settle_ties_but_stay_out_of_the_shuffle(spark):
+    day = D(1, 1)
+    rows = [staged_row(1, day, 10, 5, sku="b", primary_category_path="1/2"), staged_row(1, day, 10, 5, sku="a", primary_category_path="1/9"),
+            *[staged_row(p, day, 10, 5, name="long name " * 2000) for p in range(2, 40)]]
+    kept = one_row_per_snapshot(staged_frame(spark, rows))
+    assert {r["product_id"]: r["primary_category_path"] for r in kept.collect()} == {1: "1/2", **dict.fromkeys(range(2, 40), "1/2/3")}
+    assert "name" not in kept.columns
+    shuffles = shuffles_of(fact_snapshot_full(staged_frame(spark, rows)))
+    assert len(shuffles) == 1 and "hashpartitioning(product_id" in shuffles[0]  # the window needs no second one
