@@ -32,7 +32,9 @@ COLUMNS = [f.name for f in SCHEMA.fields]
 def last_landed(staged: DataFrame) -> DataFrame:
     """The winning row of each product and date among priced staged rows that carry their file and landing time."""
     rows = staged.where(F.col("price") > 0).withColumn("full_date", F.to_date("extracted_at"))
-    return rows.groupBy(*KEYS).agg(F.max(F.struct(*PRECEDENCE)).alias("_row")).select(*KEYS, "_row.*")
+    # dealt out by product first: rows are sorted once, for this pick and for windows over a product's dates
+    return (rows.select(*KEYS, F.struct(*PRECEDENCE).alias("_row")).repartition("product_id")
+            .groupBy(*KEYS).agg(F.max("_row").alias("_row")).select(*KEYS, "_row.*"))
 
 
 def with_increments(rows: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:

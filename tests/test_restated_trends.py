@@ -9,11 +9,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from compare import duckdb_over, rows_of_spark, rows_of_sql
+from compare import duckdb_over, rows_of_spark, rows_of_sql, shuffles_of
 from rows import raw_frame
 from shelfwatch.operators import trends as N
 from shelfwatch.operators import trends_sql
-from shelfwatch.operators.restatement import read_restated, restate
+from shelfwatch.operators.restatement import last_landed, read_restated, restate, with_increments
 from shelfwatch.plans import jobs as J
 from shelfwatch.plans.warehouse import staged_rows
 from shelfwatch.sources.store import TableStore
@@ -56,6 +56,11 @@ def test_order_of_files_does_not_matter(spark, scratch, order):
     assert restate(store, file_of(spark, *FILES[3])) == [] and stored(store) == RESTATED
 
 
+def test_staged_rows_are_shuffled_once(spark):
+    shuffles = shuffles_of(with_increments(last_landed(file_of(spark, *FILES[0]))))
+    assert len(shuffles) == 1 and "hashpartitioning(product_id" in shuffles[0]
+
+
 def test_only_dates_with_changed_rows_are_written(spark, scratch):
     store = TableStore(spark, scratch)
     for name, landed, rows in FILES[:3]:
