@@ -7,7 +7,9 @@ import os
 import pytest
 
 from compare import diff, duckdb_over, rows_of_spark, rows_of_sql
+from rows import raw_frame
 from shelfwatch.operators import warehouse_sql as W
+from shelfwatch.operators.audits import raw_duplicate_audit
 from shelfwatch.plans import jobs as J
 from shelfwatch.sources import ingest_sql as I
 
@@ -26,3 +28,13 @@ def test_odd_rows_match_sql(spark, odd, name):
     con = duckdb_over(odd)
     only_spark, only_sql = diff(rows_of_spark(getattr(J, name + "_job")(spark, odd)), rows_of_sql(con, SQL[name]))
     assert not only_spark and not only_sql, (only_spark, only_sql)
+
+
+def test_duplicate_audit_compares_whole_rows_by_a_digest(spark):
+    one = {"id": 1, "source_file": "products_20260301.parquet"}
+    rows = [{**one, "sku": "a"}, {**one, "sku": "a"}, {**one, "name": "a"}, {**one, "sku": "", "name": "a"},
+            {**one, "id": 2, "rating_average": 0.0}, {**one, "id": 2, "rating_average": -0.0}]
+    audit = raw_duplicate_audit(raw_frame(spark, rows))
+    assert [tuple(r) for r in audit.collect()] == [("products_20260301.parquet", 6, 2, 2, 1)]
+    plan = audit._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(source_file" in plan and "thumbnail_url" not in plan.split("Exchange hashpartitioning(source_file")[-2]
