@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from compare import shuffles_of
 from rows import staged_frame, staged_row
 from shelfwatch.operators.dimensions import dim_date
-from shelfwatch.operators.facts import fact_incremental_replay, fact_snapshot_full, one_row_per_snapshot, read_fact
+from shelfwatch.operators.facts import (
+    daily_batch, fact_incremental_replay, fact_snapshot_full, one_row_per_snapshot, previous_counter_asof,
+    previous_counter_of_day, read_fact,
+)
 from shelfwatch.operators.reports import daily_sales
 from shelfwatch.plans.daily import replay_fact_loads
 from shelfwatch.sources.store import TableStore
@@ -120,3 +123,15 @@ def test_descriptions_settle_ties_but_stay_out_of_the_shuffle(spark):
     assert "name" not in kept.columns
     shuffles = shuffles_of(fact_snapshot_full(staged_frame(spark, rows)))
     assert len(shuffles) == 1 and "hashpartitioning(product_id" in shuffles[0]  # the window needs no second one
+
+
+def test_load_of_one_day_finds_the_counters_that_the_as_of_lookup_finds(spark):
+    day = dt.date(2026, 3, 5)
+    batch = daily_batch(staged_frame(spark, [staged_row(p, day, 100, 50 + p) for p in (1, 2, 3)]), day)
+    history = spark.createDataFrame([(1, 20260301, 9), (1, 20260303, 7), (1, 20260303, 8), (2, 20260304, 5), (4, 20260304, 1)],
+                                    "product_id bigint, date_id int, quantity_sold int")
+
+    def found(lookup):
+        return sorted(lookup(batch, history).select("product_id", "_prev", "previous_date_id").collect())
+
+    assert found(previous_counter_of_day) == found(previous_counter_asof) == [(1, 8, 20260303), (2, 5, 20260304), (3, None, None)]
