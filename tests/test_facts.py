@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from compare import shuffles_of
 from rows import staged_frame, staged_row
+from shelfwatch.operators import facts
 from shelfwatch.operators.dimensions import dim_date
 from shelfwatch.operators.facts import (
     daily_batch, fact_incremental_replay, fact_snapshot_full, one_row_per_snapshot, previous_counter_asof,
@@ -135,3 +136,13 @@ def test_load_of_one_day_finds_the_counters_that_the_as_of_lookup_finds(spark):
         return sorted(lookup(batch, history).select("product_id", "_prev", "previous_date_id").collect())
 
     assert found(previous_counter_of_day) == found(previous_counter_asof) == [(1, 8, 20260303), (2, 5, 20260304), (3, None, None)]
+
+
+def test_large_tables_are_sorted_by_more_tasks_than_the_session_asks_for(spark, monkeypatch):
+    rows = [staged_row(p, D(1, 1 + p % 3), 10, p) for p in range(60)]
+    staged = staged_frame(spark, rows, [r["extracted_at"].date() for r in rows])
+    few = _rows(fact_incremental_replay(staged))
+    monkeypatch.setattr(facts, "ROWS_PER_TASK", 5)
+    for build in (fact_snapshot_full, fact_incremental_replay):
+        assert "hashpartitioning(product_id" in (shuffle := shuffles_of(build(staged))[0]) and ", 12)" in shuffle
+    assert _rows(fact_incremental_replay(staged)) == few
