@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import DataFrameWriter
+
+from rows import raw_frame
+from shelfwatch.plans.daily import stage_runs_once
 from shelfwatch.plans.jobs import staging_rejects_job
 from shelfwatch.schemas import RAW_SCHEMA
+from shelfwatch.session import OPEN_FILES
+from shelfwatch.sources.raw import partition_by_file_date
 from shelfwatch.sources.store import TableStore
 from shelfwatch.streaming.jobs import UNDATED_TABLE, fact_batch_handler
 
@@ -43,3 +49,21 @@ def test_repeated_batch_keeps_undated_rows_once(spark, scratch):
     assert spark.read.parquet(store.path(UNDATED_TABLE)).count() == 1
     handle(batch, 1)
     assert spark.read.parquet(store.path(UNDATED_TABLE)).count() == 2
+
+
+def test_rows_are_laid_out_by_date_without_sorting_them(spark, scratch, monkeypatch):
+    write, open_files = DataFrameWriter.parquet, []
+
+    def watched(self, *args, **options):
+        open_files.append(int(spark.conf.get(OPEN_FILES)))
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    before = spark.conf.get(OPEN_FILES)
+    days = [dt.date(2026, 3, 1 + i % 3) for i in range(9)]
+    runs = stage_runs_once(spark.createDataFrame(list(enumerate(days)), "id int, run_date date").coalesce(1), f"{scratch}/runs")
+    raw = raw_frame(spark, [{"id": i, "source_file": f"products_{d:%Y%m%d}.parquet"} for i, d in enumerate(days)])
+    files = partition_by_file_date(raw, f"{scratch}/raw")
+    assert sorted(map(tuple, runs.collect())) == list(enumerate(days))
+    assert sorted(map(tuple, files.select("id", "file_date").collect())) == list(enumerate(days))
+    assert len(open_files) == 2 and min(open_files) > 3 and spark.conf.get(OPEN_FILES) == before
